@@ -1,0 +1,13 @@
+from conftest import assert_same_rows
+
+from weeklycast.plans import panels
+
+
+def test_weekly_panel_matches_sql(spark, medium):
+    n = assert_same_rows(panels.store_panel(spark, medium), panels.WEEKLY_PANEL_SQL, medium)
+    assert n > 0
+
+
+def test_weekly_panel_is_stored(spark, small):
+    df = panels.weekly_panel(spark, small)
+    assert df.count() == panels.store_panel(spark, small).count()
