@@ -1,0 +1,544 @@
+"""Regression with seasonal ARIMA errors for one series, in NumPy.
+
+This is the per-series model the forecast jobs run inside a grouped apply. A series is at
+most one value per calendar week, so it is short (hundreds of points) whatever the size of
+the raw data; the cluster parallelism comes from running many series at once.
+
+Model: ``y_t = r_t' beta + n_t`` where ``n_t`` is ARIMA(p,d,q)(P,D,Q) with period m and
+``r_t`` holds the (centred and scaled) regressors plus a mean or drift column when allowed.
+
+Selection follows the stepwise automatic procedure of Hyndman and Khandakar (2008):
+
+1. A constant series forecasts its constant.
+2. D = 1 when the seasonal strength of the regression residuals exceeds 0.64 (series longer
+   than two periods only); d is the number of differences after which the KPSS level test
+   no longer rejects at 5 % (statistic 0.463), at most ``max_d``.
+3. A mean is allowed when d + D = 0, a drift when d + D = 1.
+4. Stepwise search by AICc from four starting orders, moving p, q, P, Q by one, p and q or
+   P and Q together, or toggling the constant, until nothing improves.
+5. Candidates are estimated by conditional sum of squares (Levenberg-Marquardt on the
+   residual vector, with the Jacobian columns evaluated in one vectorised pass) and rejected
+   when an AR or MA polynomial has a root of modulus below 1.01.
+6. Forecasts run the error recursion forward, undo the differencing and add the regression.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+KPSS_CRITICAL_5PCT = 0.463
+SEASONAL_STRENGTH_THRESHOLD = 0.64
+ROOT_MARGIN = 1.01
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    P: int = 0
+    D: int = 0
+    Q: int = 0
+    constant: bool = False
+
+    def label(self, m: int) -> str:
+        c = " with constant" if self.constant else ""
+        return f"ARIMA({self.p},{self.d},{self.q})({self.P},{self.D},{self.Q})[{m}]{c}"
+
+
+@dataclass
+class Fit:
+    order: Order
+    period: int
+    ar: np.ndarray
+    ma: np.ndarray
+    sar: np.ndarray
+    sma: np.ndarray
+    beta: np.ndarray
+    sigma2: float
+    loglik: float
+    aicc: float
+    n_used: int
+    y: np.ndarray
+    x: np.ndarray | None
+    keep: list[int]
+    residuals: np.ndarray
+    status: str = "ok"
+    notes: list[str] = field(default_factory=list)
+
+
+# ---------------------------------------------------------------------------------------
+# Tests that choose the differencing
+# ---------------------------------------------------------------------------------------
+
+def kpss_statistic(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with the short Bartlett lag truncation."""
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    eta = float(np.dot(s, s)) / (n * n)
+    lags = int(4 * (n / 100.0) ** 0.25)
+    lrv = float(np.dot(e, e)) / n
+    for lag in range(1, min(lags, n - 1) + 1):
+        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(np.dot(e[lag:], e[:-lag])) / n
+    if lrv <= 0:
+        return 0.0
+    return eta / lrv
+
+
+def differencing_order(x: np.ndarray, max_d: int = 2, alpha_stat: float = KPSS_CRITICAL_5PCT) -> int:
+    """Number of ordinary differences until KPSS stops rejecting level stationarity."""
+    x = np.asarray(x, dtype=float)
+    d = 0
+    while d < max_d:
+        if len(x) < 4 or np.ptp(x) == 0:
+            break
+        if kpss_statistic(x) <= alpha_stat:
+            break
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def seasonal_strength(x: np.ndarray, m: int) -> float:
+    """``max(0, 1 - var(remainder) / var(seasonal + remainder))`` of a moving-average decomposition.
+
+    The trend is the centred moving average over one period (2 x m for even m); the seasonal
+    component is the mean detrended value at each position in the period, centred to zero.
+    Returns 0 for series shorter than two full periods.
+    """
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    if m < 2 or n < 2 * m:
+        return 0.0
+    if m % 2 == 0:
+        w = np.r_[0.5, np.ones(m - 1), 0.5] / m
+    else:
+        w = np.ones(m) / m
+    half = len(w) // 2
+    trend = np.full(n, np.nan)
+    trend[half:n - half] = np.convolve(x, w, mode="valid")
+    detr = x - trend
+    pos = np.arange(n) % m
+    season = np.zeros(m)
+    for k in range(m):
+        v = detr[pos == k]
+        v = v[np.isfinite(v)]
+        season[k] = v.mean() if len(v) else 0.0
+    season -= season.mean()
+    s = season[pos]
+    ok = np.isfinite(trend)
+    rem = detr[ok] - s[ok]
+    sr = detr[ok]
+    vsr = float(np.var(sr))
+    if vsr <= 0:
+        return 0.0
+    return max(0.0, 1.0 - float(np.var(rem)) / vsr)
+
+
+def seasonal_differencing(x: np.ndarray, m: int) -> int:
+    return 1 if seasonal_strength(x, m) > SEASONAL_STRENGTH_THRESHOLD else 0
+
+
+# ---------------------------------------------------------------------------------------
+# Polynomials and differencing
+# ---------------------------------------------------------------------------------------
+
+def _diff(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    for _ in range(D):
+        x = x[m:] - x[:-m]
+    for _ in range(d):
+        x = x[1:] - x[:-1]
+    return x
+
+
+def _lag_poly(coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
+    """Coefficients of ``1 + sign * sum_i coefs_i B^(i*step)`` in powers of B."""
+    poly = np.zeros(len(coefs) * step + 1)
+    poly[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        poly[i * step] = sign * c
+    return poly
+
+
+def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
+    """True when ``1 + sign * sum c_i z^i`` has every root outside the circle of radius ROOT_MARGIN."""
+    coefs = np.asarray(coefs, dtype=float)
+    if len(coefs) == 0 or not np.any(coefs):
+        return True
+    poly = np.r_[1.0, sign * coefs]
+    last = np.max(np.nonzero(poly)[0])
+    roots = np.roots(poly[: last + 1][::-1])
+    return bool(np.all(np.abs(roots) > ROOT_MARGIN))
+
+
+# ---------------------------------------------------------------------------------------
+# Conditional sum of squares estimation
+# ---------------------------------------------------------------------------------------
+
+class _Problem:
+    """Residuals of one candidate order on the differenced series, for many parameter sets at once."""
+
+    def __init__(self, w: np.ndarray, rw: np.ndarray, order: Order, m: int):
+        self.w = w
+        self.rw = rw
+        self.o = order
+        self.m = m
+        self.k_reg = rw.shape[1]
+        self.n_arma = order.p + order.q + order.P + order.Q
+        self.cond = order.p + m * order.P
+        self.ma_lags = order.q + m * order.Q
+
+    def split(self, theta: np.ndarray):
+        o = self.o
+        i = 0
+        ar = theta[..., i:i + o.p]
+        i += o.p
+        ma = theta[..., i:i + o.q]
+        i += o.q
+        sar = theta[..., i:i + o.P]
+        i += o.P
+        sma = theta[..., i:i + o.Q]
+        i += o.Q
+        beta = theta[..., i:]
+        return ar, ma, sar, sma, beta
+
+    def residuals(self, thetas: np.ndarray) -> np.ndarray:
+        """Residual rows (one per parameter set) over t = cond .. len(w) - 1."""
+        thetas = np.atleast_2d(thetas)
+        s = thetas.shape[0]
+        ar, ma, sar, sma, beta = self.split(thetas)
+        z = self.w[None, :] - beta @ self.rw.T if self.k_reg else np.repeat(self.w[None, :], s, 0)
+        n = z.shape[1]
+        c = self.cond
+        # AR side: a(B) z_t, with a(B) = (1 - sum ar B^i)(1 - sum sar B^(i m))
+        az = z[:, c:].copy()
+        if c:
+            for j in range(s):
+                a = np.convolve(_lag_poly(ar[j], 1, -1.0), _lag_poly(sar[j], self.m, -1.0))
+                for lag in np.nonzero(a[1:])[0] + 1:
+                    az[j] += a[lag] * z[j, c - lag:n - lag]
+        if self.ma_lags == 0:
+            return az
+        # MA side: e_t = a(B) z_t - sum_k b_k e_(t-k), b(B) = (1 + sum ma B^i)(1 + sum sma B^(i m))
+        bs = np.stack([np.convolve(_lag_poly(ma[j], 1, 1.0), _lag_poly(sma[j], self.m, 1.0)) for j in range(s)])
+        lags = np.nonzero(np.any(bs[:, 1:] != 0, axis=0))[0] + 1
+        if len(lags) == 0:
+            return az
+        b = bs[:, lags]
+        length = az.shape[1]
+        off = int(lags.max())
+        e = np.zeros((s, length + off))
+        cols = off - lags
+        for t in range(length):
+            e[:, off + t] = az[:, t] - (b * e[:, cols + t]).sum(axis=1)
+        return e[:, off:]
+
+
+def _lm_fit(problem: _Problem, theta0: np.ndarray, max_iter: int = 40, tol: float = 1e-7):
+    """Levenberg-Marquardt on the residual vector; returns parameters and the final residuals."""
+    theta = theta0.astype(float).copy()
+    k = len(theta)
+    r = problem.residuals(theta)[0]
+    sse = float(r @ r)
+    lam = 1e-3
+    for _ in range(max_iter):
+        h = 1e-6 * np.maximum(1.0, np.abs(theta))
+        pts = np.repeat(theta[None, :], k, 0) + np.diag(h)
+        rj = problem.residuals(pts)
+        jac = ((rj - r[None, :]) / h[:, None]).T
+        g = jac.T @ r
+        a = jac.T @ jac
+        diag = np.diag(a).copy()
+        diag[diag <= 0] = 1e-12
+        improved = False
+        trials = []
+        for mult in (0.1, 1.0, 10.0, 100.0):
+            try:
+                step = np.linalg.solve(a + lam * mult * np.diag(diag), -g)
+            except np.linalg.LinAlgError:
+                continue
+            trials.append((mult, theta + step))
+        if not trials:
+            break
+        cand = np.stack([t for _, t in trials])
+        rc = problem.residuals(cand)
+        sses = np.einsum("ij,ij->i", rc, rc)
+        sses[~np.isfinite(sses)] = np.inf
+        best = int(np.argmin(sses))
+        if sses[best] < sse:
+            rel = (sse - sses[best]) / max(sse, 1e-300)
+            theta, r, sse = cand[best], rc[best], float(sses[best])
+            lam = max(lam * trials[best][0], 1e-12)
+            improved = True
+            if rel < tol:
+                break
+        if not improved:
+            lam *= 100.0
+            if lam > 1e12:
+                break
+    return theta, r, sse
+
+
+def _design(x: np.ndarray | None, n_total: int, constant_kind: str | None, m: int) -> np.ndarray:
+    cols = [] if x is None or x.shape[1] == 0 else [x]
+    t = np.arange(1, n_total + 1, dtype=float)
+    if constant_kind == "mean":
+        cols.append(np.ones((n_total, 1)))
+    elif constant_kind == "drift":
+        cols.append(t[:, None])
+    elif constant_kind == "seasonal_drift":
+        cols.append((t / m)[:, None])
+    return np.hstack(cols) if cols else np.zeros((n_total, 0))
+
+
+def _constant_kind(d: int, D: int) -> str | None:
+    if d + D == 0:
+        return "mean"
+    if d + D == 1:
+        return "drift" if d == 1 else "seasonal_drift"
+    return None
+
+
+def _warm(coefs: np.ndarray | None, size: int) -> np.ndarray:
+    out = np.zeros(size)
+    if coefs is not None:
+        k = min(size, len(coefs))
+        out[:k] = coefs[:k]
+    return out
+
+
+def fit_order(y: np.ndarray, x: np.ndarray | None, order: Order, m: int, start: Fit | None = None) -> Fit | None:
+    """Estimate one order by conditional sum of squares; None when it cannot be fitted.
+
+    ``start`` warm-starts the shared AR and MA coefficients from a neighbouring fit.
+    """
+    n = len(y)
+    kind = _constant_kind(order.d, order.D) if order.constant else None
+    if order.constant and kind is None:
+        return None
+    design = _design(x, n, kind, m)
+    w = _diff(y, order.d, order.D, m)
+    rw = np.column_stack([_diff(design[:, j], order.d, order.D, m) for j in range(design.shape[1])]) \
+        if design.shape[1] else np.zeros((len(w), 0))
+    # Drop regressors that vanish after differencing (e.g. year within a season); the
+    # constant column is differenced to a constant on purpose and always stays.
+    last = design.shape[1] - 1
+    keep = [j for j in range(design.shape[1]) if np.ptp(rw[:, j]) > 0 or (kind is not None and j == last)]
+    rw = rw[:, keep]
+    problem = _Problem(w, rw, order, m)
+    n_used = len(w) - problem.cond
+    k = problem.n_arma + rw.shape[1] + 1
+    if n_used < max(k + 2, 8):
+        return None
+    beta0 = np.zeros(rw.shape[1])
+    if rw.shape[1]:
+        beta0, *_ = np.linalg.lstsq(rw, w, rcond=None)
+    if start is not None:
+        theta0 = np.r_[_warm(start.ar, order.p), _warm(start.ma, order.q), _warm(start.sar, order.P),
+                       _warm(start.sma, order.Q), beta0]
+    else:
+        theta0 = np.r_[np.zeros(problem.n_arma), beta0]
+    try:
+        with np.errstate(all="ignore"):
+            theta, resid, sse = _lm_fit(problem, theta0)
+    except (FloatingPointError, np.linalg.LinAlgError, ValueError):
+        return None
+    if not np.isfinite(sse) or not np.all(np.isfinite(theta)):
+        return None
+    ar, ma, sar, sma, beta = problem.split(theta)
+    if not (_roots_ok(ar, -1.0) and _roots_ok(sar, -1.0) and _roots_ok(ma, 1.0) and _roots_ok(sma, 1.0)):
+        return None
+    sigma2 = sse / n_used
+    if sigma2 <= 0:
+        sigma2 = 1e-300
+    loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0)
+    aicc = -2 * loglik + 2 * k + (2 * k * (k + 1) / (n_used - k - 1) if n_used - k - 1 > 0 else math.inf)
+    full_resid = np.zeros(len(w))
+    full_resid[problem.cond:] = resid
+    return Fit(order, m, ar.copy(), ma.copy(), sar.copy(), sma.copy(), beta.copy(), sigma2, loglik, aicc,
+               n_used, y, x, keep, full_resid)
+
+
+# ---------------------------------------------------------------------------------------
+# Regressor preparation and automatic selection
+# ---------------------------------------------------------------------------------------
+
+def prepare_regressors(x: np.ndarray, xf: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Centre and scale regressors on the history, dropping constant and collinear columns.
+
+    Returns the transformed history, the same transform of the future rows and the indices
+    of the kept columns.
+    """
+    x = np.asarray(x, dtype=float)
+    xf = np.asarray(xf, dtype=float)
+    if x.size == 0:
+        return x.reshape(len(x), 0), xf.reshape(len(xf), 0), []
+    mu = x.mean(axis=0)
+    sd = x.std(axis=0)
+    kept: list[int] = []
+    basis = np.ones((len(x), 1)) / math.sqrt(len(x))
+    for j in range(x.shape[1]):
+        if not np.isfinite(sd[j]) or sd[j] <= 1e-12 * max(1.0, abs(mu[j])):
+            continue
+        col = (x[:, j] - mu[j]) / sd[j]
+        resid = col - basis @ (basis.T @ col)
+        norm = float(np.linalg.norm(resid))
+        if norm <= 1e-8 * math.sqrt(len(x)):
+            continue
+        basis = np.hstack([basis, (resid / norm)[:, None]])
+        kept.append(j)
+    xs = (x[:, kept] - mu[kept]) / sd[kept]
+    xfs = (xf[:, kept] - mu[kept]) / sd[kept]
+    return xs, xfs, kept
+
+
+def _ols_residuals(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    a = np.hstack([np.ones((len(y), 1)), x]) if x.size else np.ones((len(y), 1))
+    coef, *_ = np.linalg.lstsq(a, y, rcond=None)
+    return y - a @ coef
+
+
+@dataclass(frozen=True)
+class SearchLimits:
+    max_p: int = 5
+    max_q: int = 5
+    max_P: int = 2
+    max_Q: int = 2
+    max_d: int = 2
+    max_D: int = 1
+    max_models: int = 94
+
+
+def choose_differencing(y: np.ndarray, x: np.ndarray, m: int, limits: SearchLimits) -> tuple[int, int]:
+    """(d, D) from the seasonal strength and KPSS tests of the regression residuals."""
+    resid = _ols_residuals(y, x)
+    D = 0
+    if limits.max_D > 0 and m > 1 and len(y) > 2 * m:
+        D = seasonal_differencing(resid, m)
+    base = _diff(resid, 0, D, m)
+    d = differencing_order(base, limits.max_d)
+    return d, D
+
+
+def auto_arima(y: np.ndarray, x: np.ndarray, m: int = 52, limits: SearchLimits = SearchLimits(),
+               scores: list | None = None) -> Fit:
+    """Stepwise AICc search for one series; ``scores`` collects (order, aicc) of every candidate."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    d, D = choose_differencing(y, x, m, limits)
+    seasonal = m > 1 and D + 0 >= 0 and (n - d - m * D) > 2 * m
+    max_P = limits.max_P if seasonal else 0
+    max_Q = limits.max_Q if seasonal else 0
+    allow_c = d + D <= 1
+    cache: dict[Order, Fit | None] = {}
+
+    def score(o: Order) -> float:
+        if o not in cache:
+            if len(cache) >= limits.max_models:
+                return math.inf
+            cache[o] = fit_order(y, x, o, m, start=cache.get(best) if best is not None else None)
+            if cache[o] is None and best is not None and cache.get(best) is not None:
+                cache[o] = fit_order(y, x, o, m)
+            if scores is not None:
+                scores.append((o, cache[o].aicc if cache[o] is not None else math.inf))
+        f = cache[o]
+        return f.aicc if f is not None else math.inf
+
+    def valid(o: Order) -> bool:
+        return (0 <= o.p <= limits.max_p and 0 <= o.q <= limits.max_q and 0 <= o.P <= max_P
+                and 0 <= o.Q <= max_Q and (allow_c or not o.constant))
+
+    sp = 1 if max_P else 0
+    sq = 1 if max_Q else 0
+    starts = [Order(2, d, 2, sp, D, sq, allow_c), Order(0, d, 0, 0, D, 0, allow_c),
+              Order(1, d, 0, sp, D, 0, allow_c), Order(0, d, 1, 0, D, sq, allow_c)]
+    if allow_c:
+        starts.append(Order(0, d, 0, 0, D, 0, False))
+    best = None
+    best_score = math.inf
+    for o in starts:
+        if valid(o):
+            s = score(o)
+            if s < best_score:
+                best, best_score = o, s
+    moved = best is not None
+    while moved:
+        moved = False
+        b = best
+        neighbours = []
+        for dp, dq, dP, dQ in [(-1, 0, 0, 0), (1, 0, 0, 0), (0, -1, 0, 0), (0, 1, 0, 0),
+                               (-1, -1, 0, 0), (1, 1, 0, 0), (0, 0, -1, 0), (0, 0, 1, 0),
+                               (0, 0, 0, -1), (0, 0, 0, 1), (0, 0, -1, -1), (0, 0, 1, 1),
+                               (-1, 1, 0, 0), (1, -1, 0, 0), (0, 0, -1, 1), (0, 0, 1, -1)]:
+            neighbours.append(Order(b.p + dp, d, b.q + dq, b.P + dP, D, b.Q + dQ, b.constant))
+        if allow_c:
+            neighbours.append(Order(b.p, d, b.q, b.P, D, b.Q, not b.constant))
+        for o in neighbours:
+            if valid(o) and o not in cache:
+                s = score(o)
+                if s < best_score:
+                    best, best_score = o, s
+                    moved = True
+                    break
+    if best is None or cache.get(best) is None:
+        fallback = fit_order(y, x, Order(0, d, 0, 0, D, 0, False), m)
+        if fallback is None:
+            fallback = fit_order(y, x, Order(0, 0, 0, 0, 0, 0, True), m)
+        if fallback is None:
+            raise ValueError("no ARIMA model could be fitted")
+        fallback.status = "fallback"
+        return fallback
+    return cache[best]
+
+
+# ---------------------------------------------------------------------------------------
+# Forecasting
+# ---------------------------------------------------------------------------------------
+
+def forecast(fit: Fit, xf: np.ndarray | None, h: int) -> np.ndarray:
+    """Mean forecasts for ``h`` steps given future regressor rows (transformed like the history)."""
+    o, m = fit.order, fit.period
+    n = len(fit.y)
+    kind = _constant_kind(o.d, o.D) if o.constant else None
+    x_all = None
+    if fit.x is not None and fit.x.shape[1]:
+        x_all = np.vstack([fit.x, np.asarray(xf, dtype=float).reshape(h, fit.x.shape[1])])
+    design = _design(x_all, n + h, kind, m)[:, fit.keep]
+    reg = design @ fit.beta if fit.beta.size else np.zeros(n + h)
+    noise = np.zeros(n + h)
+    noise[:n] = fit.y - reg[:n]
+    # Combined AR polynomial including the differencing, and the MA polynomial.
+    a = np.convolve(_lag_poly(fit.ar, 1, -1.0), _lag_poly(fit.sar, m, -1.0))
+    for _ in range(o.d):
+        a = np.convolve(a, [1.0, -1.0])
+    for _ in range(o.D):
+        a = np.convolve(a, _lag_poly(np.array([1.0]), m, -1.0))
+    b = np.convolve(_lag_poly(fit.ma, 1, 1.0), _lag_poly(fit.sma, m, 1.0))
+    a_lags = [k for k in range(1, len(a)) if a[k] != 0]
+    b_lags = [k for k in range(1, len(b)) if b[k] != 0]
+    e = np.zeros(n + h)
+    nd = o.d + m * o.D
+    e[nd:n] = fit.residuals
+    for t in range(n, n + h):
+        v = 0.0
+        for k in a_lags:
+            if t - k >= 0:
+                v -= a[k] * noise[t - k]
+        for k in b_lags:
+            if t - k >= 0:
+                v += b[k] * e[t - k]
+        noise[t] = v
+    return reg[n:] + noise[n:]
+
+
+def constant_forecast(y: np.ndarray, h: int) -> np.ndarray | None:
+    """The constant itself when every value is equal, else None."""
+    y = np.asarray(y, dtype=float)
+    if len(y) and np.all(y == y[0]):
+        return np.full(h, y[0])
+    return None

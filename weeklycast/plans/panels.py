@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weeklycast.operators.aggregate import weekly_sales, with_sale_date
 from weeklycast.operators.panel import complete_panel
 from weeklycast.plans.sql_common import US_DATE_SQL, money_sum_sql, noise_sql, week_start_sql
-from weeklycast.session import work_path
+from weeklycast.session import job_path
 from weeklycast.sources.store import replace_table
 from weeklycast.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def weekly_panel(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
     see :func:`weeklycast.plans.ingest.weekly_panel_current_versions` for the panel over
     the de-duplicated clean table.
     """
-    return replace_table(store_panel(spark, tables_dir, seed), work_path(spark, "weekly_panel"))
+    return replace_table(store_panel(spark, tables_dir, seed), job_path(spark, "weekly_panel", tables_dir, seed))
 
 
 def _panel_sql(key_expr: str, value_expr: str, where: str = "TRUE", seed: int = SEED,

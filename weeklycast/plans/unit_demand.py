@@ -14,7 +14,7 @@ from weeklycast.operators.grouped import apply_per_series
 from weeklycast.operators.series import future_dates as _future_dates
 from weeklycast.operators.series import future_regressors as _future_regressors
 from weeklycast.plans.sql_common import ISO_DATE_SQL, noise_sql
-from weeklycast.session import work_path
+from weeklycast.session import job_path
 from weeklycast.sources.store import replace_table
 from weeklycast.sources.tables import read_table
 
@@ -201,7 +201,7 @@ def unit_demand_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = classified.where(F.col("reason").isNotNull()).select(
         "unique_id", "date", "base_units", F.col("copies").cast("bigint"), "reason"
     )
-    return replace_table(out, work_path(spark, "unit_demand_quarantine"))
+    return replace_table(out, job_path(spark, "unit_demand_quarantine", tables_dir))
 
 
 UNIT_DEMAND_QUARANTINE_SQL = f"""

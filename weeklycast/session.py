@@ -48,6 +48,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "weeklycast", *parts])
 
 
+def job_path(spark: SparkSession, name: str, source: str, *params: object) -> str:
+    """Output path of job ``name`` over the tables at ``source`` with the given parameters.
+
+    The path carries a short fingerprint of the source and parameters, so runs over
+    different inputs never overwrite each other's stored tables.
+    """
+    import hashlib
+
+    tag = hashlib.sha1("|".join(map(str, (source, *params))).encode()).hexdigest()[:16]
+    return work_path(spark, name, tag)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """Like :func:`work_path` but unique per call, for scratch output of one run."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else work_path(
