@@ -356,8 +356,11 @@ def fit_order(y: np.ndarray, x: np.ndarray | None, order: Order, m: int, start:
     sigma2 = sse / n_used
     if sigma2 <= 0:
         sigma2 = 1e-300
-    loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0)
-    aicc = -2 * loglik + 2 * k + (2 * k * (k + 1) / (n_used - k - 1) if n_used - k - 1 > 0 else math.inf)
+    # Score on the whole differenced length, common to all candidates with the same
+    # differencing, so orders that condition on more initial values are not favoured.
+    n_w = len(w)
+    loglik = -0.5 * n_w * (math.log(2 * math.pi * sigma2) + 1.0)
+    aicc = -2 * loglik + 2 * k + (2 * k * (k + 1) / (n_w - k - 1) if n_w - k - 1 > 0 else math.inf)
     full_resid = np.zeros(len(w))
     full_resid[problem.cond:] = resid
     return Fit(order, m, ar.copy(), ma.copy(), sar.copy(), sma.copy(), beta.copy(), sigma2, loglik, aicc,
