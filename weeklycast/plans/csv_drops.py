@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weeklycast.operators.aggregate import weekly_sales, with_sale_date
 from weeklycast.operators.panel import complete_panel
 from weeklycast.session import job_path
+from weeklycast.sources.store import replace_table
 from weeklycast.sources import csv_lines
 from weeklycast.sources.panel_csv import PANEL_SCHEMA, read_csv_folder, write_panel_csv
 from weeklycast.sources.tables import read_table
@@ -37,7 +38,9 @@ def quarantine_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_panel_from_csv(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """The whole preparation job from drop files: read, normalize, build the weekly store panel and
     write it as a headed CSV folder, returned as read back."""
-    rows = read_sales_csv(spark, tables_dir).select("store_number", "date", "sale_dollars")
+    # Parse once into a stored typed table; the panel then reads it several times.
+    typed = replace_table(read_sales_csv(spark, tables_dir), job_path(spark, "sales_csv_rows", tables_dir))
+    rows = typed.select("store_number", "date", "sale_dollars")
     panel = complete_panel(weekly_sales(with_sale_date(rows)), "store_number", "total_sales", seed=seed)
     path = job_path(spark, "weekly_panel_from_csv", tables_dir, seed)
     write_panel_csv(panel, path)
@@ -49,3 +52,7 @@ def write_panel_csv_job(spark: SparkSession, tables_dir: str, seed: int = SEED)
     path = job_path(spark, "write_panel_csv", tables_dir, seed)
     write_panel_csv(panels.store_panel(spark, tables_dir, seed), path)
     return read_csv_folder(spark, path, PANEL_SCHEMA)
+
+
+# Read back, the written panel equals the weekly store panel.
+WRITE_PANEL_CSV_SQL = panels.WEEKLY_PANEL_SQL

@@ -6,8 +6,10 @@ quotes and reads a doubled quote as one quote), checked, typed and mapped to col
 normalized header names. Lines that cannot be read are set aside with the first reason
 that applies: ``empty``, ``header``, ``field_count`` or ``bad_number``.
 
-Everything runs as column expressions: no Python per line, and no shuffle except the
-distinct over header lines.
+Each line is parsed once by Spark's CSV parser (``from_csv``) with the column names of its
+file's header; no Python runs per line. Header texts are one per file and normally all the
+same, so only the distinct texts are read on the driver; files with a different layout are
+parsed with their own names.
 """
 
 from __future__ import annotations
@@ -25,22 +27,29 @@ SALES_COLUMNS = [
     ("volume_sold_liters", "double"),
 ]
 
-# A comma is a separator when an even number of double quotes follows it on the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A quoted section: a double quote, then any characters or doubled quotes, then a closing quote.
+# The possessive quantifier keeps the match linear in the line length.
+QUOTED_SECTION = r'"(?:[^"]|"")*+"'
+# Lines are parsed positionally into this many text fields; longer lines fail the field count.
+MAX_FIELDS = 64
+_FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+# Standard CSV quoting: a doubled quote inside a quoted field stands for one quote.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, outer quotes removed and doubled quotes undone."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
+    """The fields of a CSV line by position (null where a field is empty or absent), parsed by
+    Spark's CSV parser: outer quotes removed and doubled quotes undone."""
+    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(raw, unquote)
+def field_count(line: Column) -> Column:
+    """Number of fields: commas outside quoted sections, plus one."""
+    bare = F.regexp_replace(line, QUOTED_SECTION, "")
+    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
 def normalize_name(raw: Column) -> Column:
@@ -54,7 +63,8 @@ def header_names(lines: DataFrame) -> DataFrame:
     Fails when a header has two positions giving the same name, or a name that comes out empty.
     """
     headers = lines.where(F.col("line_no") == 1).select("line").distinct()
-    fields = headers.select("line", F.posexplode(split_fields(F.col("line"))).alias("pos", "raw_name"))
+    names = F.slice(split_fields(F.col("line")), 1, field_count(F.col("line")))
+    fields = headers.select("line", F.posexplode(names).alias("pos", "raw_name"))
     named = fields.select("line", (F.col("pos") + 1).cast("int").alias("position"), "raw_name",
                           normalize_name(F.col("raw_name")).alias("column_name"))
     per_header = named.groupBy("line").agg(
@@ -67,51 +77,83 @@ def header_names(lines: DataFrame) -> DataFrame:
                         .alias("column_name")).distinct()
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    header = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("__f"),
-                                                       F.col("line").alias("__header"))
-    data = lines.where(F.col("line_no") != 1)
-    # Each file's own header decides which column a position holds.
-    joined = data.join(header, data["file_name"] == header["__f"], "left")
-    names = F.transform(split_fields(F.col("__header")), normalize_name)
-    return joined.select("file_name", "line_no", "line", "__header", split_fields(F.col("line")).alias("__fields"),
-                         names.alias("__names"))
+def _python_fields(text: str) -> list[str]:
+    import csv
+
+    return next(csv.reader([text])) if text else []
 
 
-def _field(name: str) -> Column:
-    pos = F.array_position(F.col("__names"), F.lit(name))
-    v = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
-    return F.when(v != "", v)
+def _python_name(raw: str) -> str:
+    import re
 
+    return re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", raw.lower()))
 
-def _number_ok(name: str, typ: str) -> Column:
-    v = _field(name)
-    pattern = INTEGER_PATTERN if typ in ("int", "bigint") else DECIMAL_PATTERN
-    return v.isNull() | (v.rlike(pattern) & v.try_cast(typ).isNotNull())
 
+def header_layouts(lines: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Each distinct header text of the files with its normalized column names.
 
-def _reason() -> Column:
+    Header texts are one per file and in practice all alike, so only the few distinct texts
+    reach the driver.
+    """
+    texts = [r["line"] for r in lines.where(F.col("line_no") == 1).select("line").distinct().collect()]
+    return {t: tuple(_python_name(f) for f in _python_fields(t)) for t in texts}
+
+
+def _classified_for_layout(data: DataFrame, names: tuple[str, ...], header_texts: list[str]) -> DataFrame:
+    wanted = [n for n, _ in SALES_COLUMNS]
+    # Parse each line once into a struct named by the file's header; absent columns stay null.
+    schema = ", ".join(f"`f{i}` string" for i in range(len(names)))
+    parsed = data.select("file_name", "line_no", "line",
+                         F.from_csv(F.col("line"), schema, _CSV_OPTIONS).alias("__p"),
+                         field_count(F.col("line")).alias("__count"))
+    index = {n: i for i, n in enumerate(names)}
+    values = {n: (F.col(f"__p.f{index[n]}") if n in index else F.lit(None).cast("string")) for n in wanted}
+    values = {n: F.when(v != "", v) for n, v in values.items()}
     numbers_ok = F.lit(True)
     for name, typ in SALES_COLUMNS:
         if typ != "string":
-            numbers_ok = numbers_ok & _number_ok(name, typ)
-    return (
+            v = values[name]
+            pattern = INTEGER_PATTERN if typ in ("int", "bigint") else DECIMAL_PATTERN
+            numbers_ok = numbers_ok & (v.isNull() | (v.rlike(pattern) & v.try_cast(typ).isNotNull()))
+    reason = (
         F.when(F.col("line") == "", "empty")
-        .when(F.col("line") == F.col("__header"), "header")
-        .when(F.size("__fields") != len(SALES_COLUMNS), "field_count")
+        .when(F.col("line").isin(header_texts), "header")
+        .when(F.col("__count") != len(names), "field_count")
         .when(~numbers_ok, "bad_number")
     )
+    return parsed.select("file_name", "line_no", "line", reason.alias("reason"),
+                         *[values[n].cast(t).alias(n) for n, t in SALES_COLUMNS])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their split fields and the reason they are set aside (null when readable)."""
-    return _with_fields(lines).withColumn("reason", _reason())
+    """Data lines with their typed fields and the reason they are set aside (null when readable)."""
+    layouts = header_layouts(lines)
+    data = lines.where(F.col("line_no") != 1)
+    by_names: dict[tuple[str, ...], list[str]] = {}
+    for text, names in layouts.items():
+        if len(set(names)) != len(names) or "" in names:
+            raise ValueError(f"CSV header has colliding or empty column names: {text!r}")
+        by_names.setdefault(names, []).append(text)
+    all_texts = list(layouts)
+    if len(by_names) <= 1:
+        names = next(iter(by_names), tuple(n for n, _ in SALES_COLUMNS))
+        return _classified_for_layout(data, names, all_texts)
+    parts = []
+    header_rows = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("__f"), F.col("line").alias("__h"))
+    for names, texts in by_names.items():
+        files = header_rows.where(F.col("__h").isin(texts)).select("__f")
+        subset = data.join(files, data["file_name"] == files["__f"], "left_semi")
+        parts.append(_classified_for_layout(subset, names, all_texts))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_sales_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of every well-formed data line: file_name, line_no and the sales columns."""
     ok = classify_lines(lines).where(F.col("reason").isNull())
-    return ok.select("file_name", "line_no", *[_field(n).cast(t).alias(n) for n, t in SALES_COLUMNS])
+    return ok.select("file_name", "line_no", *[n for n, _ in SALES_COLUMNS])
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
