@@ -108,8 +108,10 @@ def forecast_series(history: DataFrame, future: DataFrame, settings: ModelSettin
     key_type = history.schema[settings.key].dataType.simpleString()
     schema = f"{settings.key} {key_type}, {settings.date} date, forecast double"
     cols = [settings.key, settings.date, settings.value, *settings.regressors]
-    hist = history.select(*cols).repartition(partitions, settings.key)
-    fut = future.select(settings.key, settings.date, *settings.regressors).repartition(partitions, settings.key)
+    # Fresh column identities on both sides: history and future usually derive from one panel.
+    hist = history.select(*[F.col(c).alias(c) for c in cols]).repartition(partitions, settings.key)
+    fut_cols = [settings.key, settings.date, *settings.regressors]
+    fut = future.select(*[F.col(c).alias(c) for c in fut_cols]).repartition(partitions, settings.key)
     return hist.groupBy(settings.key).cogroup(fut.groupBy(settings.key)).applyInPandas(
         _forecast_group(settings), schema
     )

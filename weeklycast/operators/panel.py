@@ -34,7 +34,7 @@ def latest_period_rows(weekly: DataFrame, week: str = "week_start") -> DataFrame
 
 def _null_safe_semi(left: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     k = keys.select(F.col(key).alias("__k"))
-    return left.join(k, left[key].eqNullSafe(k["__k"]), how)
+    return left.join(k, F.col(key).eqNullSafe(F.col("__k")), how)
 
 
 def keep_active_series(weekly: DataFrame, key: str, week: str = "week_start") -> DataFrame:
@@ -75,14 +75,14 @@ def complete_panel(weekly: DataFrame, key: str, value: str = "total_sales", week
     obs = weekly.select(
         F.col(key).alias("__k"), F.col(week).alias("__d"), F.col(value).alias("__v"),
     )
-    joined = grid.join(obs, grid[key].eqNullSafe(obs["__k"]) & (grid[date_name] == obs["__d"]), "left")
-    observed = obs["__d"].isNotNull()
+    joined = grid.join(obs, F.col(key).eqNullSafe(F.col("__k")) & (F.col(date_name) == F.col("__d")), "left")
+    observed = F.col("__d").isNotNull()
     return joined.select(
-        grid[key].alias(key),
-        grid[date_name].alias(date_name),
-        F.coalesce(obs["__v"], F.lit(0.0)).cast("double").alias(value),
-        *[c.alias(n) for n, c in calendar_parts(grid[date_name], calendar_names).items()],
-        F.when(observed, uniform_noise(seed, grid[key], grid[date_name])).otherwise(gap_noise(seed)).alias(
+        F.col(key),
+        F.col(date_name),
+        F.coalesce(F.col("__v"), F.lit(0.0)).cast("double").alias(value),
+        *[c.alias(n) for n, c in calendar_parts(F.col(date_name), calendar_names).items()],
+        F.when(observed, uniform_noise(seed, F.col(key), F.col(date_name))).otherwise(gap_noise(seed)).alias(
             noise_name
         ),
     )

@@ -98,7 +98,7 @@ def forecast_first_stores(spark: SparkSession, tables_dir: str, n: int = 10, hor
     """Trial run of the store forecast on the ``n`` smallest store numbers of the panel."""
     panel = panels.weekly_panel(spark, tables_dir)
     keys = F.broadcast(panels.first_n_keys(panel, "store_number", n).withColumnRenamed("store_number", "__k"))
-    chosen = panel.join(keys, panel["store_number"].eqNullSafe(keys["__k"]), "left_semi")
+    chosen = panel.join(keys, F.col("store_number").eqNullSafe(F.col("__k")), "left_semi")
     run_id = _fingerprint(tables_dir, "first_stores", n, horizon, SEED)
     return _forecast_panel(spark, "forecast_first_stores", run_id, chosen, "store_number", "total_sales",
                            horizon, start_offset=0)
@@ -206,8 +206,8 @@ def forecast_seasonal_naive(spark: SparkSession, tables_dir: str, horizon: int =
         "store_number", "__last", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("step")
     ).withColumn("date", F.date_add("__last", F.col("step") * 7))
     past = p.select(F.col("store_number").alias("__k"), F.col("date").alias("__d"), "total_sales")
-    j = steps.join(past, steps["store_number"].eqNullSafe(past["__k"])
-                   & (past["__d"] == F.date_sub(steps["date"], 7 * period)), "inner")
+    j = steps.join(past, F.col("store_number").eqNullSafe(F.col("__k"))
+                   & (F.col("__d") == F.date_sub(F.col("date"), 7 * period)), "inner")
     return j.select("store_number", F.col("step").cast("int").alias("step"), "date",
                     F.col("total_sales").alias("forecast"))
 
@@ -234,16 +234,16 @@ def backtest_store_forecasts(spark: SparkSession, tables_dir: str, test_weeks: i
     train = panel.where(F.col("date") < cutoff)
     test = panel.where(F.col("date") >= cutoff)
     train_keys = train.select(F.col("store_number").alias("__k")).distinct()
-    test = test.join(train_keys, test["store_number"].eqNullSafe(train_keys["__k"]), "left_semi")
+    test = test.join(train_keys, F.col("store_number").eqNullSafe(F.col("__k")), "left_semi")
     settings = ModelSettings(key="store_number", date="date", value="total_sales")
     fc = forecast_series(train, test, settings)
     actual = test.select(F.col("store_number").alias("__k"), F.col("date").alias("__d"), "total_sales")
-    j = fc.join(actual, fc["store_number"].eqNullSafe(actual["__k"]) & (fc["date"] == actual["__d"]))
+    j = fc.join(actual, F.col("store_number").eqNullSafe(F.col("__k")) & (F.col("date") == F.col("__d")))
     err = F.col("forecast") - F.col("total_sales")
     metrics = j.groupBy("store_number").agg(
         F.sum("total_sales").alias("actual_total"), F.sum("forecast").alias("forecast_total"),
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
     )
     n_train = train.groupBy(F.col("store_number").alias("__k")).agg(F.count(F.lit(1)).cast("int").alias("n_train"))
-    out = metrics.join(n_train, metrics["store_number"].eqNullSafe(n_train["__k"]))
+    out = metrics.join(n_train, F.col("store_number").eqNullSafe(F.col("__k")))
     return out.select("store_number", "n_train", "actual_total", "forecast_total", "mae", "rmse")

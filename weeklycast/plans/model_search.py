@@ -123,7 +123,7 @@ def arima_order_scores(spark: SparkSession, tables_dir: str, period: int = PERIO
     diffs = _differencing(panel, "store_number", "total_sales").select(
         F.col("store_number").alias("__k"), F.col("diff_order").alias("d"), F.col("seasonal_diff").alias("sd"))
     rows = assembled(panel, "store_number", "date", ["total_sales", *REGRESSORS]).withColumnRenamed("total_sales", "y")
-    rows = rows.join(diffs, rows["store_number"].eqNullSafe(diffs["__k"])).drop("__k")
+    rows = rows.join(diffs, F.col("store_number").eqNullSafe(F.col("__k"))).drop("__k")
     cand = rows.select("*", F.explode(F.array(*_candidates())).alias("__o")).select(
         "*", "__o.p", "__o.q", "__o.sp", "__o.sq", "__o.c").drop("__o")
     cand = cand.where(~F.col("c") | (F.col("d") + F.col("sd") <= 1))

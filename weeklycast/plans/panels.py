@@ -133,7 +133,7 @@ def first_n_series(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     """Whole panel history of the ``n`` smallest store numbers, the trial selection before forecasting."""
     p = store_panel(spark, tables_dir)
     keys = F.broadcast(first_n_keys(p, "store_number", n).withColumnRenamed("store_number", "__k"))
-    return p.join(keys, p["store_number"].eqNullSafe(keys["__k"]), "left_semi")
+    return p.join(keys, F.col("store_number").eqNullSafe(F.col("__k")), "left_semi")
 
 
 FIRST_N_SERIES_SQL = f"""
@@ -165,7 +165,7 @@ def store_week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = weekly.groupBy(F.col("store_number").alias("__k")).agg(
         F.count(F.lit(1)).cast("int").alias("observed_weeks"), F.min("week_start").alias("first_observed")
     )
-    j = cal.join(obs, cal["store_number"].eqNullSafe(obs["__k"]), "left")
+    j = cal.join(obs, F.col("store_number").eqNullSafe(F.col("__k")), "left")
     return j.select(
         "store_number", "calendar_weeks", "observed_weeks",
         (F.col("calendar_weeks") - F.col("observed_weeks")).alias("filled_weeks"),

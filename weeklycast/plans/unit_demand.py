@@ -151,12 +151,13 @@ def clean_unit_panel(rows: DataFrame, seed: int = SEED) -> DataFrame:
     grid = keys.select("unique_id", F.explode(weekly_dates(first, last)).alias("date"))
     obs = usable.select(F.col("unique_id").alias("__k"), F.col("d").alias("__d"),
                         F.col("base_units").alias("__v"), F.col("random_number").alias("__r"))
-    j = grid.join(obs, (grid["unique_id"] == obs["__k"]) & (grid["date"] == obs["__d"]), "left")
+    j = grid.join(obs, (F.col("unique_id") == F.col("__k")) & (F.col("date") == F.col("__d")), "left")
+    seen = F.col("__d").isNotNull()
     return j.select(
-        grid["unique_id"], grid["date"],
-        F.when(obs["__d"].isNotNull(), F.coalesce(obs["__v"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("base_units"),
-        *[c.alias(n) for n, c in calendar_parts(grid["date"]).items()],
-        F.when(obs["__d"].isNotNull(), obs["__r"]).otherwise(gap_noise(seed)).alias("random_number"),
+        "unique_id", "date",
+        F.when(seen, F.coalesce(F.col("__v"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("base_units"),
+        *[c.alias(n) for n, c in calendar_parts(F.col("date")).items()],
+        F.when(seen, F.col("__r")).otherwise(gap_noise(seed)).alias("random_number"),
     )
 
 

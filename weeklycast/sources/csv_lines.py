@@ -142,7 +142,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     header_rows = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("__f"), F.col("line").alias("__h"))
     for names, texts in by_names.items():
         files = header_rows.where(F.col("__h").isin(texts)).select("__f")
-        subset = data.join(files, data["file_name"] == files["__f"], "left_semi")
+        subset = data.join(files, F.col("file_name") == F.col("__f"), "left_semi")
         parts.append(_classified_for_layout(subset, names, all_texts))
     out = parts[0]
     for p in parts[1:]:
