@@ -1,0 +1,94 @@
+"""The per-series model on seeded synthetic series whose answer is known."""
+
+import numpy as np
+
+from weeklycast.operators import arima
+
+M = 52
+
+
+def _no_x(n):
+    return np.zeros((n, 0))
+
+
+def test_constant_series_forecasts_constant():
+    assert np.all(arima.constant_forecast(np.full(40, 3.5), 18) == 3.5)
+    assert arima.constant_forecast(np.array([1.0, 2.0]), 3) is None
+
+
+def test_fixed_orders_have_closed_forms():
+    rng = np.random.default_rng(7)
+    y = rng.normal(10, 2, 200)
+    mean_fit = arima.fit_order(y, _no_x(200), arima.Order(0, 0, 0, 0, 0, 0, True), M)
+    assert np.allclose(arima.forecast(mean_fit, _no_x(18), 18), y.mean())
+    walk = arima.fit_order(y, _no_x(200), arima.Order(0, 1, 0, 0, 0, 0, False), M)
+    assert np.allclose(arima.forecast(walk, _no_x(18), 18), y[-1])
+    drift = arima.fit_order(y, _no_x(200), arima.Order(0, 1, 0, 0, 0, 0, True), M)
+    h = np.arange(1, 19)
+    assert np.allclose(arima.forecast(drift, _no_x(18), 18), y[-1] + h * (y[-1] - y[0]) / 199)
+    snaive = arima.fit_order(y, _no_x(200), arima.Order(0, 0, 0, 0, 1, 0, False), M)
+    assert np.allclose(arima.forecast(snaive, _no_x(18), 18), y[200 - 52:200 - 52 + 18])
+
+
+def test_regression_with_mean_is_least_squares():
+    rng = np.random.default_rng(3)
+    x = rng.integers(1, 13, 150).astype(float)
+    y = 2.0 + 3.0 * x + rng.normal(0, 0.5, 150)
+    xs, xfs, kept = arima.prepare_regressors(x[:, None], np.array([[5.0], [11.0]]))
+    fit = arima.fit_order(y, xs, arima.Order(0, 0, 0, 0, 0, 0, True), M)
+    a, b = np.polyfit(x, y, 1)[::-1]
+    assert np.allclose(arima.forecast(fit, xfs, 2), [a + 5 * b, a + 11 * b], atol=1e-6)
+
+
+def _ar1(phi, n, rng):
+    e = rng.normal(size=n + 100)
+    y = np.zeros(n + 100)
+    for t in range(1, n + 100):
+        y[t] = phi * y[t - 1] + e[t]
+    return y[100:]
+
+
+def test_recovers_ar_and_ma_coefficients():
+    rng = np.random.default_rng(11)
+    ar = [arima.fit_order(_ar1(0.6, 260, rng) + 5, _no_x(260), arima.Order(1, 0, 0, 0, 0, 0, True), M).ar[0]
+          for _ in range(10)]
+    assert abs(np.mean(ar) - 0.6) < 0.06
+    ma = []
+    for _ in range(10):
+        e = rng.normal(size=261)
+        y = e[1:] + 0.5 * e[:-1]
+        ma.append(arima.fit_order(y, _no_x(260), arima.Order(0, 0, 1, 0, 0, 0, True), M).ma[0])
+    assert abs(np.mean(ma) - 0.5) < 0.06
+
+
+def test_differencing_tests():
+    rng = np.random.default_rng(5)
+    walks = [arima.differencing_order(np.cumsum(rng.normal(size=260))) for _ in range(10)]
+    noise = [arima.differencing_order(rng.normal(size=260)) for _ in range(10)]
+    assert np.mean([w >= 1 for w in walks]) >= 0.8
+    assert np.mean([d == 0 for d in noise]) >= 0.8
+    t = np.arange(260)
+    seasonal = 20 * np.sin(2 * np.pi * t / M) + rng.normal(size=260)
+    assert arima.seasonal_strength(seasonal, M) > 0.64
+    assert arima.seasonal_strength(rng.normal(size=260), M) < 0.64
+    assert arima.seasonal_strength(seasonal[:80], M) == 0.0
+
+
+def test_automatic_model_follows_a_strong_season():
+    rng = np.random.default_rng(2)
+    t = np.arange(260)
+    y = 100 + 20 * np.sin(2 * np.pi * t / M) + rng.normal(size=260)
+    fit = arima.auto_arima(y, _no_x(260), M)
+    assert fit.order.D == 1
+    fc = arima.forecast(fit, _no_x(18), 18)
+    truth = 100 + 20 * np.sin(2 * np.pi * np.arange(260, 278) / M)
+    assert np.sqrt(np.mean((fc - truth) ** 2)) < 4
+
+
+def test_short_series_drop_year_and_skip_seasonal_terms():
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.integers(1, 29, 30), rng.integers(1, 13, 30), np.full(30, 2023.0), rng.random(30)])
+    xs, _, kept = arima.prepare_regressors(x, x[:2])
+    assert 2 not in kept
+    fit = arima.auto_arima(rng.normal(50, 5, 30), xs, M)
+    assert fit.order.P == 0 and fit.order.Q == 0 and fit.order.D == 0
