@@ -63,14 +63,31 @@ def series_week_grid(weekly: DataFrame, key: str, week: str = "week_start", date
     return active.select(key, F.explode(weekly_dates(first, last)).alias(date_name))
 
 
+def materialize(weekly: DataFrame) -> DataFrame:
+    """Store the weekly aggregate once in the shared checkpoint folder and cut its lineage.
+
+    The panel reads the aggregate four times (latest week, calendar start, active keys and
+    observed values); without this each read would rescan and re-aggregate the raw lines.
+    The aggregate has one row per key and week, so it is small next to the lines.
+    """
+    from weeklycast.session import checkpoint_root
+
+    checkpoint_root(weekly.sparkSession)
+    return weekly.checkpoint(eager=True)
+
+
 def complete_panel(weekly: DataFrame, key: str, value: str = "total_sales", week: str = "week_start",
                    date_name: str = "date", seed: int = 42,
                    noise_name: str = "random_number",
-                   calendar_names: tuple[str, str, str] = ("day", "month", "year")) -> DataFrame:
+                   calendar_names: tuple[str, str, str] = ("day", "month", "year"),
+                   stored: bool = True) -> DataFrame:
     """The gap-free panel: key, date, value, day, month, year, noise.
 
-    ``weekly`` holds one row per key and week with the observed value.
+    ``weekly`` holds one row per key and week with the observed value; with ``stored`` it is
+    checkpointed first so the raw input is scanned once.
     """
+    if stored:
+        weekly = materialize(weekly)
     grid = series_week_grid(weekly, key, week, date_name)
     obs = weekly.select(
         F.col(key).alias("__k"), F.col(week).alias("__d"), F.col(value).alias("__v"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weeklycast.functions import calendar_parts, gap_noise, parse_iso_date
 from weeklycast.functions.dates import weekly_dates
 from weeklycast.operators.grouped import apply_per_series
+from weeklycast.operators.panel import materialize
 from weeklycast.operators.series import future_dates as _future_dates
 from weeklycast.operators.series import future_regressors as _future_regressors
 from weeklycast.plans.sql_common import ISO_DATE_SQL, noise_sql
@@ -144,7 +145,11 @@ def _classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_unit_panel(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """The gap-free weekly unit panel of the usable, still-active series of ``rows``."""
-    classified, last = _classified(rows)
+    classified, _ = _classified(rows)
+    # The classified rows feed the latest date, the calendar start, the keys and the values:
+    # store them once instead of re-reading and re-grouping the input for each.
+    classified = materialize(classified)
+    last = classified.agg(F.max("d")).scalar()
     usable = classified.where(F.col("reason").isNull())
     first = usable.agg(F.min("d")).scalar()
     keys = usable.where(F.col("d") == last).select("unique_id")
