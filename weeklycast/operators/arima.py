@@ -224,63 +224,192 @@ class _Problem:
                     az[j] += a[lag] * z[j, c - lag:n - lag]
         if self.ma_lags == 0:
             return az
-        # MA side: e_t = a(B) z_t - sum_k b_k e_(t-k), b(B) = (1 + sum ma B^i)(1 + sum sma B^(i m))
-        bs = np.stack([np.convolve(_lag_poly(ma[j], 1, 1.0), _lag_poly(sma[j], self.m, 1.0)) for j in range(s)])
-        lags = np.nonzero(np.any(bs[:, 1:] != 0, axis=0))[0] + 1
-        if len(lags) == 0:
-            return az
-        b = bs[:, lags]
-        length = az.shape[1]
-        off = int(lags.max())
-        e = np.zeros((s, length + off))
-        cols = off - lags
-        for t in range(length):
-            e[:, off + t] = az[:, t] - (b * e[:, cols + t]).sum(axis=1)
-        return e[:, off:]
-
-
-def _lm_fit(problem: _Problem, theta0: np.ndarray, max_iter: int = 40, tol: float = 1e-7):
-    """Levenberg-Marquardt on the residual vector; returns parameters and the final residuals."""
+        # MA side: e = b(B)^-1 a(B) z with b(B) = (1 + sum ma B^i)(1 + sum sma B^(i m)); the two
+        # factors are inverted one after the other (same result, zero initial values).
+        return _ma_apply(az, ma, sma, self.m)
+
+
+    def residuals_and_jacobian(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Residuals at ``theta`` and their exact derivatives with respect to every parameter.
+
+        With a(B) the AR and b(B) the MA polynomial, e = b(B)^-1 a(B) z. Every derivative is
+        b(B)^-1 applied to a shifted, partly filtered series, so one impulse response of
+        b(B)^-1 serves all columns: one sequential recursion per evaluation, the rest are
+        convolutions.
+        """
+        o, m, c = self.o, self.m, self.cond
+        ar, ma, sar, sma, beta = self.split(theta)
+        n = len(self.w)
+        length = n - c
+        z = self.w - self.rw @ beta if self.k_reg else self.w.copy()
+        a = np.convolve(_lag_poly(ar, 1, -1.0), _lag_poly(sar, m, -1.0))
+        a_lags = np.nonzero(a[1:])[0] + 1
+
+        def apply_a(x: np.ndarray) -> np.ndarray:
+            out = x[c:].copy()
+            for lag in a_lags:
+                out += a[lag] * x[c - lag:n - lag]
+            return out
+
+        if self.ma_lags:
+            impulse = np.zeros((1, length))
+            impulse[0, 0] = 1.0
+            psi = _ma_filter(impulse, ma[None, :], sma[None, :], m)[0]
+
+            def inv_b(v: np.ndarray) -> np.ndarray:
+                return np.convolve(v, psi)[:length]
+        else:
+            def inv_b(v: np.ndarray) -> np.ndarray:
+                return v
+
+        e = inv_b(apply_a(z))
+        cols = []
+        if o.p:
+            # d a(B) z / d ar_i = -B^i (1 - sum sar B^(k m)) z
+            sz = z[m * o.P:].copy()
+            for k, cf in enumerate(sar, start=1):
+                sz -= cf * z[m * o.P - k * m:n - k * m]
+            for i in range(1, o.p + 1):
+                lo = c - i - m * o.P
+                cols.append(-inv_b(sz[lo:lo + length]))
+        if o.q:
+            # d e / d ma_i = -b(B)^-1 B^i (1 + sum sma B^(k m)) e
+            se = e.copy()
+            for k, cf in enumerate(sma, start=1):
+                if k * m < length:
+                    se[k * m:] += cf * e[:length - k * m]
+            for i in range(1, o.q + 1):
+                cols.append(-inv_b(np.r_[np.zeros(i), se[:length - i]]))
+        if o.P:
+            # d a(B) z / d sar_k = -B^(k m) (1 - sum ar B^i) z
+            nz = z[o.p:].copy()
+            for i, cf in enumerate(ar, start=1):
+                nz -= cf * z[o.p - i:n - i]
+            for k in range(1, o.P + 1):
+                lo = c - k * m - o.p
+                cols.append(-inv_b(nz[lo:lo + length]))
+        if o.Q:
+            # d e / d sma_k = -b(B)^-1 B^(k m) (1 + sum ma B^i) e
+            te = e.copy()
+            for i, cf in enumerate(ma, start=1):
+                te[i:] += cf * e[:length - i]
+            for k in range(1, o.Q + 1):
+                shift = k * m
+                cols.append(-inv_b(np.r_[np.zeros(min(shift, length)), te[:max(length - shift, 0)]]))
+        for j in range(self.k_reg):
+            cols.append(-inv_b(apply_a(self.rw[:, j])))
+        jac = np.column_stack(cols) if cols else np.zeros((length, 0))
+        return e, jac
+
+
+def _ma_filter(az: np.ndarray, ma: np.ndarray, sma: np.ndarray, m: int) -> np.ndarray:
+    """``e = (1 + sma(B^m))^-1 (1 + ma(B))^-1 az`` per row, with e = 0 before the start.
+
+    The short nonseasonal recursion runs as a loop over Python floats, several times faster
+    than one NumPy call per step for these short rows; the seasonal one only reaches back
+    whole periods, so it runs one period-long block at a time.
+    """
+    s, length = az.shape
+    out = np.empty_like(az)
+    for j in range(s):
+        row = az[j]
+        coefs = [float(c) for c in ma[j]]
+        if any(coefs):
+            q = len(coefs)
+            e = [0.0] * q + row.tolist()
+            if q == 1:
+                c1 = coefs[0]
+                for t in range(1, q + length):
+                    e[t] -= c1 * e[t - 1]
+            elif q == 2:
+                c1, c2 = coefs
+                for t in range(2, q + length):
+                    e[t] -= c1 * e[t - 1] + c2 * e[t - 2]
+            else:
+                for t in range(q, q + length):
+                    acc = e[t]
+                    for i in range(q):
+                        acc -= coefs[i] * e[t - 1 - i]
+                    e[t] = acc
+            row = np.asarray(e[q:])
+        scoefs = [float(c) for c in sma[j]]
+        if any(scoefs):
+            row = row.copy()
+            for start in range(m, length, m):
+                stop = min(start + m, length)
+                acc = row[start:stop].copy()
+                for k, c in enumerate(scoefs, start=1):
+                    back = start - k * m
+                    if back + (stop - start) <= 0:
+                        continue
+                    lo = max(back, 0)
+                    acc[lo - back:] -= c * row[lo:back + (stop - start)]
+                row[start:stop] = acc
+        out[j] = row
+    return out
+
+
+def _ma_apply(az: np.ndarray, ma: np.ndarray, sma: np.ndarray, m: int) -> np.ndarray:
+    """The MA inversion of every row, through one impulse response per distinct coefficient set.
+
+    The inversion is a fixed linear causal filter for given coefficients, so rows sharing
+    them (the base row and all rows that perturb AR or regression coefficients in a
+    Jacobian) are convolved with one response computed once.
+    """
+    s, length = az.shape
+    groups: dict[tuple, list[int]] = {}
+    for j in range(s):
+        groups.setdefault(tuple(ma[j].tolist()) + (None,) + tuple(sma[j].tolist()), []).append(j)
+    if len(groups) == s:
+        return _ma_filter(az, ma, sma, m)
+    out = np.empty_like(az)
+    impulse = np.zeros((1, length))
+    impulse[0, 0] = 1.0
+    for rows in groups.values():
+        j = rows[0]
+        psi = _ma_filter(impulse, ma[j:j + 1], sma[j:j + 1], m)[0]
+        for r in rows:
+            out[r] = np.convolve(az[r], psi)[:length]
+    return out
+
+
+def _lm_fit(problem: _Problem, theta0: np.ndarray, max_iter: int = 40, tol: float = 1e-5):
+    """Levenberg-Marquardt on the residual vector with the exact Jacobian.
+
+    Damping is raised until a step lowers the sum of squares; each trial costs one residual
+    evaluation. Returns the parameters, the final residuals and their sum of squares.
+    """
     theta = theta0.astype(float).copy()
-    k = len(theta)
-    r = problem.residuals(theta)[0]
+    r, jac = problem.residuals_and_jacobian(theta)
     sse = float(r @ r)
     lam = 1e-3
     for _ in range(max_iter):
-        h = 1e-6 * np.maximum(1.0, np.abs(theta))
-        pts = np.repeat(theta[None, :], k, 0) + np.diag(h)
-        rj = problem.residuals(pts)
-        jac = ((rj - r[None, :]) / h[:, None]).T
         g = jac.T @ r
         a = jac.T @ jac
         diag = np.diag(a).copy()
         diag[diag <= 0] = 1e-12
-        improved = False
-        trials = []
-        for mult in (0.1, 1.0, 10.0, 100.0):
+        accepted = False
+        while lam <= 1e12:
             try:
-                step = np.linalg.solve(a + lam * mult * np.diag(diag), -g)
+                step = np.linalg.solve(a + lam * np.diag(diag), -g)
             except np.linalg.LinAlgError:
+                lam *= 10.0
                 continue
-            trials.append((mult, theta + step))
-        if not trials:
-            break
-        cand = np.stack([t for _, t in trials])
-        rc = problem.residuals(cand)
-        sses = np.einsum("ij,ij->i", rc, rc)
-        sses[~np.isfinite(sses)] = np.inf
-        best = int(np.argmin(sses))
-        if sses[best] < sse:
-            rel = (sse - sses[best]) / max(sse, 1e-300)
-            theta, r, sse = cand[best], rc[best], float(sses[best])
-            lam = max(lam * trials[best][0], 1e-12)
-            improved = True
-            if rel < tol:
-                break
-        if not improved:
-            lam *= 100.0
-            if lam > 1e12:
+            cand = theta + step
+            rc = problem.residuals(cand)[0]
+            sc = float(rc @ rc)
+            if np.isfinite(sc) and sc < sse:
+                accepted = True
                 break
+            lam *= 10.0
+        if not accepted:
+            break
+        rel = (sse - sc) / max(sse, 1e-300)
+        theta, sse = cand, sc
+        lam = max(lam * 0.1, 1e-12)
+        r, jac = problem.residuals_and_jacobian(theta)
+        if rel < tol:
+            break
     return theta, r, sse
 
 
