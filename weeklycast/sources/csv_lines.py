@@ -103,11 +103,11 @@ def _classified_for_layout(data: DataFrame, names: tuple[str, ...], header_texts
     wanted = [n for n, _ in SALES_COLUMNS]
     # Parse each line once into a struct named by the file's header; absent columns stay null.
     schema = ", ".join(f"`f{i}` string" for i in range(len(names)))
-    parsed = data.select("file_name", "line_no", "line",
-                         F.from_csv(F.col("line"), schema, _CSV_OPTIONS).alias("__p"),
-                         field_count(F.col("line")).alias("__count"))
+    # The generator keeps the optimizer from copying the parse into every field reference.
+    parsed = data.select("file_name", "line_no", "line", field_count(F.col("line")).alias("__count"),
+                         F.inline(F.array(F.from_csv(F.col("line"), schema, _CSV_OPTIONS))))
     index = {n: i for i, n in enumerate(names)}
-    values = {n: (F.col(f"__p.f{index[n]}") if n in index else F.lit(None).cast("string")) for n in wanted}
+    values = {n: (F.col(f"f{index[n]}") if n in index else F.lit(None).cast("string")) for n in wanted}
     values = {n: F.when(v != "", v) for n, v in values.items()}
     numbers_ok = F.lit(True)
     for name, typ in SALES_COLUMNS:
