@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,13 +61,6 @@ def job_path(spark: SparkSession, name: str, source: str, *params: object) -> st
     return work_path(spark, name, tag)
 
 
-def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """Like :func:`work_path` but unique per call, for scratch output of one run."""
-    return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else work_path(
-        spark, uuid.uuid4().hex[:12]
-    )
-
-
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet"):
     """The table at ``path``, or None when nothing has been written there yet."""
     from pyspark.errors import AnalysisException
