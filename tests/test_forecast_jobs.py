@@ -90,3 +90,24 @@ def test_approximate_quantiles_are_within_rank_error(spark):
         for key, p in (("approx_median", 0.5), ("approx_p90", 0.9)):
             positions = [i + 1 for i, v in enumerate(values) if v == q[s][key]]
             assert positions and min(abs(pos - p * n) for pos in positions) <= 0.01 * n + 1
+
+
+def test_model_comparison_against_brute_force(spark):
+    folder = tables("sf0.001")
+    got = {r["store_number"]: r for r in forecasts.backtest_model_comparison(spark, folder).collect()}
+    backtest = {r["store_number"]: r for r in forecasts.backtest_store_forecasts(spark, folder).collect()}
+    series = {r["store_number"]: [v for _, v in sorted(zip(r["d"], r["v"]))] for r in
+              panels.store_panel(spark, folder).groupBy("store_number")
+              .agg(F.collect_list("date").alias("d"), F.collect_list("total_sales").alias("v")).collect()}
+    assert set(got) == set(backtest)
+    for s, r in got.items():
+        y = series[s]
+        train, test = y[:-18], y[-18:]
+        n = len(train)
+        drift = [train[-1] + h * (train[-1] - train[0]) / (n - 1) for h in range(1, 19)]
+        assert abs(r["mae_drift"] - sum(abs(a - b) for a, b in zip(drift, test)) / 18) < 1e-6
+        if n >= 52:
+            snaive = [train[n + h - 1 - 52] for h in range(1, 19)]
+            assert abs(r["mae_seasonal_naive"] - sum(abs(a - b) for a, b in zip(snaive, test)) / 18) < 1e-6
+        assert abs(r["mae_auto"] - backtest[s]["mae"]) < 1e-6
+        assert r["best_model"] in ("auto_arima", "seasonal_naive", "drift")

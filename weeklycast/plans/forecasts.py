@@ -247,3 +247,56 @@ def backtest_store_forecasts(spark: SparkSession, tables_dir: str, test_weeks: i
     n_train = train.groupBy(F.col("store_number").alias("__k")).agg(F.count(F.lit(1)).cast("int").alias("n_train"))
     out = metrics.join(n_train, F.col("store_number").eqNullSafe(F.col("__k")))
     return out.select("store_number", "n_train", "actual_total", "forecast_total", "mae", "rmse")
+
+
+def backtest_model_comparison(spark: SparkSession, tables_dir: str, test_weeks: int = HORIZON,
+                              period: int = 52) -> DataFrame:
+    """Per store, hold-out errors of the automatic model next to the seasonal naive and drift
+    baselines on the same last ``test_weeks`` calendar weeks, and which of them did best.
+
+    The baselines come from per-store aggregates of the training weeks and one equi-join
+    back one period, so only the automatic model runs per-series Python. The seasonal naive
+    error is null for stores with fewer than ``period`` training weeks.
+    """
+    if test_weeks > period:
+        raise ValueError("test_weeks must not exceed the period")
+    panel = panels.weekly_panel(spark, tables_dir)
+    last = panel.agg(F.max("date")).scalar()
+    cutoff = F.date_sub(last, 7 * (test_weeks - 1))
+    train = panel.where(F.col("date") < cutoff)
+    test = panel.where(F.col("date") >= cutoff)
+    ends = train.groupBy(F.col("store_number").alias("__k")).agg(
+        F.count(F.lit(1)).alias("n_train"), F.min_by("total_sales", "date").alias("__y1"),
+        F.max_by("total_sales", "date").alias("__yn"), F.max("date").alias("__tlast"),
+    )
+    test = test.join(ends, F.col("store_number").eqNullSafe(F.col("__k")), "inner").drop("__k")
+    settings = ModelSettings(key="store_number", date="date", value="total_sales")
+    auto = forecast_series(train, test.select("store_number", "date", "day", "month", "year", "random_number"),
+                           settings).select(F.col("store_number").alias("__ka"), F.col("date").alias("__da"),
+                                            F.col("forecast").alias("auto"))
+    past = train.select(F.col("store_number").alias("__kp"), F.col("date").alias("__dp"),
+                        F.col("total_sales").alias("seasonal_naive"))
+    h = F.datediff("date", "__tlast") / 7
+    slope = F.when(F.col("n_train") > 1, (F.col("__yn") - F.col("__y1")) / (F.col("n_train") - 1)).otherwise(0.0)
+    rows = (test.withColumn("drift", F.col("__yn") + h * slope)
+            .join(auto, F.col("store_number").eqNullSafe(F.col("__ka")) & (F.col("date") == F.col("__da")))
+            .join(past, F.col("store_number").eqNullSafe(F.col("__kp"))
+                  & (F.col("__dp") == F.date_sub(F.col("date"), 7 * period)), "left"))
+    per_store = rows.groupBy("store_number").agg(
+        F.first("n_train").cast("int").alias("n_train"),
+        F.avg(F.abs(F.col("auto") - F.col("total_sales"))).alias("mae_auto"),
+        F.avg(F.abs(F.col("seasonal_naive") - F.col("total_sales"))).alias("__mae_snaive"),
+        F.count("seasonal_naive").alias("__snaive_rows"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.avg(F.abs(F.col("drift") - F.col("total_sales"))).alias("mae_drift"),
+    )
+    snaive = F.when(F.col("__snaive_rows") == F.col("__rows"), F.col("__mae_snaive"))
+    scored = per_store.withColumn("mae_seasonal_naive", snaive)
+    best = (F.when((F.col("mae_auto") <= F.col("mae_drift"))
+                   & (F.col("mae_seasonal_naive").isNull() | (F.col("mae_auto") <= F.col("mae_seasonal_naive"))),
+                   "auto_arima")
+            .when(F.col("mae_seasonal_naive").isNotNull() & (F.col("mae_seasonal_naive") <= F.col("mae_drift")),
+                  "seasonal_naive")
+            .otherwise("drift"))
+    return scored.select("store_number", "n_train", "mae_auto", "mae_seasonal_naive", "mae_drift",
+                         best.alias("best_model"))
