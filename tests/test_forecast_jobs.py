@@ -26,6 +26,7 @@ def test_store_forecast_laws(spark):
 
 
 def _toy_panel(spark):
+    # Two made-up weekly series: one constant, one with a repeating pattern.
     rows = []
     start = dt.date(2021, 1, 3)
     for w in range(120):
@@ -111,3 +112,10 @@ def test_model_comparison_against_brute_force(spark):
             assert abs(r["mae_seasonal_naive"] - sum(abs(a - b) for a, b in zip(snaive, test)) / 18) < 1e-6
         assert abs(r["mae_auto"] - backtest[s]["mae"]) < 1e-6
         assert r["best_model"] in ("auto_arima", "seasonal_naive", "drift")
+
+
+def test_register_table_publishes_for_sql(spark):
+    from weeklycast.sources import register_table
+
+    register_table(_toy_panel(spark), "toy_panel")
+    assert spark.sql("SELECT count(DISTINCT k) FROM toy_panel").collect()[0][0] == 2

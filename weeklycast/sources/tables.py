@@ -54,3 +54,9 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def register_table(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` under ``name`` for SQL, replacing an earlier table of that name; nothing is copied."""
+    df.createOrReplaceTempView(name)
+    return df
