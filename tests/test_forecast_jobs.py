@@ -119,3 +119,28 @@ def test_register_table_publishes_for_sql(spark):
 
     register_table(_toy_panel(spark), "toy_panel")
     assert spark.sql("SELECT count(DISTINCT k) FROM toy_panel").collect()[0][0] == 2
+
+
+def test_forecast_resumes_without_refitting_committed_groups(spark):
+    import tempfile
+
+    from weeklycast.plans.forecasts import resumable_forecast
+
+    panel = _toy_panel(spark)
+    settings = ModelSettings(key="k", date="date", value="y")
+    future = future_regressors(future_dates(panel, "k", horizon=3), "k")
+    run_id = tempfile.mkdtemp(prefix="run-").rsplit("/", 1)[-1]
+    full = {(r["k"], r["date"]): r["forecast"] for r in
+            resumable_forecast(spark, "resume_test", run_id + "-a", panel, future, settings, groups=2).collect()}
+    # A stopped run: one group committed with marker values, the CSV never written.
+    from weeklycast.session import work_path
+
+    base = work_path(spark, "resume_test", run_id + "-b")
+    group_of = F.pmod(F.xxhash64("k"), F.lit(2))
+    marker = (future.where(group_of == 0).select("k", "date", F.lit(-1.0).alias("forecast")))
+    marker.write.mode("overwrite").parquet(f"{base}/fitted/group=0")
+    resumed = {(r["k"], r["date"]): r["forecast"] for r in
+               resumable_forecast(spark, "resume_test", run_id + "-b", panel, future, settings, groups=2).collect()}
+    kept = {key for key, v in resumed.items() if v == -1.0}
+    assert kept and set(resumed) == set(full)
+    assert all(resumed[key] == full[key] for key in set(full) - kept)
