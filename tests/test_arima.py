@@ -92,3 +92,35 @@ def test_short_series_drop_year_and_skip_seasonal_terms():
     assert 2 not in kept
     fit = arima.auto_arima(rng.normal(50, 5, 30), xs, M)
     assert fit.order.P == 0 and fit.order.Q == 0 and fit.order.D == 0
+
+
+def test_exact_likelihood_equals_dense_gaussian_density():
+    rng = np.random.default_rng(12)
+    n, m = 120, 12
+    w = rng.normal(size=n)
+    rw = np.ones((n, 1))
+    order = arima.Order(1, 0, 1, 1, 0, 0, True)
+    lik = arima._ExactLikelihood(w, rw, order, m)
+    arma = np.array([0.5, 0.3, 0.4])
+    loglik, beta, sigma2 = lik.evaluate(arma)
+    # Brute force: autocovariances from a long MA expansion, dense covariance, direct density.
+    a = np.convolve([1, -0.5], np.r_[1, np.zeros(m - 1), -0.4])
+    psi = np.zeros(4000)
+    psi[0] = 1.0
+    for t in range(1, 4000):
+        psi[t] = (0.3 if t == 1 else 0.0) - sum(a[k] * psi[t - k] for k in range(1, len(a)) if t - k >= 0)
+    gamma = np.array([psi[: 4000 - h] @ psi[h:] for h in range(n)])
+    cov = gamma[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    z = w - beta[0]
+    sign, logdet = np.linalg.slogdet(sigma2 * cov)
+    dense = -0.5 * (n * np.log(2 * np.pi) + logdet + z @ np.linalg.solve(sigma2 * cov, z))
+    assert sign > 0 and abs(dense - loglik) < 1e-6
+
+
+def test_exact_refit_does_not_lower_the_likelihood():
+    rng = np.random.default_rng(8)
+    y = 5 + _ar1(0.5, 260, rng)
+    fit = arima.fit_order(y, _no_x(260), arima.Order(1, 0, 1, 0, 0, 0, True), M)
+    refit = arima.refit_exact(fit)
+    before = arima._ExactLikelihood(y, np.ones((260, 1)), fit.order, M).evaluate(np.r_[fit.ar, fit.ma])[0]
+    assert refit.loglik >= before - 1e-9

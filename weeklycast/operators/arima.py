@@ -17,9 +17,11 @@ Selection follows the stepwise automatic procedure of Hyndman and Khandakar (200
 4. Stepwise search by AICc from four starting orders, moving p, q, P, Q by one, p and q or
    P and Q together, or toggling the constant, until nothing improves.
 5. Candidates are estimated by conditional sum of squares (Levenberg-Marquardt on the
-   residual vector, with the Jacobian columns evaluated in one vectorised pass) and rejected
-   when an AR or MA polynomial has a root of modulus below 1.01.
-6. Forecasts run the error recursion forward, undo the differencing and add the regression.
+   residual vector with its exact Jacobian) and rejected when an AR or MA polynomial has a
+   root of modulus below 1.01.
+6. The selected order is refitted by exact Gaussian maximum likelihood (Toeplitz covariance
+   from the ARMA spectral density, regression coefficients by generalized least squares).
+7. Forecasts run the error recursion forward, undo the differencing and add the regression.
 """
 
 from __future__ import annotations
@@ -496,6 +498,185 @@ def fit_order(y: np.ndarray, x: np.ndarray | None, order: Order, m: int, start:
                n_used, y, x, keep, full_resid)
 
 
+# ---------------------------------------------------------------------------------------
+# Exact Gaussian likelihood of the selected order
+# ---------------------------------------------------------------------------------------
+
+def arma_autocovariance(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Autocovariances (unit innovation variance) at lags 0 .. n-1 of the stationary process
+    a(B) x = b(B) e, from the spectral density |b|^2 / |a|^2 on a fine frequency grid."""
+    size = 1 << int(np.ceil(np.log2(max(16 * n, 8192))))
+    spec = np.abs(np.fft.rfft(b, size)) ** 2 / np.abs(np.fft.rfft(a, size)) ** 2
+    return np.fft.irfft(spec, size)[:n]
+
+
+def _durbin_levinson(gamma: np.ndarray):
+    """Prediction-error filter of a stationary series with autocovariances ``gamma``.
+
+    Returns the lower-triangular matrix whose row t maps x_0..x_t to the error of the best
+    linear prediction of x_t from its past, and the error variances; (None, None) when the
+    autocovariances are not positive definite.
+    """
+    n = len(gamma)
+    filt = np.zeros((n, n))
+    var = np.empty(n)
+    filt[0, 0] = 1.0
+    var[0] = gamma[0]
+    if var[0] <= 0:
+        return None, None
+    phi = np.zeros(n)
+    nxt = np.zeros(n)
+    for t in range(1, n):
+        if t == 1:
+            k = gamma[1] / var[0]
+        else:
+            k = (gamma[t] - float(phi[:t - 1] @ gamma[t - 1:0:-1])) / var[t - 1]
+            nxt[:t - 1] = phi[:t - 1] - k * phi[t - 2::-1]
+        nxt[t - 1] = k
+        phi, nxt = nxt, phi
+        var[t] = var[t - 1] * (1.0 - k * k)
+        if var[t] <= 0:
+            return None, None
+        filt[t, t] = 1.0
+        filt[t, :t] = -phi[t - 1::-1]
+    return filt, var
+
+
+class _ExactLikelihood:
+    """Concentrated exact Gaussian log-likelihood of the differenced series as a function of the
+    ARMA coefficients; the regression coefficients are solved by generalized least squares."""
+
+    def __init__(self, w: np.ndarray, rw: np.ndarray, order: Order, m: int):
+        self.w, self.rw, self.o, self.m = w, rw, order, m
+        self.problem = _Problem(w, rw, order, m)
+
+    def evaluate(self, arma: np.ndarray):
+        """(log-likelihood, beta, sigma2) or None outside the stationary and invertible region."""
+        o, m = self.o, self.m
+        theta = np.r_[arma, np.zeros(self.rw.shape[1])]
+        ar, ma, sar, sma, _ = self.problem.split(theta)
+        if not (_roots_ok(ar, -1.0) and _roots_ok(sar, -1.0) and _roots_ok(ma, 1.0) and _roots_ok(sma, 1.0)):
+            return None
+        a = np.convolve(_lag_poly(ar, 1, -1.0), _lag_poly(sar, m, -1.0))
+        b = np.convolve(_lag_poly(ma, 1, 1.0), _lag_poly(sma, m, 1.0))
+        n = len(self.w)
+        gamma = arma_autocovariance(a, b, n)
+        filt, var = _durbin_levinson(gamma)
+        if filt is None:
+            return None
+        stacked = np.column_stack([self.w, self.rw]) if self.rw.shape[1] else self.w[:, None]
+        # One-step prediction errors scaled to unit variance: the whitened series and regressors.
+        white = (filt @ stacked) / np.sqrt(var)[:, None]
+        yw, xw = white[:, 0], white[:, 1:]
+        beta = np.linalg.lstsq(xw, yw, rcond=None)[0] if xw.shape[1] else np.zeros(0)
+        resid = yw - xw @ beta if xw.shape[1] else yw
+        sigma2 = float(resid @ resid) / n
+        if sigma2 <= 0:
+            return None
+        logdet = float(np.sum(np.log(var)))
+        loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + logdet + n)
+        return loglik, beta, sigma2
+
+
+def _bfgs_max(f, x0: np.ndarray, max_iter: int = 30, tol: float = 1e-7) -> np.ndarray:
+    """Maximize f (returning None outside its domain) by BFGS with forward-difference gradients
+    and a backtracking line search."""
+    x = x0.astype(float).copy()
+    k = len(x)
+    fx = f(x)
+    if fx is None or k == 0:
+        return x
+
+    def grad(x, fx):
+        g = np.zeros(k)
+        for i in range(k):
+            h = 1e-5 * max(1.0, abs(x[i]))
+            xi = x.copy()
+            xi[i] += h
+            fi = f(xi)
+            if fi is None:
+                xi[i] -= 2 * h
+                fi = f(xi)
+                g[i] = 0.0 if fi is None else (fx - fi) / h
+            else:
+                g[i] = (fi - fx) / h
+        return g
+
+    hinv = np.eye(k) * 0.01
+    g = grad(x, fx)
+    for _ in range(max_iter):
+        step = hinv @ g
+        t = 1.0
+        improved = False
+        while t > 1e-6:
+            cand = x + t * step
+            fc = f(cand)
+            if fc is not None and fc > fx + 1e-4 * t * float(g @ step):
+                improved = True
+                break
+            t *= 0.5
+        if not improved:
+            break
+        s_vec = cand - x
+        gc = grad(cand, fc)
+        y_vec = g - gc
+        rel = (fc - fx) / max(abs(fx), 1.0)
+        x, fx, g = cand, fc, gc
+        sy = float(s_vec @ y_vec)
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            eye = np.eye(k)
+            hinv = (eye - rho * np.outer(s_vec, y_vec)) @ hinv @ (eye - rho * np.outer(y_vec, s_vec)) + rho * np.outer(
+                s_vec, s_vec)
+        if rel < tol:
+            break
+    return x
+
+
+def refit_exact(fit: Fit, max_iter: int = 30) -> Fit:
+    """Refit the fitted order by exact Gaussian maximum likelihood, starting from its conditional
+    sum-of-squares estimates; AICc then counts every differenced observation. Returns the
+    original fit unchanged when the refit fails."""
+    o, m = fit.order, fit.period
+    n_arma = o.p + o.q + o.P + o.Q
+    w = _diff(fit.y, o.d, o.D, m)
+    kind = _constant_kind(o.d, o.D) if o.constant else None
+    design = _design(fit.x, len(fit.y), kind, m)[:, fit.keep]
+    rw = np.column_stack([_diff(design[:, j], o.d, o.D, m) for j in range(design.shape[1])]) \
+        if design.shape[1] else np.zeros((len(w), 0))
+    if len(w) > 1500:
+        return fit
+    lik = _ExactLikelihood(w, rw, o, m)
+    start = np.r_[fit.ar, fit.ma, fit.sar, fit.sma]
+
+    def objective(arma):
+        r = lik.evaluate(arma)
+        return None if r is None else r[0]
+
+    try:
+        with np.errstate(all="ignore"):
+            best = _bfgs_max(objective, start, max_iter=max_iter) if n_arma else start
+            result = lik.evaluate(best)
+    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        return fit
+    if result is None:
+        return fit
+    loglik, beta, sigma2 = result
+    theta = np.r_[best, beta]
+    problem = _Problem(w, rw, o, m)
+    ar, ma, sar, sma, _ = problem.split(theta)
+    resid = problem.residuals(theta)[0]
+    if not np.all(np.isfinite(resid)):
+        return fit
+    full_resid = np.zeros(len(w))
+    full_resid[problem.cond:] = resid
+    n_w = len(w)
+    k = n_arma + rw.shape[1] + 1
+    aicc = -2 * loglik + 2 * k + (2 * k * (k + 1) / (n_w - k - 1) if n_w - k - 1 > 0 else math.inf)
+    return Fit(o, m, ar.copy(), ma.copy(), sar.copy(), sma.copy(), beta.copy(), sigma2, loglik, aicc,
+               n_w, fit.y, fit.x, fit.keep, full_resid, status="ok")
+
+
 # ---------------------------------------------------------------------------------------
 # Regressor preparation and automatic selection
 # ---------------------------------------------------------------------------------------
@@ -625,7 +806,7 @@ def auto_arima(y: np.ndarray, x: np.ndarray, m: int = 52, limits: SearchLimits =
             raise ValueError("no ARIMA model could be fitted")
         fallback.status = "fallback"
         return fallback
-    return cache[best]
+    return refit_exact(cache[best])
 
 
 # ---------------------------------------------------------------------------------------

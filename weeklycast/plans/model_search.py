@@ -101,6 +101,8 @@ def _score_rows(key: str, period: int):
                 o = arima.Order(int(row["p"]), int(row["d"]), int(row["q"]), int(row["sp"]), int(row["sd"]),
                                 int(row["sq"]), bool(row["c"]))
                 fit = None if np.all(y == y[0]) else arima.fit_order(y, xs, o, period)
+                if fit is not None:
+                    fit = arima.refit_exact(fit, max_iter=3)
                 out.append({key: row[key], "p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D,
                             "seasonal_q": o.Q, "constant": o.constant,
                             "n_used": fit.n_used if fit else None, "sigma2": fit.sigma2 if fit else None,
@@ -112,9 +114,11 @@ def _score_rows(key: str, period: int):
 
 
 def arima_order_scores(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
-    """AICc of every candidate order per store, ranked within the store (rank 1 is selected).
+    """AICc of every candidate order per store at its exact maximum-likelihood fit, ranked within
+    the store (rank 1 is selected).
 
-    The differencing comes from the same tests the automatic model uses; a constant is scored
+    Each candidate is estimated by conditional sum of squares and then refitted by exact
+    Gaussian likelihood, so scores compare on the full differenced sample. The differencing comes from the same tests the automatic model uses; a constant is scored
     only where it is allowed (d + D at most 1). Orders that cannot be fitted or are not
     stationary and invertible have a null AICc.
     """
