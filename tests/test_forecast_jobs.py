@@ -144,3 +144,19 @@ def test_forecast_resumes_without_refitting_committed_groups(spark):
     kept = {key for key, v in resumed.items() if v == -1.0}
     assert kept and set(resumed) == set(full)
     assert all(resumed[key] == full[key] for key in set(full) - kept)
+
+
+def test_apply_per_series_passes_context_and_sorts(spark):
+    import pandas as pd
+
+    from weeklycast.operators.grouped import apply_per_series
+
+    def summary(pdf, ctx):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "first": [float(pdf["y"].iloc[0])],
+                             "scaled": [float(pdf["y"].sum()) * ctx["factor"]]})
+
+    panel = _toy_panel(spark).orderBy(F.desc("date"))
+    out = {r["k"]: r for r in apply_per_series(panel, "k", summary, "k string, first double, scaled double",
+                                               order_by="date", context={"factor": 2.0}).collect()}
+    assert out["flat"]["first"] == 7.0 and out["flat"]["scaled"] == 2.0 * 7.0 * 120
+    assert out["wavy"]["first"] == 50.0

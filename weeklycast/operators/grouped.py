@@ -3,8 +3,8 @@
 This is the grouped apply the forecast jobs use: rows are hash-partitioned by key into a
 fixed number of partitions (so many small series spread over all tasks instead of being
 coalesced into a few), each key's rows arrive in one pandas DataFrame sorted by date, and
-the function's outputs are stacked. Parameters reach every call through a frozen context
-copied into the function's closure; Spark ships it with the task.
+the function's outputs are stacked. Parameters reach every call through a copy of the context
+held in the function's closure; Spark ships it with the task.
 """
 
 from __future__ import annotations
