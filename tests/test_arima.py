@@ -124,3 +124,21 @@ def test_exact_refit_does_not_lower_the_likelihood():
     refit = arima.refit_exact(fit)
     before = arima._ExactLikelihood(y, np.ones((260, 1)), fit.order, M).evaluate(np.r_[fit.ar, fit.ma])[0]
     assert refit.loglik >= before - 1e-9
+
+
+def test_seasonal_difference_with_drift():
+    rng = np.random.default_rng(21)
+    t = np.arange(200)
+    y = 10 * np.sin(2 * np.pi * t / M) + 0.05 * t + rng.normal(0, 0.1, 200)
+    fit = arima.fit_order(y, _no_x(200), arima.Order(0, 0, 0, 0, 1, 0, True), M)
+    c = np.mean(y[M:] - y[:-M])
+    expected = y[200 - M:200 - M + 18] + c
+    assert np.allclose(arima.forecast(fit, _no_x(18), 18), expected, atol=1e-6)
+
+
+def test_double_difference_extrapolates_last_slope():
+    rng = np.random.default_rng(22)
+    y = np.cumsum(np.cumsum(rng.normal(size=150)))
+    fit = arima.fit_order(y, _no_x(150), arima.Order(0, 2, 0, 0, 0, 0, False), M)
+    h = np.arange(1, 19)
+    assert np.allclose(arima.forecast(fit, _no_x(18), 18), y[-1] + h * (y[-1] - y[-2]))
