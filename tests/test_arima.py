@@ -142,3 +142,14 @@ def test_double_difference_extrapolates_last_slope():
     fit = arima.fit_order(y, _no_x(150), arima.Order(0, 2, 0, 0, 0, 0, False), M)
     h = np.arange(1, 19)
     assert np.allclose(arima.forecast(fit, _no_x(18), 18), y[-1] + h * (y[-1] - y[-2]))
+
+
+def test_regression_with_random_walk_errors():
+    rng = np.random.default_rng(23)
+    x = rng.normal(size=(160, 1))
+    y = 3 * x[:, 0] + np.cumsum(rng.normal(size=160))
+    xf = rng.normal(size=(5, 1))
+    fit = arima.fit_order(y, x, arima.Order(0, 1, 0, 0, 0, 0, False), M)
+    beta = np.linalg.lstsq(np.diff(x, axis=0), np.diff(y), rcond=None)[0][0]
+    assert abs(fit.beta[0] - beta) < 1e-6
+    assert np.allclose(arima.forecast(fit, xf, 5), y[-1] + (xf[:, 0] - x[-1, 0]) * beta, atol=1e-6)
