@@ -160,3 +160,15 @@ def test_apply_per_series_passes_context_and_sorts(spark):
                                                order_by="date", context={"factor": 2.0}).collect()}
     assert out["flat"]["first"] == 7.0 and out["flat"]["scaled"] == 2.0 * 7.0 * 120
     assert out["wavy"]["first"] == 50.0
+
+
+def test_very_short_series_forecast_their_mean(spark):
+    # A made-up five-week series, too short for any model with regressors.
+    rows = [("short", dt.date(2024, 1, 7) + dt.timedelta(weeks=w), float(v), 1, 1, 2024, 0.5)
+            for w, v in enumerate([3, 5, 4, 6, 2])]
+    panel = spark.createDataFrame(rows, "k string, date date, y double, day int, month int, year int, "
+                                        "random_number double")
+    settings = ModelSettings(key="k", date="date", value="y")
+    future = future_regressors(future_dates(panel, "k", horizon=4), "k")
+    got = [r["forecast"] for r in forecast_series(panel, future, settings).collect()]
+    assert len(got) == 4 and all(abs(v - 4.0) < 1e-9 for v in got)

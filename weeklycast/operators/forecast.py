@@ -66,7 +66,11 @@ def fit_and_forecast_arrays(y: np.ndarray, x: np.ndarray, xf: np.ndarray, settin
     if const is not None:
         return const, None
     xs, xfs, _ = arima.prepare_regressors(x, xf)
-    fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
+    try:
+        fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
+    except ValueError:
+        # Too short for any model with its regressors: the historical mean.
+        return np.full(h, float(np.mean(y))), None
     fc = arima.forecast(fit, xfs, h)
     if not np.all(np.isfinite(fc)):
         fit = arima.fit_order(y, xs, arima.Order(0, 0, 0, 0, 0, 0, True), settings.period)
@@ -147,7 +151,13 @@ def _model_group(settings: ModelSettings):
         x = hist[regs].to_numpy(float)
         xs, _, kept = arima.prepare_regressors(x, x[:0])
         scores: list = []
-        fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
+        try:
+            fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
+        except ValueError:
+            return pd.DataFrame([{**row, "p": 0, "d": 0, "q": 0, "seasonal_p": 0, "seasonal_d": 0,
+                                  "seasonal_q": 0, "constant": True, "ar": [], "ma": [], "seasonal_ar": [],
+                                  "seasonal_ma": [], "regression": [float(np.mean(y))], "regressors": ["mean"],
+                                  "sigma2": float(np.var(y)), "models_tried": len(scores), "status": "too_short"}])
         o = fit.order
         names = [regs[j] for j in kept]
         kind = arima._constant_kind(o.d, o.D) if o.constant else None
