@@ -27,7 +27,7 @@ Selection follows the stepwise automatic procedure of Hyndman and Khandakar (200
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -69,7 +69,6 @@ class Fit:
     keep: list[int]
     residuals: np.ndarray
     status: str = "ok"
-    notes: list[str] = field(default_factory=list)
 
 
 # ---------------------------------------------------------------------------------------
@@ -150,7 +149,8 @@ def seasonal_differencing(x: np.ndarray, m: int) -> int:
 # Polynomials and differencing
 # ---------------------------------------------------------------------------------------
 
-def _diff(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+def difference(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    """Apply D seasonal (lag m) and d ordinary differences."""
     for _ in range(D):
         x = x[m:] - x[:-m]
     for _ in range(d):
@@ -427,7 +427,8 @@ def _design(x: np.ndarray | None, n_total: int, constant_kind: str | None, m: in
     return np.hstack(cols) if cols else np.zeros((n_total, 0))
 
 
-def _constant_kind(d: int, D: int) -> str | None:
+def constant_kind(d: int, D: int) -> str | None:
+    """The constant term allowed for the differencing: a mean, a drift, or none."""
     if d + D == 0:
         return "mean"
     if d + D == 1:
@@ -449,12 +450,12 @@ def fit_order(y: np.ndarray, x: np.ndarray | None, order: Order, m: int, start:
     ``start`` warm-starts the shared AR and MA coefficients from a neighbouring fit.
     """
     n = len(y)
-    kind = _constant_kind(order.d, order.D) if order.constant else None
+    kind = constant_kind(order.d, order.D) if order.constant else None
     if order.constant and kind is None:
         return None
     design = _design(x, n, kind, m)
-    w = _diff(y, order.d, order.D, m)
-    rw = np.column_stack([_diff(design[:, j], order.d, order.D, m) for j in range(design.shape[1])]) \
+    w = difference(y, order.d, order.D, m)
+    rw = np.column_stack([difference(design[:, j], order.d, order.D, m) for j in range(design.shape[1])]) \
         if design.shape[1] else np.zeros((len(w), 0))
     # Drop regressors that vanish after differencing (e.g. year within a season); the
     # constant column is differenced to a constant on purpose and always stays.
@@ -639,10 +640,10 @@ def refit_exact(fit: Fit, max_iter: int = 30) -> Fit:
     original fit unchanged when the refit fails."""
     o, m = fit.order, fit.period
     n_arma = o.p + o.q + o.P + o.Q
-    w = _diff(fit.y, o.d, o.D, m)
-    kind = _constant_kind(o.d, o.D) if o.constant else None
+    w = difference(fit.y, o.d, o.D, m)
+    kind = constant_kind(o.d, o.D) if o.constant else None
     design = _design(fit.x, len(fit.y), kind, m)[:, fit.keep]
-    rw = np.column_stack([_diff(design[:, j], o.d, o.D, m) for j in range(design.shape[1])]) \
+    rw = np.column_stack([difference(design[:, j], o.d, o.D, m) for j in range(design.shape[1])]) \
         if design.shape[1] else np.zeros((len(w), 0))
     if len(w) > 1500:
         return fit
@@ -710,7 +711,8 @@ def prepare_regressors(x: np.ndarray, xf: np.ndarray) -> tuple[np.ndarray, np.nd
     return xs, xfs, kept
 
 
-def _ols_residuals(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+def ols_residuals(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Residuals of the least-squares regression of y on an intercept and the columns of x."""
     a = np.hstack([np.ones((len(y), 1)), x]) if x.size else np.ones((len(y), 1))
     coef, *_ = np.linalg.lstsq(a, y, rcond=None)
     return y - a @ coef
@@ -729,11 +731,11 @@ class SearchLimits:
 
 def choose_differencing(y: np.ndarray, x: np.ndarray, m: int, limits: SearchLimits) -> tuple[int, int]:
     """(d, D) from the seasonal strength and KPSS tests of the regression residuals."""
-    resid = _ols_residuals(y, x)
+    resid = ols_residuals(y, x)
     D = 0
     if limits.max_D > 0 and m > 1 and len(y) > 2 * m:
         D = seasonal_differencing(resid, m)
-    base = _diff(resid, 0, D, m)
+    base = difference(resid, 0, D, m)
     d = differencing_order(base, limits.max_d)
     return d, D
 
@@ -817,7 +819,7 @@ def forecast(fit: Fit, xf: np.ndarray | None, h: int) -> np.ndarray:
     """Mean forecasts for ``h`` steps given future regressor rows (transformed like the history)."""
     o, m = fit.order, fit.period
     n = len(fit.y)
-    kind = _constant_kind(o.d, o.D) if o.constant else None
+    kind = constant_kind(o.d, o.D) if o.constant else None
     x_all = None
     if fit.x is not None and fit.x.shape[1]:
         x_all = np.vstack([fit.x, np.asarray(xf, dtype=float).reshape(h, fit.x.shape[1])])

@@ -160,7 +160,7 @@ def _model_group(settings: ModelSettings):
                                   "sigma2": float(np.var(y)), "models_tried": len(scores), "status": "too_short"}])
         o = fit.order
         names = [regs[j] for j in kept]
-        kind = arima._constant_kind(o.d, o.D) if o.constant else None
+        kind = arima.constant_kind(o.d, o.D) if o.constant else None
         if kind is not None:
             names.append(kind)
         names = [names[j] for j in fit.keep]

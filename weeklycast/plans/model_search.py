@@ -38,11 +38,11 @@ def _differencing_rows(key: str, limits: arima.SearchLimits, period: int):
             out = []
             for _, row in pdf.iterrows():
                 y, x = _arrays(row)
-                resid = arima._ols_residuals(y, arima.prepare_regressors(x, x[:0])[0])
+                resid = arima.ols_residuals(y, arima.prepare_regressors(x, x[:0])[0])
                 strength = arima.seasonal_strength(resid, period)
                 d, D = arima.choose_differencing(y, arima.prepare_regressors(x, x[:0])[0], period, limits)
-                base = arima._diff(resid, 0, D, period)
-                after = arima._diff(base, d, 0, period)
+                base = arima.difference(resid, 0, D, period)
+                after = arima.difference(base, d, 0, period)
                 out.append({key: row[key], "n_weeks": len(y), "seasonal_strength": strength, "seasonal_diff": D,
                             "kpss_stat": arima.kpss_statistic(base) if len(base) > 3 else None,
                             "diff_order": d,
