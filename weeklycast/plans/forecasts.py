@@ -57,10 +57,14 @@ def resumable_forecast(spark: SparkSession, name: str, run_id: str, history: Dat
     group_of = F.pmod(F.xxhash64(settings.key), F.lit(groups))
     paths = [f"{base}/fitted/group={g}" for g in range(groups)]
 
+    # The groups run at the same time, so together they use the session's shuffle partitions.
+    per_group = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // groups))
+
     def run_group(g: int) -> None:
         if resume and _committed(spark, paths[g]):
             return
-        fc = forecast_series(history.where(group_of == g), future.where(group_of == g), settings)
+        fc = forecast_series(history.where(group_of == g), future.where(group_of == g), settings,
+                             partitions=per_group)
         fc.write.mode("overwrite").parquet(paths[g])
 
     with ThreadPoolExecutor(max_workers=groups) as pool:
