@@ -59,3 +59,13 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     df = spark.createDataFrame(list(reversed(ROWS)), "store_number bigint, date string, sale_dollars double")
     b = complete_panel(weekly_sales(with_sale_date(df.repartition(5))), "store_number", "total_sales").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_category_key_ignores_case_and_surrounding_space(spark):
+    from weeklycast.plans.panels import category_key
+
+    # Made-up category spellings, one with a no-break space.
+    names = ["Añejo Tequila", "AÑEJO TEQUILA ", " añejo tequila\t", None]
+    df = spark.createDataFrame([(n,) for n in names], "category_name string")
+    got = [r[0] for r in df.select(category_key()).collect()]
+    assert got == ["AÑEJO TEQUILA"] * 3 + [None]

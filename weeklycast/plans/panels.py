@@ -64,9 +64,13 @@ def _dated_lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return with_sale_date(read_table(spark, tables_dir, "invoice_lines", "date", *cols))
 
 
-# Category key: the category name without surrounding white space, upper-cased.
+# Category key: the category name without surrounding white space (ASCII or Unicode
+# separators such as no-break spaces), upper-cased.
+CATEGORY_TRIM = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
 def category_key(name: str = "category_name"):
-    return F.upper(F.regexp_replace(F.col(name), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(F.col(name), CATEGORY_TRIM, ""))
 
 
 def category_panel(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -77,7 +81,7 @@ def category_panel(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
 
 
 WEEKLY_CATEGORY_PANEL_SQL = _panel_sql(
-    r"upper(regexp_replace(category_name, '^\s+|\s+$', '', 'g'))", "sale_dollars", key="category"
+    f"upper(regexp_replace(category_name, '{CATEGORY_TRIM}', '', 'g'))", "sale_dollars", key="category"
 )
 
 
