@@ -65,7 +65,7 @@ def test_category_key_ignores_case_and_surrounding_space(spark):
     from weeklycast.plans.panels import category_key
 
     # Made-up category spellings, one with a no-break space.
-    names = ["Añejo Tequila", "AÑEJO TEQUILA ", " añejo tequila\t", None]
+    names = ["Añejo Tequila", "AÑEJO TEQUILA ", "\u00a0añejo tequila\t", None]
     df = spark.createDataFrame([(n,) for n in names], "category_name string")
     got = [r[0] for r in df.select(category_key()).collect()]
     assert got == ["AÑEJO TEQUILA"] * 3 + [None]
