@@ -56,3 +56,58 @@ def test_exact_sum_is_order_free(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     assert df.agg(exact_sum("x")).collect()[0][0] == 1000000.01
     assert spark.createDataFrame([(None,)], "x double").agg(exact_sum("x", zero_if_empty=True)).collect()[0][0] == 0.0
+
+
+def _python_us_date(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        return None
+    month, day, year = (int(p) for p in text.split("/"))
+    try:
+        return dt.date(year, month, day)
+    except ValueError:
+        return None
+
+
+def test_us_dates_match_python_calendar_on_random_texts(spark):
+    import random
+
+    rng = random.Random(17)
+    texts = []
+    for _ in range(3000):
+        month = rng.choice([rng.randint(0, 13), rng.randint(1, 12)])
+        day = rng.choice([rng.randint(0, 32), rng.randint(28, 31)])
+        year = rng.choice([rng.randint(1900, 2100), rng.randint(1, 99), 2000, 2100, 2024])
+        width = rng.choice(["{m}/{d}/{y:04d}", "{m:02d}/{d:02d}/{y:04d}", "{m}/{d}/{y}", "{m}-{d}-{y:04d}",
+                            " {m}/{d}/{y:04d}", "{m}/{d}/{y:04d}x"])
+        texts.append(width.format(m=month, d=day, y=year))
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_us_date("s").alias("d"))
+    got = {r["s"]: r["d"] for r in df.collect()}
+    assert got == {t: _python_us_date(t) for t in texts}
+    assert sum(v is not None for v in got.values()) > 500
+
+
+def _python_iso_date(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date(*(int(p) for p in text.split("-")))
+    except ValueError:
+        return None
+
+
+def test_iso_dates_match_python_calendar_on_random_texts(spark):
+    import random
+
+    rng = random.Random(18)
+    texts = []
+    for _ in range(3000):
+        y, m, d = rng.randint(1, 2200), rng.randint(0, 13), rng.randint(0, 32)
+        texts.append(rng.choice(["{y:04d}-{m:02d}-{d:02d}", "{y}-{m}-{d}", "{y:04d}/{m:02d}/{d:02d}",
+                                 "{y:04d}-{m:02d}-{d:02d} "]).format(y=y, m=m, d=d))
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_iso_date("s").alias("d"))
+    got = {r["s"]: r["d"] for r in df.collect()}
+    assert got == {t: _python_iso_date(t) for t in texts}
