@@ -6,8 +6,9 @@ keys, each leaving out one symbol, and every pair within that distance meets und
 are then confirmed on the documents' full sets of five-word shingles.
 
 Documents with equal sets are one class and compared once. Under a key, all classes are first compared
-with its smallest one; after that only pairs that are still in different components are. Large
-groups of similar texts therefore don't become pairs of everything with everything.
+with its smallest one; after that only pairs that are still in different components are. Under keys
+with many classes this happens inside tasks, in blocks, and gives only the links that join components.
+Large groups of similar texts therefore don't become pairs of everything with everything.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CHUNKS, CHUNK_SYMBOLS = 9, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Pairs with more different symbols are not compared on full sets; at a similarity of 0.85 about 8 differ.
 MOST_DIFFERENT = 25
+#: Keys with more classes than this are compared in blocks inside tasks, not as rows of pairs.
+CROWD, BLOCK = 32, 2000
 
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -91,12 +94,8 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array((one != two).sum(1) <= MOST_DIFFERENT)).select(["a", "b"])
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets share at least ``percent`` hundredths of their union."""
-    of = lambda name: classes.select(F.col("id").alias(name), F.col("symbols").alias(f"symbols_{name}"))
-    near = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "symbols_a", "symbols_b")
-    near = near.mapInArrow(_close, "a long, b long").checkpoint()
-    needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and the sorted distinct shingle hashes ``set`` of the documents with the given ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
@@ -104,14 +103,58 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: i
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), hasher)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "set"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-    found = texts.mapInArrow(sets, "id long, set array<long>").checkpoint()
-    side = lambda name: found.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.distinct(), "id", "left_semi")
+    return texts.mapInArrow(sets, "id long, set array<long>")
+
+
+def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets share at least ``percent`` hundredths of their union."""
+    of = lambda name: classes.select(F.col("id").alias(name), F.col("symbols").alias(f"symbols_{name}"))
+    near = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "symbols_a", "symbols_b")
+    near = near.mapInArrow(_close, "a long, b long").checkpoint()
+    sets = _sets_of(docs, near.select(F.explode(F.array("a", "b")).alias("id"))).checkpoint()
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return near.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= percent * union).select("a", "b")
 
 
+def _crowd_links(docs: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components under crowded keys, compared set by set inside the tasks.
+
+    ``crowds`` has ``key``, ``id``, ``component`` and ``total``, the rows of its key. A crowd is dealt into
+    blocks of about ``BLOCK`` rows, and each two blocks meet in a task of their own. A link is only
+    returned if it joins components that the task has not yet seen joined.
+    """
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, component = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+        sets = rows["set"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, flat = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        starts, held, found = ends - sizes, np.zeros(len(flat), np.int32), []
+        for i in range(len(ids)):
+            own = flat[starts[i] : ends[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[flat], starts)
+            held[own] = 0
+            linked = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i])
+            for j in np.flatnonzero(linked):
+                if component[j] != component[i]:
+                    found.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    blocks = F.ceil(F.col("total") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    dealt = crowds.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("key", "id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    sets = _sets_of(docs, crowds.select("id"))
+    return dealt.join(sets, "id").groupBy("key", "x", "y").applyInArrow(link, "a long, b long")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of near-duplicates: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -141,15 +184,22 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     links = _confirmed(docs, classes, stars, percent).checkpoint()
 
     joined = connected_components(links).withColumnRenamed("node", "id")
-    place = met.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    place = place.withColumn("n", F.count("*").over(Window.partitionBy("key", "component")))
-    place = place.withColumn("main", F.max(F.struct("n", "component")).over(under_key)["component"]).where("id <> first")
+    place = (
+        met.join(joined, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("key", "component")))
+        .withColumn("total", F.count("*").over(under_key))
+        .withColumn("main", F.max(F.struct("n", "component")).over(under_key)["component"])
+        .where("n < total and total > 2")
+        .checkpoint()
+    )
     # A pair still apart has at least one side outside the largest component under its key.
-    one, two = place.where("component <> main").alias("x"), place.alias("y")
-    apart = one.join(two, "key").where(
+    few = place.where((F.col("total") <= CROWD) & (F.col("id") != F.col("first")))
+    apart = few.where("component <> main").alias("x").join(few.alias("y"), "key").where(
         "x.component <> y.component and (y.component = y.main or x.id < y.id)"
     ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     links = links.unionAll(_confirmed(docs, classes, apart, percent))
+    links = links.unionAll(_crowd_links(docs, place.where(F.col("total") > CROWD), percent))
 
     found = connected_components(links).withColumnRenamed("node", "id")
     of_class = groups.join(found, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
