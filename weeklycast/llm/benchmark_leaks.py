@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklycast.llm.words import slices, text_buffer
+from weeklycast.llm.words import byte_windows, slices, text_buffer
 
 LEAKS = "doc_id long, item_id long, start long, length long, edits int"
 Q = 12
@@ -28,14 +28,8 @@ def _plain(text: str) -> bytes:
 
 def _grams(raw: np.ndarray) -> np.ndarray:
     """Hash of the q bytes from each position on."""
-    n = len(raw) - Q + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    padded = np.concatenate([raw, np.zeros(8, np.uint8)])
-    eight = np.empty(len(raw), np.uint64)
-    for i in range(min(8, len(raw))):
-        part = np.frombuffer(padded, np.uint64, (len(padded) - i) // 8, i)[: len(eight[i::8])]
-        eight[i::8] = part
+    n = max(0, len(raw) - Q + 1)
+    eight = byte_windows(raw)
     return eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[Q - 8 : Q - 8 + n]
 
 

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklycast.llm.benchmark_leaks import find_leaks
+from weeklycast.llm.fingerprints import edited_fingerprints
+from weeklycast.llm.language_model import score_texts
 from weeklycast.llm.languages import identify_languages, language_dictionaries
 from weeklycast.llm.line_runs import drop_repeated_lines
 from weeklycast.llm.near_duplicates import near_duplicate_groups
 from weeklycast.llm.packing import pack_documents
+from weeklycast.llm.quality import score_quality, train_quality
+from weeklycast.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +51,29 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces with their places in sequences of at most 1024 tokens."""
     return pack_documents(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of four fifths of them; the last fifth is held out."""
+    held_out = _fold(5) == 1
+    scores = score_texts(spark, _table(spark, tables_dir, "documents"), learn=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a model of the labels of two thirds of them; the last third is held out."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _fold(3) == 1
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scores = score_quality(docs, train_quality(docs.where(~held_out).join(labels, "doc_id")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and checksum of every document after removing passages of 13 words that an earlier one has."""
+    kept = remove_repeated_passages(spark, _table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited form, with their likeness."""
+    return edited_fingerprints(spark, _table(spark, tables_dir, "documents"))

@@ -38,6 +38,20 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def is_space(raw: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACES[raw]
+
+
+def byte_windows(raw: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one little-endian number, zeros past the end."""
+    padded = np.concatenate([raw, np.zeros(16, np.uint8)])
+    found = np.empty(len(raw), np.uint64)
+    for i in range(min(8, len(raw))):
+        found[i::8] = np.frombuffer(padded, "<u8", (len(padded) - i) // 8, i)[: len(found[i::8])]
+    return found
+
+
 def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start of each word in the buffer and the index of the text that holds it."""
     if not len(raw):
