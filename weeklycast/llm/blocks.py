@@ -11,20 +11,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
-    """The bytes of numbers by significance, so that small numbers leave long runs of zeros to compress."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Numbers as compressed bytes in order of significance, so that small numbers leave runs of zeros."""
+    return zstd.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
 
 def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstd.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -73,11 +74,10 @@ def documents_in(payload: bytes) -> pa.Table:
 def tally(
     blocks: DataFrame, make_keys: Callable[[], Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]], roles: int = 1
 ) -> DataFrame:
-    """Totals of keys: ``block``, ``role``, ``part`` and ``totals``, a squeezed uint32 for each key and role.
+    """Totals of keys: ``block``, ``role``, ``part`` and ``totals``, for each role a squeezed uint32 per key.
 
     ``make_keys`` is called in each task and gives a function from a block's documents to its sorted
-    distinct uint64 keys and their counts. Put in order of ``part``, a block's totals follow its keys; those
-    of role 0 come first, then role 1 and so on. Blocks of roles from ``roles`` on ask but don't count.
+    distinct uint64 keys and their counts. Put in order of ``part``, a block's totals follow its keys. Blocks of roles from ``roles`` on ask but don't count.
     Each part also has a row without a block. Its ``odd`` has the sum of the totals of odd keys and the number
     of odd keys with a total, for role 0, then for all roles; it is null in other rows.
     """
@@ -106,24 +106,20 @@ def tally(
         for place, role, counts in zip(places, asked["role"].to_pylist(), asked["counts"]):
             if role < roles:
                 totals[role, place] += unsqueeze(counts.as_py(), np.uint32)
-        answers = [b"".join(squeeze(row[place]) for row in totals) for place in places]
+        answers = [[squeeze(row[place]) for row in totals] for place in places]
         odd = totals[:, known % np.uint64(2) == 1].astype(np.int64)
         sizes = [int(f(x)) for x in (odd[0], odd.sum(0)) for f in (np.sum, np.count_nonzero)]
         return pa.table({
             "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "role": pa.array([*asked["role"].to_pylist(), None], pa.int32()),
-            "part": pa.array([asked["part"][0].as_py()] * (len(asked) + 1), pa.int64()), "totals": pa.array([*answers, None], pa.binary()),
+            "part": pa.array([asked["part"][0].as_py()] * (len(asked) + 1), pa.int64()), "totals": pa.array([*answers, None], pa.list_(pa.binary())),
             "odd": pa.array([None] * len(asked) + [sizes], pa.list_(pa.int64())),
         })
 
     asked = blocks.mapInArrow(ask, "part long, block long, role int, gaps binary, counts binary")
-    return asked.groupBy("part").applyInArrow(add_up, "block long, role int, part long, totals binary, odd array<long>")
+    return asked.groupBy("part").applyInArrow(add_up, "block long, role int, part long, totals array<binary>, odd array<long>")
 
 
-def totals_of(answers: pa.Table, roles: int = 1) -> np.ndarray:
+def totals_of(answers: pa.Table) -> np.ndarray:
     """A block's totals in the order of its keys, with a row for each role."""
-    found = [
-        unsqueeze(part, np.uint32)
-        for answer in answers.sort_by("part")["totals"].to_pylist()
-        for part in (answer[i * len(answer) // roles : (i + 1) * len(answer) // roles] for i in range(roles))
-    ]
-    return np.stack([np.concatenate([*found[i::roles], np.zeros(0, np.uint32)]) for i in range(roles)])
+    parts = [[unsqueeze(x, np.uint32) for x in roles] for roles in answers.sort_by("part")["totals"].to_pylist()]
+    return np.concatenate([np.stack(x) for x in parts], axis=1) if parts else np.zeros((1, 0), np.uint32)

@@ -102,7 +102,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
 
     def ratios(block: pa.Table, answer: pa.Table) -> pa.Table:
         texts = documents_in(block["payload"][0].as_py())
-        _, base, pair, before, _ = _probabilities(texts, TokenKeys(), totals_of(answer, 2)[COUNTED], counted)
+        _, base, pair, before, _ = _probabilities(texts, TokenKeys(), totals_of(answer)[COUNTED], counted)
         ratio = pair / base
         step = np.clip(np.round(STEPS * np.log2(np.maximum(ratio, 2.0**-60))), 1 - FARTHEST, FARTHEST)
         step[ratio == 0] = -FARTHEST
@@ -115,7 +115,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
         texts = documents_in(block["payload"][0].as_py())
-        totals = totals_of(answer, 2).sum(0)
+        totals = totals_of(answer).sum(0)
         single, base, pair, before, at = _probabilities(texts, TokenKeys(), totals, total)
         weight = weights[context_bucket(before)]
         add = lambda x: np.add.reduceat(x, at[:-1])

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+HASHED_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -79,23 +80,31 @@ class WordHasher:
 
     def _grow(self, n: int) -> None:
         """Powers of an odd number modulo 2**64, and of its inverse, for n places."""
-        n = 1 << max(20, (n - 1).bit_length())
+        n = 1 << max(19, (n - 1).bit_length())
         up, down = np.full(n, _STEP), np.full(n, pow(int(_STEP), -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
         self.up, self.down = np.multiply.accumulate(up), np.multiply.accumulate(down)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word in order, and the n + 1 offsets of the texts into those hashes."""
+        parts, at = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for batch in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], HASHED_BYTES):
+            hashes, counts = self._hashes(batch.column(0))
+            parts.append(hashes)
+            at.append(counts)
+        return np.concatenate(parts), np.cumsum(np.concatenate(at))
+
+    def _hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of every word, and the number of words of each text."""
         raw, offsets = text_buffer(texts)
         starts, owner = word_spans(raw, offsets)
-        counts = np.bincount(owner, minlength=len(texts))
-        at = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        counts = np.bincount(owner, minlength=len(texts)).astype(np.int64)
         if not len(starts):
-            return np.zeros(0, np.uint64), at
+            return np.zeros(0, np.uint64), counts
         if len(self.up) < len(raw):
             self._grow(len(raw))
         sums = np.add.reduceat(self.codes[raw] * self.up[: len(raw)], starts)
-        return mix(sums * self.down[starts]), at
+        return mix(sums * self.down[starts]), counts
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
