@@ -9,6 +9,8 @@ Everything here is DataFrame work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from weeklycast.session import checkpoint_root, work_path
 
 PARTS_PER_SIZE = 8
 #: One in so many lexicon terms belongs to a part.
-PART_SIZES = (4, 16, 64, 256, 1024)
+PART_SIZES = (8, 32, 128, 512, 2048)
 DOCS_PER_RANGE = 4096
 
 
@@ -39,14 +41,14 @@ def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.0
 
 
 def with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with ``next_id`` and ``next_text`` of the next larger id; the last is followed by the first.
+    """``range``, ``doc_id`` and ``text`` with ``next_id`` and ``next_text`` of the next larger id; the last is followed by the first.
 
     Documents are sorted in ranges of ids. The first document of each range also goes to the range
     before it; a stored list of those documents, one in some thousands, says which ones.
     """
     bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
     if not bounds.n:
-        return docs.select("doc_id", "text", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
+        return docs.select(F.lit(0).alias("range"), "doc_id", "text", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
     width = max(1, (bounds.high - bounds.low + 1) * DOCS_PER_RANGE // bounds.n)
     own = F.floor((F.col("doc_id") - F.lit(bounds.low)) / width).alias("range")
     heads = docs.groupBy(own).agg(F.min("doc_id").alias("doc_id"))
@@ -54,24 +56,28 @@ def with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
     before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.lit(last))
     path = work_path(spark, "range_heads", spark.sql("select uuid()").first()[0])
     heads.select("doc_id", before.alias("also")).write.parquet(path)
-    dealt = docs.join(spark.read.parquet(path), "doc_id", "left").select(
-        "doc_id", "text", F.explode(F.filter(F.array(F.struct(own, F.lit(False).alias("copy")), F.struct(F.col("also").alias("range"), F.lit(True).alias("copy"))), lambda x: x["range"].isNotNull())).alias("to")
-    )
-    order = Window.partitionBy("to.range").orderBy("to.copy", "doc_id")
-    return (
-        dealt.select("doc_id", "text", "to", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
-        .where("not to.copy")
-        .drop("to")
-    )
+    places = F.array(F.struct(own, F.lit(False).alias("copy")), F.struct(F.col("also").alias("range"), F.lit(True).alias("copy")))
+    dealt = docs.join(spark.read.parquet(path), "doc_id", "left").select("doc_id", "text", F.inline(places))
+    order = Window.partitionBy("range").orderBy("copy", "doc_id")
+    following = (F.lead(c).over(order).alias(f"next_{c.removeprefix('doc_')}") for c in ("doc_id", "text"))
+    return dealt.where("range is not null").select("range", "copy", "doc_id", "text", *following).where("not copy").drop("copy")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def fingerprint_parts(found: Column) -> Column:
     """A hash for each part of the lexicon over the sorted terms in it, null where there are none."""
-    def part(number: int, size: int) -> Column:
-        own = F.filter(found, lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(size)) == 0)
-        return F.when(F.size(own) > 0, F.xxhash64(own))
 
-    return F.array(*(part(100 * i + k, size) for i, size in enumerate(PART_SIZES) for k in range(PARTS_PER_SIZE)))
+    def parts(terms: Column, size: int) -> Column:
+        place = lambda t: F.pmod(F.xxhash64(t, F.lit(size)), F.lit(size))
+        part = lambda near, k: _once(F.filter(near, lambda t: place(t) == k), lambda x: F.when(F.size(x) > 0, F.xxhash64(x)))
+        near = F.filter(terms, lambda t: place(t) < PARTS_PER_SIZE)
+        return _once(near, lambda x: F.array(*(part(x, k) for k in range(PARTS_PER_SIZE))))
+
+    return _once(found, lambda terms: F.flatten(F.array(*(parts(terms, size) for size in PART_SIZES))))
 
 
 def likeness(one: Column, two: Column) -> Column:
@@ -101,19 +107,22 @@ def edited_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     words = F.broadcast(lexicon(docs))
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
+    # The range stays among the keys, so that documents needn't be dealt out anew to be put together again.
     forms = with_next(spark, docs).select(
-        "doc_id", "next_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited")
+        "range", "doc_id", "next_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited")
     )
     sides = F.array(F.struct(F.lit(0).alias("side"), terms(F.col("text")).alias("terms")), F.struct(F.lit(1).alias("side"), terms(F.col("edited")).alias("terms")))
-    rows = forms.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("sha"), F.explode(sides).alias("form"))
-    # A null after each form's terms keeps a row for every document.
-    rows = rows.select("doc_id", "next_id", "n_chars", "sha", "form.side", F.explode(F.concat("form.terms", F.array(F.lit(None).cast("long")))).alias("term"))
+    rows = forms.select("range", "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("sha"), F.explode(sides).alias("form"))
+    # A null after each form's terms keeps a row for every document, and only that row has the other columns.
+    rows = rows.withColumn("term", F.explode(F.concat("form.terms", F.array(F.lit(None).cast("long")))))
+    alone = (F.when(F.col("term").isNull(), F.col(c)).alias(c) for c in ("next_id", "n_chars", "sha"))
+    rows = rows.select("range", "doc_id", *alone, "form.side", "term")
     of_side = lambda side: F.array_sort(F.collect_list(F.when((F.col("side") == side) & F.col("known"), F.col("term"))))
     found = (
         rows.join(words.withColumn("known", F.lit(True)), "term", "left")
         .where("known or term is null")
-        .groupBy("doc_id")
-        .agg(F.first("next_id").alias("next_id"), F.first("n_chars").alias("n_chars"), F.first("sha").alias("edited_sha256"), of_side(0).alias("own"), of_side(1).alias("other"))
+        .groupBy("range", "doc_id")
+        .agg(F.first("next_id", ignorenulls=True).alias("next_id"), F.first("n_chars", ignorenulls=True).alias("n_chars"), F.first("sha", ignorenulls=True).alias("edited_sha256"), of_side(0).alias("own"), of_side(1).alias("other"))
         .select("doc_id", "next_id", "n_chars", "edited_sha256", fingerprint_parts(F.col("own")).alias("own"), fingerprint_parts(F.col("other")).alias("other"))
         .checkpoint()
     )
