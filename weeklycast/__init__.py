@@ -14,4 +14,4 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingest and aggregation jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

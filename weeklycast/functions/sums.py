@@ -1,8 +1,8 @@
 """Exact sums of money columns.
 
 Doubles summed in arbitrary order can differ in the last bits from run to run. Money is
-summed in whole cents as 64-bit integers instead, which is exact and independent of
-partitioning, then divided back to units once at the end.
+summed in ten-thousandths as 64-bit integers instead, which is exact and independent of
+partitioning, then divided back to units once at the end. NaN counts as missing.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money values are whole cents: two decimal places.
-MONEY_SCALE = 100
+# Money may have fractions of a cent: four decimal places count.
+MONEY_SCALE = 10_000
 
 
 def exact_sum(c: str | Column, zero_if_empty: bool = False, scale: int = MONEY_SCALE) -> Column:
     """Sum of non-null values as double; null when all are null unless ``zero_if_empty``."""
     c = F.col(c) if isinstance(c, str) else c
+    c = F.when(~F.isnan(c), c)
     total = F.sum(F.round(c * F.lit(scale)).cast("bigint")) / F.lit(float(scale))
     return F.coalesce(total, F.lit(0.0)) if zero_if_empty else total

@@ -110,7 +110,8 @@ def seasonal_strength(x: np.ndarray, m: int) -> float:
 
     The trend is the centred moving average over one period (2 x m for even m); the seasonal
     component is the mean detrended value at each position in the period, centred to zero.
-    Returns 0 for series shorter than two full periods.
+    Variances are corrected for the fitted seasonal means. Returns 0 unless half of the period's
+    positions are seen twice after detrending, as fewer can't tell a season from noise.
     """
     x = np.asarray(x, dtype=float)
     n = len(x)
@@ -135,10 +136,10 @@ def seasonal_strength(x: np.ndarray, m: int) -> float:
     ok = np.isfinite(trend)
     rem = detr[ok] - s[ok]
     sr = detr[ok]
-    vsr = float(np.var(sr))
-    if vsr <= 0:
+    spare = len(sr) - m
+    if spare < m / 2 or np.var(sr) <= 0:
         return 0.0
-    return max(0.0, 1.0 - float(np.var(rem)) / vsr)
+    return max(0.0, 1.0 - float(np.sum(rem ** 2) / spare) / float(np.var(sr, ddof=1)))
 
 
 def seasonal_differencing(x: np.ndarray, m: int) -> int:
@@ -645,8 +646,6 @@ def refit_exact(fit: Fit, max_iter: int = 30) -> Fit:
     design = _design(fit.x, len(fit.y), kind, m)[:, fit.keep]
     rw = np.column_stack([difference(design[:, j], o.d, o.D, m) for j in range(design.shape[1])]) \
         if design.shape[1] else np.zeros((len(w), 0))
-    if len(w) > 1500:
-        return fit
     lik = _ExactLikelihood(w, rw, o, m)
     start = np.r_[fit.ar, fit.ma, fit.sar, fit.sma]
 
@@ -726,7 +725,6 @@ class SearchLimits:
     max_Q: int = 2
     max_d: int = 2
     max_D: int = 1
-    max_models: int = 94
 
 
 def choose_differencing(y: np.ndarray, x: np.ndarray, m: int, limits: SearchLimits) -> tuple[int, int]:
@@ -754,8 +752,6 @@ def auto_arima(y: np.ndarray, x: np.ndarray, m: int = 52, limits: SearchLimits =
 
     def score(o: Order) -> float:
         if o not in cache:
-            if len(cache) >= limits.max_models:
-                return math.inf
             cache[o] = fit_order(y, x, o, m, start=cache.get(best) if best is not None else None)
             if cache[o] is None and best is not None and cache.get(best) is not None:
                 cache[o] = fit_order(y, x, o, m)

@@ -3,9 +3,9 @@ closed-form baselines and hold-out backtests.
 
 Every automatic forecast job stores its panel first (cutting lineage back to the raw lines),
 fits all series across the cluster, commits the forecasts in groups of series and finally
-writes one headed CSV folder. A run stopped part way resumes on the next call with the same
-input and settings: committed groups are kept and only the rest are fitted. A run that
-finished is not reused; calling the job again recomputes it.
+writes one headed CSV folder. A run belongs to its settings and to the content of its panel: the next
+call with both the same keeps the committed groups and fits only the rest, and one over other rows
+starts afresh.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weeklycast import __version__
 from weeklycast.operators.forecast import ModelSettings, fit_models, forecast_series
 from weeklycast.operators.series import future_dates, future_regressors
 from weeklycast.plans import panels, unit_demand
@@ -35,8 +36,16 @@ def write_headed_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a headed CSV folder (ISO dates, empty nulls, no row names), replacing earlier output,
     and return it read back with the same schema."""
     schema = df.schema
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-    return df.sparkSession.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    # Spark trims text fields unless told not to, and keys have to come back as they are.
+    options = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**options).csv(path)
+    return df.sparkSession.read.schema(schema).options(**options).csv(path)
+
+
+def panel_content(panel: DataFrame) -> str:
+    """A fingerprint of a panel's rows that doesn't depend on their order."""
+    row = F.xxhash64(*panel.columns)
+    return str(tuple(panel.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -48,26 +57,25 @@ def resumable_forecast(spark: SparkSession, name: str, run_id: str, history: Dat
     """Fit and forecast every series, committing results per group of series, then write the CSV.
 
     Series are split into ``groups`` commit groups by a hash of the key; together the
-    groups cover every series exactly once. The group jobs run concurrently, so the cluster
-    stays busy, and each group's output is committed on its own.
+    groups cover every series exactly once. Two groups run at a time, so the cluster stays busy
+    at the end of each, and what is committed before a stop is kept.
     """
     base = work_path(spark, name, run_id)
     csv_path = f"{base}/csv"
-    resume = not _committed(spark, csv_path)
     group_of = F.pmod(F.xxhash64(settings.key), F.lit(groups))
     paths = [f"{base}/fitted/group={g}" for g in range(groups)]
 
-    # The groups run at the same time, so together they use the session's shuffle partitions.
-    per_group = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // groups))
+    # Two groups at a time together use the session's shuffle partitions.
+    per_group = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2))
 
     def run_group(g: int) -> None:
-        if resume and _committed(spark, paths[g]):
+        if _committed(spark, paths[g]):
             return
         fc = forecast_series(history.where(group_of == g), future.where(group_of == g), settings,
                              partitions=per_group)
         fc.write.mode("overwrite").parquet(paths[g])
 
-    with ThreadPoolExecutor(max_workers=groups) as pool:
+    with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(run_group, range(groups)))
     key_type = history.schema[settings.key].dataType.simpleString()
     schema = f"{settings.key} {key_type}, {settings.date} date, forecast double"
@@ -83,6 +91,7 @@ def _forecast_panel(spark: SparkSession, name: str, run_id: str, panel: DataFram
                     horizon: int, start_offset: int, seed: int = SEED) -> DataFrame:
     settings = ModelSettings(key=key, date="date", value=value)
     future = _future(panel, key, horizon, start_offset, seed)
+    run_id = _fingerprint(run_id, __version__, panel_content(panel))
     return resumable_forecast(spark, name, run_id, panel, future, settings)
 
 

@@ -102,7 +102,7 @@ def _score_rows(key: str, period: int):
                                 int(row["sq"]), bool(row["c"]))
                 fit = None if np.all(y == y[0]) else arima.fit_order(y, xs, o, period)
                 if fit is not None:
-                    fit = arima.refit_exact(fit, max_iter=3)
+                    fit = arima.refit_exact(fit)
                 out.append({key: row[key], "p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D,
                             "seasonal_q": o.Q, "constant": o.constant,
                             "n_used": fit.n_used if fit else None, "sigma2": fit.sigma2 if fit else None,
@@ -162,21 +162,22 @@ def _backtest_rows(key: str, horizon: int, settings: ModelSettings):
     return run
 
 
-def rolling_origin_backtest(spark: SparkSession, tables_dir: str, horizon: int = 18, origins: int = 4,
+def rolling_origin_backtest(spark: SparkSession, tables_dir: str, horizon: int = 18, origins: int | None = None,
                             spacing: int = 13, min_train: int = 2 * PERIOD) -> DataFrame:
     """Forecast accuracy per store at several forecast origins, refitting the automatic model at each.
 
     Origin k (k = 0 .. origins - 1) ends the training ``horizon + k * spacing`` weeks before the
     last panel week; the next ``horizon`` weeks are forecast with the panel's own regressors and
-    compared with the actual totals. Origins that leave fewer than ``min_train`` training weeks
-    are skipped.
+    compared with the actual totals. Only origins that leave at least ``min_train`` training weeks
+    count; without ``origins``, all of them do.
     """
     ship_package()
     panel = panels.store_panel(spark, tables_dir)
     rows = assembled(panel, "store_number", "date", ["total_sales", *REGRESSORS]).withColumnRenamed("total_sales", "y")
     n = F.size("y")
-    offsets = F.array(*[F.lit(horizon + k * spacing) for k in range(origins)])
-    per_origin = rows.select("*", F.explode(offsets).alias("__back")).withColumn("n_train", n - F.col("__back"))
+    farthest = n - min_train if origins is None else F.lit(horizon + (origins - 1) * spacing)
+    offsets = F.sequence(F.lit(horizon), farthest, F.lit(spacing))
+    per_origin = rows.where(n >= min_train + horizon).select("*", F.explode(offsets).alias("__back")).withColumn("n_train", n - F.col("__back"))
     per_origin = per_origin.where(F.col("n_train") >= min_train).withColumn(
         "origin", F.element_at("date", F.col("n_train")))
     key_type = panel.schema["store_number"].dataType.simpleString()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklycast.operators.aggregate import weekly_sales, with_sale_date
-from weeklycast.operators.panel import complete_panel
+from weeklycast.operators.panel import complete_panel, materialize
 from weeklycast.plans.sql_common import US_DATE_SQL, money_sum_sql, noise_sql, week_start_sql
 from weeklycast.session import job_path
 from weeklycast.sources.store import replace_table
@@ -162,7 +162,7 @@ SELECT * FROM p WHERE store_number IN (SELECT store_number FROM store_directory)
 def store_week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per panel store: calendar weeks, observed weeks, zero-filled weeks and leading filled weeks."""
     lines = read_table(spark, tables_dir, "invoice_lines", "store_number", "date", "sale_dollars")
-    weekly = weekly_sales(with_sale_date(lines))
+    weekly = materialize(weekly_sales(with_sale_date(lines)))
     p = complete_panel(weekly, "store_number", "total_sales")
     cal = p.groupBy("store_number").agg(F.count(F.lit(1)).cast("int").alias("calendar_weeks"),
                                         F.min("date").alias("__first"))

@@ -66,7 +66,7 @@ def validate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     status is the first of: no_valid_date, conflicting_dates, off_grid, gaps, ok.
     """
-    distinct = _distinct_rows(_unit_rows(spark, tables_dir))
+    distinct = materialize(_distinct_rows(_unit_rows(spark, tables_dir)))
     per_date = distinct.where(F.col("d").isNotNull()).groupBy("unique_id", "d").agg(
         F.count(F.lit(1)).alias("versions")
     )
@@ -126,7 +126,7 @@ FROM ct LEFT JOIN dt USING (unique_id)
 
 def _classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct rows with a reason when unusable, and the latest kept date W as a scalar column."""
-    distinct = _distinct_rows(rows)
+    distinct = materialize(_distinct_rows(rows))
     kept = distinct.where(F.col("d").isNotNull())
     last = kept.agg(F.max("d")).scalar()
     per_series = kept.groupBy("unique_id").agg(

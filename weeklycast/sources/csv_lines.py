@@ -29,26 +29,24 @@ SALES_COLUMNS = [
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# A quoted section: a double quote, then any characters or doubled quotes, then a closing quote.
-# The possessive quantifier keeps the match linear in the line length.
-QUOTED_SECTION = r'"(?:[^"]|"")*+"'
-# Lines are parsed positionally into this many text fields; longer lines fail the field count.
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+# A quoted field: a quote right after a comma or the start of the line, then any characters or doubled
+# quotes up to a quote before the next comma, or to the end of a line cut short. Quotes elsewhere are text.
+QUOTED_FIELD = r'(?<![^,])"(?:[^"]|"")*+(?:"(?=,|$)|$)'
+# A comma with an even number of quotes after it, so outside quoted fields of a well-formed line.
+OUTER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Standard CSV quoting: a doubled quote inside a quoted field stands for one quote.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line by position (null where a field is empty or absent), parsed by
-    Spark's CSV parser: outer quotes removed and doubled quotes undone."""
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """All fields of a well-formed line by position: outer quotes removed, doubled quotes undone."""
+    bare = lambda f: F.replace(F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+    return F.transform(F.split(line, OUTER_COMMA, -1), bare)
 
 
 def field_count(line: Column) -> Column:
-    """Number of fields: commas outside quoted sections, plus one."""
-    bare = F.regexp_replace(line, QUOTED_SECTION, "")
+    """Number of fields: commas outside quoted fields, plus one."""
+    bare = F.regexp_replace(line, QUOTED_FIELD, "")
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
@@ -63,7 +61,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     Fails when a header has two positions giving the same name, or a name that comes out empty.
     """
     headers = lines.where(F.col("line_no") == 1).select("line").distinct()
-    names = F.slice(split_fields(F.col("line")), 1, field_count(F.col("line")))
+    names = split_fields(F.col("line"))
     fields = headers.select("line", F.posexplode(names).alias("pos", "raw_name"))
     named = fields.select("line", (F.col("pos") + 1).cast("int").alias("position"), "raw_name",
                           normalize_name(F.col("raw_name")).alias("column_name"))
@@ -122,7 +120,7 @@ def _classified_for_layout(data: DataFrame, names: tuple[str, ...], header_texts
         .when(~numbers_ok, "bad_number")
     )
     return parsed.select("file_name", "line_no", "line", reason.alias("reason"),
-                         *[values[n].cast(t).alias(n) for n, t in SALES_COLUMNS])
+                         *[values[n].try_cast(t).alias(n) for n, t in SALES_COLUMNS])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
