@@ -3,8 +3,6 @@
 from weeklycast.functions.dates import (
     calendar_parts,
     day_of_week,
-    is_valid_iso_date,
-    is_valid_us_date,
     parse_iso_date,
     parse_us_date,
     week_start,
@@ -17,8 +15,6 @@ __all__ = [
     "day_of_week",
     "exact_sum",
     "gap_noise",
-    "is_valid_iso_date",
-    "is_valid_us_date",
     "parse_iso_date",
     "parse_us_date",
     "uniform_noise",

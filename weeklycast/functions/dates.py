@@ -31,14 +31,6 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def is_valid_us_date(c: str | Column) -> Column:
-    return parse_us_date(c).isNotNull()
-
-
-def is_valid_iso_date(c: str | Column) -> Column:
-    return parse_iso_date(c).isNotNull()
-
-
 def day_of_week(d: str | Column) -> Column:
     """1 for Sunday up to 7 for Saturday."""
     return F.dayofweek(_col(d))

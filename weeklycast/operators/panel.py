@@ -43,17 +43,6 @@ def keep_active_series(weekly: DataFrame, key: str, week: str = "week_start") ->
     return _null_safe_semi(weekly, active, key, "left_semi")
 
 
-def dropped_series(weekly: DataFrame, key: str, week: str = "week_start",
-                   value: str = "total_sales") -> DataFrame:
-    """Keys left out of the panel because they have no row in the latest week."""
-    active = latest_period_rows(weekly, week).select(key)
-    return _null_safe_semi(weekly, active, key, "left_anti").groupBy(key).agg(
-        F.max(week).alias("last_week"),
-        F.count(F.lit(1)).alias("weeks_observed"),
-        F.sum(value).alias(value),
-    )
-
-
 def series_week_grid(weekly: DataFrame, key: str, week: str = "week_start", date_name: str = "date") -> DataFrame:
     """Every active key crossed with every calendar week, generated per key."""
     active_rows = keep_active_series(weekly, key, week)
