@@ -127,7 +127,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
 
     Texts are compared in lower case (A-Z) with white-space runs as one space; ``start`` and
     ``length`` count bytes of that form. An occurrence may differ from the passage by ``edit_share``
-    of its bytes. Passages shorter than 12 bytes, empty or null are left out, and so are null texts.
+    of its bytes. Passages shorter than 12 bytes, empty or null are left out, and so are null texts. Ids may be null or repeat.
     Only a shard of the benchmark of about ``shard_bytes`` is sent to the tasks at a time; documents are
     read once for each shard.
     """
@@ -138,7 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     parts = []
     for k in range(shards):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == k).orderBy("item_id", "text").collect()
-        items = [(r.item_id, r.text) for r in rows if r.item_id is not None and len(_plain(r.text)) >= Q]
+        items = [(r.item_id, r.text) for r in rows if len(_plain(r.text)) >= Q]
         parts.append(docs.mapInArrow(_finder(items, edit_share), LEAKS))
     found = parts[0]
     for part in parts[1:]:

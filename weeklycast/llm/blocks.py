@@ -8,10 +8,12 @@ the entries of its range and answers each block in the order in which the block
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
 def pack_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents with the same ``role``: ``block``, ``role``, ``size`` in bytes and ``payload``.
 
-    ``docs`` has a unique long ``doc_id``, ``text`` and an int ``role``. A block's id is its first ``doc_id``.
+    ``docs`` has a long ``doc_id``, which may repeat or be null, ``text`` and an int ``role``. A block's id is made of
+    its partition and its number there.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[pa.RecordBatch]] = {}
         sizes: dict[int, int] = {}
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def block(role: int) -> pa.RecordBatch:
             parts, size = held.pop(role), sizes.pop(role)
@@ -44,7 +48,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
             with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_table(pa.Table.from_batches(parts).combine_chunks())
             return pa.RecordBatch.from_arrays(
-                [pa.array([parts[0][0][0].as_py()]), pa.array([role], pa.int32()), pa.array([size]), pa.array([sink.getvalue().to_pybytes()])],
+                [pa.array([next(numbers)]), pa.array([role], pa.int32()), pa.array([size]), pa.array([sink.getvalue().to_pybytes()])],
                 names=["block", "role", "size", "payload"],
             )
 

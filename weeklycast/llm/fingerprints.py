@@ -9,11 +9,10 @@ Everything here is DataFrame work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weeklycast.llm.columns import once
 from weeklycast.session import checkpoint_root, work_path
 
 PARTS_PER_SIZE = 8
@@ -41,31 +40,33 @@ def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.0
 
 
 def with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``range``, ``doc_id`` and ``text`` with ``next_id`` and ``next_text`` of the next larger id; the last is followed by the first.
+    """``doc_id`` and ``text`` with the text of the next larger id; the last is followed by the first.
 
+    A row's place is its ``range`` and its number ``nth`` in it, and the next row's are ``next_range`` and
+    ``next_nth``. Rows with the same id follow each other. Rows without an id have no next one.
     Documents are sorted in ranges of ids. The first document of each range also goes to the range
     before it; a stored list of those documents, one in some thousands, says which ones.
     """
-    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    if not bounds.n:
-        return docs.select(F.lit(0).alias("range"), "doc_id", "text", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    width = max(1, (bounds.high - bounds.low + 1) * DOCS_PER_RANGE // bounds.n)
-    own = F.floor((F.col("doc_id") - F.lit(bounds.low)) / width).alias("range")
-    heads = docs.groupBy(own).agg(F.min("doc_id").alias("doc_id"))
+    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n"), F.count("*").alias("rows")).first()
+    low, high = bounds.low or 0, bounds.high or 0
+    width = max(1, (high - low + 1) * DOCS_PER_RANGE // max(1, bounds.n))
+    own = F.floor((F.col("doc_id") - F.lit(low)) / width)
+    nameless = -1 - F.pmod(F.xxhash64("text"), F.lit(1 + (bounds.rows - bounds.n) // DOCS_PER_RANGE))
+    heads = docs.where("doc_id is not null").groupBy(own.alias("range")).agg(F.min("doc_id").alias("doc_id"))
     last = heads.agg(F.max("range")).first()[0]
-    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.lit(last))
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.lit(last).cast("long"))
     path = work_path(spark, "range_heads", spark.sql("select uuid()").first()[0])
     heads.select("doc_id", before.alias("also")).write.parquet(path)
-    places = F.array(F.struct(own, F.lit(False).alias("copy")), F.struct(F.col("also").alias("range"), F.lit(True).alias("copy")))
-    dealt = docs.join(spark.read.parquet(path), "doc_id", "left").select("doc_id", "text", F.inline(places))
-    order = Window.partitionBy("range").orderBy("copy", "doc_id")
-    following = (F.lead(c).over(order).alias(f"next_{c.removeprefix('doc_')}") for c in ("doc_id", "text"))
-    return dealt.where("range is not null").select("range", "copy", "doc_id", "text", *following).where("not copy").drop("copy")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    place = lambda at, copy: F.struct(at.alias("range"), F.lit(copy).alias("copy"))
+    places = F.array(place(F.coalesce(own, nameless), False), place(F.col("also"), True))
+    dealt = docs.join(spark.read.parquet(path), "doc_id", "left").select("doc_id", "text", own.alias("own"), F.inline(places))
+    order = Window.partitionBy("range").orderBy("copy", "doc_id", F.xxhash64("text"))
+    following = lambda c: F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order))
+    nth = F.row_number().over(order)
+    return dealt.where("range is not null").select(
+        "range", nth.alias("nth"), "copy", "doc_id", "text", following("text").alias("next_text"), following("own").alias("next_range"),
+        F.when(F.lead("copy").over(order), 1).otherwise(nth + 1).alias("next_nth"),
+    ).where("not copy").drop("copy")
 
 
 def fingerprint_parts(found: Column) -> Column:
@@ -73,11 +74,11 @@ def fingerprint_parts(found: Column) -> Column:
 
     def parts(terms: Column, size: int) -> Column:
         place = lambda t: F.pmod(F.xxhash64(t, F.lit(size)), F.lit(size))
-        part = lambda near, k: _once(F.filter(near, lambda t: place(t) == k), lambda x: F.when(F.size(x) > 0, F.xxhash64(x)))
+        part = lambda near, k: once(F.filter(near, lambda t: place(t) == k), lambda x: F.when(F.size(x) > 0, F.xxhash64(x)))
         near = F.filter(terms, lambda t: place(t) < PARTS_PER_SIZE)
-        return _once(near, lambda x: F.array(*(part(x, k) for k in range(PARTS_PER_SIZE))))
+        return once(near, lambda x: F.array(*(part(x, k) for k in range(PARTS_PER_SIZE))))
 
-    return _once(found, lambda terms: F.flatten(F.array(*(parts(terms, size) for size in PART_SIZES))))
+    return once(found, lambda terms: F.flatten(F.array(*(parts(terms, size) for size in PART_SIZES))))
 
 
 def likeness(one: Column, two: Column) -> Column:
@@ -101,34 +102,37 @@ def edited_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     next document. Null texts count as empty. Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness to the next
     document. Equal texts have equal fingerprints; a text without lexicon terms has an empty one.
+    Repeated rows stay. Rows without an id have no next one: their edited form is the text, ``near_next`` is null.
     """
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     words = F.broadcast(lexicon(docs))
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
+    edited = F.when(F.col("next_text").isNull(), F.col("text")).otherwise(
+        F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
+    )
     # The range stays among the keys, so that documents needn't be dealt out anew to be put together again.
     forms = with_next(spark, docs).select(
-        "range", "doc_id", "next_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited")
+        "range", "nth", "doc_id", "next_range", "next_nth", n.cast("long").alias("n_chars"), "text", edited.alias("edited")
     )
     sides = F.array(F.struct(F.lit(0).alias("side"), terms(F.col("text")).alias("terms")), F.struct(F.lit(1).alias("side"), terms(F.col("edited")).alias("terms")))
-    rows = forms.select("range", "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("sha"), F.explode(sides).alias("form"))
+    rows = forms.select("range", "nth", "doc_id", "next_range", "next_nth", "n_chars", F.sha2("edited", 256).alias("sha"), F.explode(sides).alias("form"))
     # A null after each form's terms keeps a row for every document, and only that row has the other columns.
     rows = rows.withColumn("term", F.explode(F.concat("form.terms", F.array(F.lit(None).cast("long")))))
-    alone = (F.when(F.col("term").isNull(), F.col(c)).alias(c) for c in ("next_id", "n_chars", "sha"))
-    rows = rows.select("range", "doc_id", *alone, "form.side", "term")
+    alone = (F.when(F.col("term").isNull(), F.col(c)).alias(c) for c in ("doc_id", "next_range", "next_nth", "n_chars", "sha"))
+    rows = rows.select("range", "nth", *alone, "form.side", "term")
     of_side = lambda side: F.array_sort(F.collect_list(F.when((F.col("side") == side) & F.col("known"), F.col("term"))))
     found = (
         rows.join(words.withColumn("known", F.lit(True)), "term", "left")
         .where("known or term is null")
-        .groupBy("range", "doc_id")
-        .agg(F.first("next_id", ignorenulls=True).alias("next_id"), F.first("n_chars", ignorenulls=True).alias("n_chars"), F.first("sha", ignorenulls=True).alias("edited_sha256"), of_side(0).alias("own"), of_side(1).alias("other"))
-        .select("doc_id", "next_id", "n_chars", "edited_sha256", fingerprint_parts(F.col("own")).alias("own"), fingerprint_parts(F.col("other")).alias("other"))
+        .groupBy("range", "nth")
+        .agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("doc_id", "next_range", "next_nth", "n_chars", "sha")), of_side(0).alias("own"), of_side(1).alias("other"))
+        .select("range", "nth", "doc_id", "next_range", "next_nth", "n_chars", F.col("sha").alias("edited_sha256"), fingerprint_parts(F.col("own")).alias("own"), fingerprint_parts(F.col("other")).alias("other"))
         .checkpoint()
     )
     text = lambda parts: F.array_join(F.transform(parts, lambda x: F.hex(x)), ".", "-")
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return found.join(following, "next_id").select(
+    following = found.select(F.col("range").alias("next_range"), F.col("nth").alias("next_nth"), F.col("own").alias("next"))
+    return found.join(following, ["next_range", "next_nth"], "left").select(
         "doc_id", "n_chars", "edited_sha256", text(F.col("own")).alias("fingerprint"), text(F.col("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
     )

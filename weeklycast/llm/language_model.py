@@ -89,10 +89,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
     Returns ``doc_id``, ``n_tokens`` with the end token, ``n_known`` tokens seen in training,
     ``train_tokens``, ``base_score`` from single words alone with half a count added to each, and ``score``
     of the mixed model. Letters A-Z count as a-z; words stand between ASCII white space. Null texts
-    count as empty and are one end token.
+    count as empty and are one end token. Repeated rows and rows without an id count like all others.
     """
     checkpoint_root(spark)
-    role = F.when(~learn, SCORED).when(F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0, DELETED).otherwise(COUNTED)
+    role = F.when(~F.coalesce(learn, F.lit(False)), SCORED).when(F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0, DELETED).otherwise(COUNTED)
     blocks = pack_blocks(docs.select("doc_id", "text", role.alias("role")))
     answers = tally(blocks, TokenKeys, roles=2).checkpoint()
     sizes = answers.where("block is null").agg(*(F.sum(F.get("odd", F.lit(i))) for i in range(4))).first()

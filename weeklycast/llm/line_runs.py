@@ -11,35 +11,43 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weeklycast.llm.columns import once
+
+
+def _marks(text: Column, near: dict[int, str], window: int) -> Column:
+    """The fingerprints of a text: ``line``, ``pair`` and the hashes of the lines around it, null beyond the text's ends."""
+
+    def chosen(lines: Column, pairs: Column) -> Column:
+        least = lambda i, k: F.get(pairs, i) == F.array_min(F.slice(pairs, F.greatest(i - k, F.lit(0)) + 1, F.lit(window) + F.least(i - k, F.lit(0))))
+        places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: reduce(or_, (least(i, k) for k in range(window))))
+        return F.transform(places, lambda i: F.struct(
+            i.alias("line"), F.get(pairs, i).alias("pair"), *(F.get(lines, i + k).alias(name) for k, name in near.items())
+        ))
+
+    pairs = lambda lines: F.zip_with(F.slice(lines, F.lit(1), F.size(lines) - 1), F.slice(lines, F.lit(2), F.size(lines) - 1), lambda a, b: F.xxhash64(a, b))
+    lines = F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x))
+    return once(lines, lambda x: F.when(F.size(x) > 1, once(pairs(x), lambda p: chosen(x, p))))
+
 
 def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """The lines that later repeat a run: one row per (``doc_id``, ``line``), lines counted from 0.
+    """The lines that later repeat a run: one row per (``doc_id``, ``tag``, ``line``), lines counted from 0.
 
     First means smallest ``doc_id``, then first in the document. Every deleted line has an equal line
     earlier, so one copy of each always stays. Runs of ``window + 1`` or more lines are always found,
     single repeated lines never. At the ends of a run up to ``window`` lines may join it, if they too
-    agree with the first occurrence. Null texts have no lines.
+    agree with the first occurrence. Null texts have no lines, and rows without an id are left out.
+    ``tag`` is the text's hash, which tells different texts with the same id apart.
     """
-    order = Window.partitionBy("doc_id").orderBy("line")
-    lines = docs.where("text is not null").select(
-        "doc_id", F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x))).alias("line", "hash")
-    )
-    # The pair starting here, and the hashes of the lines around it, null beyond the ends of the text.
     near = {i: f"near{i + window}" for i in range(-window, window + 2)}
-    pairs = lines.select(
-        "doc_id", "line", F.xxhash64("hash", F.lead("hash").over(order)).alias("pair"),
-        *(F.lead("hash", i).over(order).alias(name) for i, name in near.items()),
-    ).where(F.col(near[1]).isNotNull())
-    least = [F.col("pair") == F.min("pair").over(order.rowsBetween(-k, window - 1 - k)) for k in range(window)]
-    marks = pairs.withColumn("mark", reduce(or_, least)).where("mark").drop("mark")
+    marks = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("tag"), F.inline(_marks(F.col("text"), near, window)))
 
     first = marks.groupBy("pair").agg(
-        F.min(F.struct("doc_id", "line", *near.values())).alias("first"), F.count("*").alias("n")
+        F.min(F.struct("doc_id", "tag", "line", *near.values())).alias("first"), F.count("*").alias("n")
     )
-    repeats = marks.join(first.where("n > 1"), "pair").where("doc_id <> first.doc_id or line <> first.line")
+    repeats = marks.join(first.where("n > 1"), "pair").where("doc_id <> first.doc_id or tag <> first.tag or line <> first.line")
 
     def agreeing(places: range) -> Column:
         """How many lines in a row agree with the first occurrence, going outwards."""
@@ -51,22 +59,23 @@ def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
 
     begin = F.col("line") - agreeing(range(-1, -window - 1, -1))
     end = F.col("line") + 1 + agreeing(range(2, window + 2))
-    return repeats.select("doc_id", F.explode(F.sequence(begin, end)).alias("line")).distinct()
+    return repeats.select("doc_id", "tag", F.explode(F.sequence(begin, end)).alias("line")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     """Documents without later repeated runs of lines, plus ``n_lines`` and ``n_removed``.
 
     Null texts stay null with 0 lines. A text whose lines all go becomes empty. Other columns pass
-    through; input columns named ``n_lines`` or ``n_removed`` are replaced.
+    through, and so do rows without an id, unchanged; input columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    gone = repeated_lines(docs, window).groupBy("doc_id").agg(F.collect_set("line").alias("__gone"))
+    gone = repeated_lines(docs, window).groupBy("doc_id", F.col("tag").alias("__tag")).agg(F.collect_set("line").alias("__gone"))
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone")))
     cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("__lines"), i)), "\n")
     text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(cut)
     return (
-        docs.join(gone, "doc_id", "left")
+        docs.withColumn("__tag", F.xxhash64("text"))
+        .join(gone, ["doc_id", "__tag"], "left")
         .withColumn("__lines", F.split("text", "\n"))
         .select(
             *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),

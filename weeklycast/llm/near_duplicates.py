@@ -162,13 +162,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     their sets of five-word shingles share at least ``percent`` hundredths of their union; a text with
     fewer words has its whole sequence as its one shingle. ``component_id`` is the smallest ``doc_id``
     reachable over links, and ``kept`` marks that document. Null texts and texts without words are
-    linked with nothing and kept. A pair misses all keys about once in a million at a similarity of 0.85,
+    linked with nothing and kept, and so are rows without an id, whose ``component_id`` is null. Rows that
+    repeat an id have one fate. A pair misses all keys about once in a million at a similarity of 0.85,
     and 7 times in a hundred thousand at 0.8.
     """
     checkpoint_root(spark)
     signed = signatures(docs).checkpoint()
     same_set = ["set_a", "set_b", "n_shingles"]
-    groups = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id"))
+    groups = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("id"))
     classes = signed.select(F.col("doc_id").alias("id"), "symbols").join(groups.select("id"), "id").checkpoint()
 
     under_key = Window.partitionBy("key")
@@ -203,7 +204,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
 
     found = connected_components(links).withColumnRenamed("node", "id")
     of_class = groups.join(found, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.drop("symbols").join(of_class, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )

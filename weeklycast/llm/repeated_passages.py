@@ -140,7 +140,7 @@ def _ask(width: int, shards: int):
     def ask(block: pa.Table, answer: pa.Table) -> pa.Table:
         docs, found = documents_in(block["payload"][0].as_py()), Passages(width)
         found.read(docs)
-        found.repeated(totals_of(answer)[0], docs["doc_id"].to_numpy())
+        found.repeated(totals_of(answer)[0], docs["doc_id"].fill_null(NOBODY).to_numpy())
         dealt = ((found.shard_key >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         rows = []
         for shard in np.unique(dealt).tolist():
@@ -189,7 +189,7 @@ def _remove(width: int):
 
     def remove(block: pa.Table, answer: pa.Table) -> pa.Table:
         docs, found = documents_in(block["payload"][0].as_py()), Passages(width)
-        ids = docs["doc_id"].to_numpy()
+        ids = docs["doc_id"].fill_null(NOBODY).to_numpy()
         found.read(docs)
         found.repeated(totals_of(answer.filter(pc.is_null(answer["owners"])))[0], ids)
         parts = answer.filter(pc.is_valid(answer["owners"])).sort_by("part")["owners"].to_pylist()
@@ -216,7 +216,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, width: int =
 
     A run is ``width`` words in a row, exactly as written, between ASCII white space. Runs are looked up in
     the input, not in what is left of it; repeats within one document stay. Returns ``doc_id``,
-    ``n_words``, ``n_removed`` and ``text``, the kept words joined by single spaces. Null texts have none.
+    ``n_words``, ``n_removed`` and ``text``, the kept words joined by single spaces. Null texts have none. A null
+    id counts as larger than all others; rows with the same id take nothing from each other.
     """
     checkpoint_root(spark)
     blocks = pack_blocks(docs.select("doc_id", "text", F.lit(0).alias("role")))
