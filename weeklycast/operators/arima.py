@@ -811,6 +811,27 @@ def auto_arima(y: np.ndarray, x: np.ndarray, m: int = 52, limits: SearchLimits =
 # Forecasting
 # ---------------------------------------------------------------------------------------
 
+def _combined_polynomials(fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+    """The AR polynomial including the differencing, and the MA polynomial."""
+    o, m = fit.order, fit.period
+    a = np.convolve(_lag_poly(fit.ar, 1, -1.0), _lag_poly(fit.sar, m, -1.0))
+    for _ in range(o.d):
+        a = np.convolve(a, [1.0, -1.0])
+    for _ in range(o.D):
+        a = np.convolve(a, _lag_poly(np.array([1.0]), m, -1.0))
+    return a, np.convolve(_lag_poly(fit.ma, 1, 1.0), _lag_poly(fit.sma, m, 1.0))
+
+
+def forecast_errors(fit: Fit, h: int) -> np.ndarray:
+    """Standard error of each of ``h`` forecast steps, taking the coefficients as known."""
+    a, b = (np.pad(p, (0, h))[:h] for p in _combined_polynomials(fit))
+    # How much an innovation still counts after each number of steps.
+    weights = np.zeros(h)
+    for step in range(h):
+        weights[step] = b[step] - a[1 : step + 1] @ weights[:step][::-1]
+    return np.sqrt(fit.sigma2 * np.cumsum(weights**2))
+
+
 def forecast(fit: Fit, xf: np.ndarray | None, h: int) -> np.ndarray:
     """Mean forecasts for ``h`` steps given future regressor rows (transformed like the history)."""
     o, m = fit.order, fit.period
@@ -823,13 +844,7 @@ def forecast(fit: Fit, xf: np.ndarray | None, h: int) -> np.ndarray:
     reg = design @ fit.beta if fit.beta.size else np.zeros(n + h)
     noise = np.zeros(n + h)
     noise[:n] = fit.y - reg[:n]
-    # Combined AR polynomial including the differencing, and the MA polynomial.
-    a = np.convolve(_lag_poly(fit.ar, 1, -1.0), _lag_poly(fit.sar, m, -1.0))
-    for _ in range(o.d):
-        a = np.convolve(a, [1.0, -1.0])
-    for _ in range(o.D):
-        a = np.convolve(a, _lag_poly(np.array([1.0]), m, -1.0))
-    b = np.convolve(_lag_poly(fit.ma, 1, 1.0), _lag_poly(fit.sma, m, 1.0))
+    a, b = _combined_polynomials(fit)
     a_lags = [k for k in range(1, len(a)) if a[k] != 0]
     b_lags = [k for k in range(1, len(b)) if b[k] != 0]
     e = np.zeros(n + h)

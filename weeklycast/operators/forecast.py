@@ -78,46 +78,53 @@ def fit_and_forecast_arrays(y: np.ndarray, x: np.ndarray, xf: np.ndarray, settin
     return fc, fit
 
 
-def _forecast_group(settings: ModelSettings):
+def _forecast_group(settings: ModelSettings, errors: bool = False):
     regs = list(settings.regressors)
 
     def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
         if len(fut) == 0 or len(hist) == 0:
-            return pd.DataFrame({settings.key: [], settings.date: [], "forecast": []})
+            return pd.DataFrame({settings.key: [], settings.date: [], "forecast": [], **({"forecast_error": []} if errors else {})})
         hist = hist.sort_values(settings.date, kind="mergesort")
         fut = fut.sort_values(settings.date, kind="mergesort")
         key = hist[settings.key].iloc[0]
         try:
             check_series(hist[settings.date], hist[settings.value], key)
-            fc, _ = fit_and_forecast_arrays(
+            fc, fit = fit_and_forecast_arrays(
                 hist[settings.value].to_numpy(float), hist[regs].to_numpy(float), fut[regs].to_numpy(float),
                 settings,
             )
         except SeriesError:
             if settings.on_error == "raise":
                 raise
-            fc = np.full(len(fut), np.nan)
-        return pd.DataFrame({settings.key: [key] * len(fut), settings.date: fut[settings.date].to_numpy(),
-                             "forecast": fc})
+            fc, fit = np.full(len(fut), np.nan), None
+        out = pd.DataFrame({settings.key: [key] * len(fut), settings.date: fut[settings.date].to_numpy(),
+                            "forecast": fc})
+        if errors:
+            # Without a model the forecast is the mean, and the values vary around it.
+            out["forecast_error"] = arima.forecast_errors(fit, len(fut)) if fit else float(hist[settings.value].std(ddof=0))
+        return out
 
     return run
 
 
 def forecast_series(history: DataFrame, future: DataFrame, settings: ModelSettings,
-                    partitions: int | None = None) -> DataFrame:
-    """Per key: fit on ``history`` rows, forecast the ``future`` rows; returns key, date, forecast."""
+                    partitions: int | None = None, errors: bool = False) -> DataFrame:
+    """Per key: fit on ``history`` rows, forecast the ``future`` rows; returns key, date, forecast.
+
+    With ``errors``, ``forecast_error`` has each step's standard error.
+    """
     ship_package()
     if partitions is None:
         partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_type = history.schema[settings.key].dataType.simpleString()
-    schema = f"{settings.key} {key_type}, {settings.date} date, forecast double"
+    schema = f"{settings.key} {key_type}, {settings.date} date, forecast double{', forecast_error double' if errors else ''}"
     cols = [settings.key, settings.date, settings.value, *settings.regressors]
     # Fresh column identities on both sides: history and future usually derive from one panel.
     hist = history.select(*[F.col(c).alias(c) for c in cols]).repartition(partitions, settings.key)
     fut_cols = [settings.key, settings.date, *settings.regressors]
     fut = future.select(*[F.col(c).alias(c) for c in fut_cols]).repartition(partitions, settings.key)
     return hist.groupBy(settings.key).cogroup(fut.groupBy(settings.key)).applyInPandas(
-        _forecast_group(settings), schema
+        _forecast_group(settings, errors), schema
     )
 
 

@@ -87,8 +87,9 @@ def _future(panel: DataFrame, key: str, horizon: int, start_offset: int, seed: i
     return future_regressors(future_dates(panel, key, horizon=horizon, start_offset=start_offset), key, seed=seed)
 
 
-def _forecast_panel(spark: SparkSession, name: str, run_id: str, panel: DataFrame, key: str, value: str,
-                    horizon: int, start_offset: int, seed: int = SEED) -> DataFrame:
+def forecast_panel(spark: SparkSession, name: str, run_id: str, panel: DataFrame, key: str, value: str,
+                   horizon: int, start_offset: int, seed: int = SEED) -> DataFrame:
+    """Forecast every series of a stored panel from ``start_offset`` weeks after its last one, resuming a stopped run."""
     settings = ModelSettings(key=key, date="date", value=value)
     future = _future(panel, key, horizon, start_offset, seed)
     run_id = _fingerprint(run_id, __version__, panel_content(panel))
@@ -103,7 +104,7 @@ def forecast_store_sales(spark: SparkSession, tables_dir: str, horizon: int = HO
     """
     panel = panels.weekly_panel(spark, tables_dir)
     run_id = _fingerprint(tables_dir, "stores", horizon, SEED)
-    return _forecast_panel(spark, "forecast_store_sales", run_id, panel, "store_number", "total_sales",
+    return forecast_panel(spark, "forecast_store_sales", run_id, panel, "store_number", "total_sales",
                            horizon, start_offset=0)
 
 
@@ -113,7 +114,7 @@ def forecast_first_stores(spark: SparkSession, tables_dir: str, n: int = 10, hor
     keys = F.broadcast(panels.first_n_keys(panel, "store_number", n).withColumnRenamed("store_number", "__k"))
     chosen = panel.join(keys, F.col("store_number").eqNullSafe(F.col("__k")), "left_semi")
     run_id = _fingerprint(tables_dir, "first_stores", n, horizon, SEED)
-    return _forecast_panel(spark, "forecast_first_stores", run_id, chosen, "store_number", "total_sales",
+    return forecast_panel(spark, "forecast_first_stores", run_id, chosen, "store_number", "total_sales",
                            horizon, start_offset=0)
 
 
@@ -130,7 +131,7 @@ def forecast_unit_demand(spark: SparkSession, tables_dir: str, horizon: int = HO
         raise ValueError("horizon must be at least 1")
     panel = _stored_unit_panel(spark, tables_dir)
     run_id = _fingerprint(tables_dir, "units", horizon, SEED)
-    return _forecast_panel(spark, "forecast_unit_demand", run_id, panel, "unique_id", "base_units", horizon, 1)
+    return forecast_panel(spark, "forecast_unit_demand", run_id, panel, "unique_id", "base_units", horizon, 1)
 
 
 def forecast_first_units(spark: SparkSession, tables_dir: str, n: int = 4, horizon: int = HORIZON) -> DataFrame:
@@ -139,7 +140,7 @@ def forecast_first_units(spark: SparkSession, tables_dir: str, n: int = 4, horiz
     keys = F.broadcast(panels.first_n_keys(panel, "unique_id", n))
     chosen = panel.join(keys, "unique_id", "left_semi")
     run_id = _fingerprint(tables_dir, "first_units", n, horizon, SEED)
-    return _forecast_panel(spark, "forecast_first_units", run_id, chosen, "unique_id", "base_units", horizon, 1)
+    return forecast_panel(spark, "forecast_first_units", run_id, chosen, "unique_id", "base_units", horizon, 1)
 
 
 def forecast_store_item_units(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -147,7 +148,7 @@ def forecast_store_item_units(spark: SparkSession, tables_dir: str, horizon: int
     panel = replace_table(panels.store_item_units_panel(spark, tables_dir),
                           job_path(spark, "weekly_store_item_units", tables_dir))
     run_id = _fingerprint(tables_dir, "store_items", horizon, SEED)
-    return _forecast_panel(spark, "forecast_store_item_units", run_id, panel, "unique_id", "base_units",
+    return forecast_panel(spark, "forecast_store_item_units", run_id, panel, "unique_id", "base_units",
                            horizon, 1)
 
 
@@ -155,14 +156,14 @@ def forecast_category_sales(spark: SparkSession, tables_dir: str, horizon: int =
     """18 weekly dollar forecasts per product category."""
     panel = replace_table(panels.category_panel(spark, tables_dir), job_path(spark, "weekly_category_panel", tables_dir))
     run_id = _fingerprint(tables_dir, "categories", horizon, SEED)
-    return _forecast_panel(spark, "forecast_category_sales", run_id, panel, "category", "total_sales", horizon, 1)
+    return forecast_panel(spark, "forecast_category_sales", run_id, panel, "category", "total_sales", horizon, 1)
 
 
 def forecast_item_units(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
     """18 weekly forecasts of bottles sold per active product."""
     panel = replace_table(panels.item_units_panel(spark, tables_dir), job_path(spark, "weekly_item_units", tables_dir))
     run_id = _fingerprint(tables_dir, "items", horizon, SEED)
-    return _forecast_panel(spark, "forecast_item_units", run_id, panel, "item_number", "total_units", horizon, 1)
+    return forecast_panel(spark, "forecast_item_units", run_id, panel, "item_number", "total_units", horizon, 1)
 
 
 def fit_auto_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
