@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later repeats of runs of lines; documents with nothing left go."""
+    """Cut later repeats of lines; documents with nothing left go."""
     cut = drop_repeated_lines(docs).where("n_removed = 0 or length(text) > 0")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

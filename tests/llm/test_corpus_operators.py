@@ -76,6 +76,22 @@ def test_repeated_runs_of_lines(spark, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_lines_match_direct_removal(spark):
+    # Made-up lines: common long and short ones among random runs, so that pairs stand in ever new surroundings.
+    rnd = random.Random(5)
+    lines = [" ".join(rnd.choices("abcdefgh", k=n)) for n in (1, 2, 4, 4, 5, 6, 9, 60)] + ["", "  x y  z ", "\u65e5\u672c\u8a9e\u306e\u6587\u7ae0\u3067\u3059\u3001\u306f\u3044", "\u65e5\u672c"]
+    texts = {i: [rnd.choice(lines) if rnd.random() < 0.6 else f"only {i} {k}" for k in range(rnd.randrange(1, 15))] for i in range(60)}
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in texts.items():
+        gone = set()
+        for k, line in enumerate(text):
+            for key in [(line,)] * (len(line.split()) >= 5 or line == lines[10]) + [tuple(text[k : k + 2])] * (k + 1 < len(text)):
+                gone.update(range(k, k + len(key)) if key in seen else ())
+                seen.add(key)
+        assert found[i] == ("\n".join(x for k, x in enumerate(text) if k not in gone), len(gone))
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     found = {r.doc_id: r for r in near_duplicate_groups(spark, docs, 85).collect()}
     sets = {}

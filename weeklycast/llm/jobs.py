@@ -34,7 +34,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without the runs of lines that an earlier document or place already has."""
+    """Every document's text without the lines that an earlier document or place already has."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,75 +1,67 @@
-"""Removal of repeated runs of lines, by winnowing over line hashes.
+"""Removal of repeated lines: runs of two or more of any length, and single lines of some length.
 
-Pairs of adjacent lines are hashed, and of every ``window`` adjacent pairs the smallest hash is kept
-as a fingerprint. Two equal runs of ``window + 1`` lines therefore share a fingerprint. Each later
-occurrence of a fingerprint is joined to its first one and extended both ways while lines agree.
-Everything here is DataFrame work on hashes; texts are read once more to cut the lines out.
+Every pair of adjacent lines is a fingerprint, and so is every line of some length on its own. All later
+occurrences of a fingerprint are cut. Each line of a repeated run stands in a repeated pair, whatever the
+run's length and wherever its pairs stood first, so runs go as a whole. Everything here is DataFrame work
+on hashes; texts are read once more to cut the lines out.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklycast.llm.columns import once
 
+LINE_WORDS = 5
+#: Scripts without spaces between words; two of their letters count as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
-def _marks(text: Column, near: dict[int, str], window: int) -> Column:
-    """The fingerprints of a text: ``line``, ``pair`` and the hashes of the lines around it, null beyond the text's ends."""
 
-    def chosen(lines: Column, pairs: Column) -> Column:
-        least = lambda i, k: F.get(pairs, i) == F.array_min(F.slice(pairs, F.greatest(i - k, F.lit(0)) + 1, F.lit(window) + F.least(i - k, F.lit(0))))
-        places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: reduce(or_, (least(i, k) for k in range(window))))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("line"), F.get(pairs, i).alias("pair"), *(F.get(lines, i + k).alias(name) for k, name in near.items())
-        ))
+def _has_words(line: Column, least: int) -> Column:
+    """Whether a line has so many words. The patterns read a line once, also a very long one."""
+    spaced = line.rlike(rf"^\s*+(?:\S++\s++){{{least - 1}}}\S")
+    return spaced | line.rlike(rf"^(?:[^{UNSPACED}]*+[{UNSPACED}]){{{2 * least}}}")
 
-    pairs = lambda lines: F.zip_with(F.slice(lines, F.lit(1), F.size(lines) - 1), F.slice(lines, F.lit(2), F.size(lines) - 1), lambda a, b: F.xxhash64(a, b))
-    lines = F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x))
-    return once(lines, lambda x: F.when(F.size(x) > 1, once(pairs(x), lambda p: chosen(x, p))))
 
+def _fingerprints(text: Column, line_words: int) -> Column:
+    """The fingerprints of a text: ``key``, the first ``line`` and the number of lines, ``size``."""
 
-def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """The lines that later repeat a run: one row per (``doc_id``, ``tag``, ``line``), lines counted from 0.
+    def found(lines: Column) -> Column:
+        pairs = F.transform(F.slice(lines, F.lit(1), F.size(lines) - 1), lambda x, i: F.struct(
+            F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("key"), i.alias("line"), F.lit(2).alias("size")
+        ))
+        single = F.transform(lines, lambda x, i: F.when(x["long"], F.struct(x["hash"].alias("key"), i.alias("line"), F.lit(1).alias("size"))))
+        return F.concat(pairs, F.filter(single, lambda x: x.isNotNull()))
 
-    First means smallest ``doc_id``, then first in the document. Every deleted line has an equal line
-    earlier, so one copy of each always stays. Runs of ``window + 1`` or more lines are always found,
-    single repeated lines never. At the ends of a run up to ``window`` lines may join it, if they too
-    agree with the first occurrence. Null texts have no lines, and rows without an id are left out.
-    ``tag`` is the text's hash, which tells different texts with the same id apart.
-    """
-    near = {i: f"near{i + window}" for i in range(-window, window + 2)}
-    marks = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("tag"), F.inline(_marks(F.col("text"), near, window)))
+    return once(F.transform(F.split(text, "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash"), _has_words(x, line_words).alias("long"))), found)
 
-    first = marks.groupBy("pair").agg(
-        F.min(F.struct("doc_id", "tag", "line", *near.values())).alias("first"), F.count("*").alias("n")
-    )
-    repeats = marks.join(first.where("n > 1"), "pair").where("doc_id <> first.doc_id or tag <> first.tag or line <> first.line")
 
-    def agreeing(places: range) -> Column:
-        """How many lines in a row agree with the first occurrence, going outwards."""
-        agrees, count = F.lit(True), F.lit(0)
-        for i in places:
-            agrees = agrees & F.coalesce(F.col(near[i]) == F.col(f"first.{near[i]}"), F.lit(False))
-            count = count + agrees.cast("int")
-        return count
+def repeated_lines(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
+    """The places that repeat an earlier one: ``doc_id``, ``tag``, the first ``line``, counted from 0, and ``size``, 1 or 2 lines.
 
-    begin = F.col("line") - agreeing(range(-1, -window - 1, -1))
-    end = F.col("line") + 1 + agreeing(range(2, window + 2))
-    return repeats.select("doc_id", "tag", F.explode(F.sequence(begin, end)).alias("line")).distinct()
+    First means smallest ``doc_id``, then first in the document. Every line named has an equal line
+    earlier, so one copy of each always stays. A line with fewer than ``line_words`` words, such as a heading or
+    a closing bracket, is only named together with a repeated line next to it. Null texts have no lines, and rows
+    without an id are left out. ``tag`` is the text's hash, which tells different texts with the same id apart.
+    """
+    marks = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("tag"), F.inline(_fingerprints(F.col("text"), line_words)))
+    first = marks.groupBy("key").agg(F.min(F.struct("doc_id", "tag", "line", "size")).alias("first"), F.count("*").alias("n"))
+    # With the size as a second key both sides are dealt out for the join, so that Spark can split a very common line.
+    first = first.where("n > 1").select("key", "first.size", "first")
+    repeats = marks.join(first, ["key", "size"]).where("doc_id <> first.doc_id or tag <> first.tag or line <> first.line")
+    return repeats.select("doc_id", "tag", "line", "size")
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Documents without later repeated runs of lines, plus ``n_lines`` and ``n_removed``.
+def drop_repeated_lines(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
+    """Documents without later repeats of runs of lines and of lines of ``line_words`` words, plus ``n_lines`` and ``n_removed``.
 
     Null texts stay null with 0 lines. A text whose lines all go becomes empty. Other columns pass
     through, and so do rows without an id, unchanged; input columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    gone = repeated_lines(docs, window).groupBy("doc_id", F.col("tag").alias("__tag")).agg(F.collect_set("line").alias("__gone"))
+    lines = repeated_lines(docs, line_words).withColumn("line", F.explode(F.expr("sequence(line, line + size - 1)")))
+    gone = lines.groupBy("doc_id", F.col("tag").alias("__tag")).agg(F.collect_set("line").alias("__gone"))
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone")))
     cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("__lines"), i)), "\n")
     text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(cut)
