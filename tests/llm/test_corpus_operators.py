@@ -180,9 +180,10 @@ def test_weights_find_the_mixture():
     assert weights[0] == 0 and weights[3] == pytest.approx(0.75 - 0.25 / 15, abs=0.01) and weights[4] == weights[3]
 
 
-def test_passages_match_direct_removal(spark, docs, nothing):
-    first, texts = {}, {i: words_of(t) for i, t, _ in made_up_texts()}
-    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(spark, docs).collect()}
+def assert_passages_removed(rows, found):
+    """Each text of ``rows`` has lost the runs of 13 words that a text with a smaller id has, and nothing else."""
+    first, texts = {}, {i: words_of(t) for i, t, *_ in rows}
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()}
     for i in sorted(texts):
         gone = set()
         for k in range(len(texts[i]) - 12):
@@ -190,9 +191,19 @@ def test_passages_match_direct_removal(spark, docs, nothing):
                 gone.update(range(k, k + 13))
         kept = b" ".join(w for k, w in enumerate(texts[i]) if k not in gone).decode()
         assert found[i] == (len(texts[i]), len(gone), kept)
+
+
+def test_passages_match_direct_removal(spark, docs, nothing):
+    assert_passages_removed(made_up_texts(), remove_repeated_passages(spark, docs))
     assert remove_repeated_passages(spark, nothing).count() == 0
 
 
+def test_passages_that_differ_in_their_middle(spark):
+    # One word repeated around another: the texts are equal but for the word in the middle.
+    rows = [(10 * i + k, f"{'abcdefgh'[i]} " * 30 + f"middle{k}" + f" {'abcdefgh'[i]}" * 30) for i in range(8) for k in range(10)]
+    assert_passages_removed(rows, remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")))
+
+
 def test_automaton_knows_the_smallest_owner():
     rnd, texts, automaton = random.Random(2), {}, SuffixAutomaton()
     for owner in (5, 3, 9, 1, 7):

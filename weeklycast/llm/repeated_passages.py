@@ -124,7 +124,9 @@ class Passages:
         runs = np.bincount(self.passage, minlength=len(begin))
         self.nth = np.arange(len(self.shared)) - (np.cumsum(runs) - runs)[self.passage]
         whole, whole_at = window_hashes(self.words, self.at, self.width)
-        tag = mix(whole[begin] + mix(whole[begin + runs - 1]) + runs.astype(np.uint64))
+        # The tag covers every run of the passage and its place.
+        placed = mix(whole[self.shared] + mix(self.nth.astype(np.uint64) + np.uint64(1)))
+        tag = mix(np.add.reduceat(placed, np.cumsum(runs) - runs)) if len(begin) else placed
         order = np.stack([self.key[begin], tag])
         _, sample, self.same = np.unique(order, axis=1, return_index=True, return_inverse=True)
         self.same = self.same.ravel()
