@@ -7,6 +7,8 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from weeklycast.llm.line_runs import drop_repeated_lines
 from weeklycast.llm.near_duplicates import near_duplicate_groups
 from weeklycast.llm.packing import ChunkEncoder, pack_documents, plan_packing, read_ranks
 from weeklycast.llm.quality import score_quality, train_quality
-from weeklycast.llm.repeated_passages import SuffixAutomaton, remove_repeated_passages
+from weeklycast.llm.repeated_passages import Passages, SuffixAutomaton, remove_repeated_passages
 from weeklycast.llm.warc import derive_records, readable_text
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -204,6 +206,28 @@ def test_passages_that_differ_in_their_middle(spark):
     assert_passages_removed(rows, remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")))
 
 
+def common_phrase_texts():
+    """A phrase in ever new surroundings, whole copies among them, and one word repeated to many lengths."""
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=6))
+    rows = [(i, " ".join([*(word() for _ in range(12)), "as we all know too well", *(word() for _ in range(12))])) for i in range(200)]
+    return rows + [(300 + i, rows[i][1]) for i in range(0, 200, 9)] + [(600 + i, "again " * (i + 10)) for i in range(50)]
+
+
+def test_passages_under_a_common_phrase(spark):
+    rows = common_phrase_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert_passages_removed(rows, remove_repeated_passages(spark, docs, crowd=5))
+
+
+def test_common_phrases_are_dealt_out():
+    ids, texts = zip(*common_phrase_texts())
+    docs, passages = pa.table({"doc_id": ids, "text": texts}), Passages(13)
+    keys, _ = passages(docs)
+    passages.repeated(np.full(len(keys), 1_000_000, np.uint32), np.array(ids))
+    assert np.unique(passages.shard_key, return_counts=True)[1].max() == 1 and passages.runs.max() == 1
+
+
 def test_automaton_knows_the_smallest_owner():
     rnd, texts, automaton = random.Random(2), {}, SuffixAutomaton()
     for owner in (5, 3, 9, 1, 7):

@@ -2,7 +2,7 @@
 
 Every run of ``width`` words is assigned to the smallest hash among the five-word runs in it, which equal
 runs share. Runs whose hash occurs in one document only can't repeat and are done. The others are dealt by
-that hash into shards. A task builds the suffix automaton of its shard's distinct passages, each state
+that hash into shards, or by the hash of the whole run where very many passages share the smaller one. A task builds the suffix automaton of its shard's distinct passages, each state
 knowing the smallest document that holds it, and streams the passages through it for matching statistics.
 """
 
@@ -22,6 +22,8 @@ from weeklycast.session import checkpoint_root
 
 KEY_WORDS = 5
 SHARDS_PER_PART = 4
+#: Stretches of passages under one key from which its runs are dealt one by one.
+CROWD = 10_000
 NOBODY = 1 << 62
 
 
@@ -93,8 +95,8 @@ class SuffixAutomaton:
 class Passages:
     """The runs of ``width`` words in a block's documents and the keys that equal runs share."""
 
-    def __init__(self, width: int):
-        self.width, self.hasher = width, WordHasher(lower=False)
+    def __init__(self, width: int, crowd: int = CROWD):
+        self.width, self.crowd, self.hasher = width, crowd, WordHasher(lower=False)
 
     def read(self, docs: pa.Table) -> None:
         self.words, self.at = self.hasher(docs["text"].combine_chunks())
@@ -112,35 +114,48 @@ class Passages:
         self.fresh[1:] = (self.key[1:] != self.key[:-1]) | (self.doc[1:] != self.doc[:-1])
 
     def __call__(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and how many stretches of passages they have.
+
+        A stretch is as many runs as can share one place of a key, so long passages, where the key recurs, count
+        by their length.
+        """
         self.read(docs)
-        return np.unique(self.key[self.fresh], return_counts=True)
+        at = np.arange(len(self.key))
+        nth = at - np.maximum.accumulate(np.where(self.fresh, at, 0))
+        return np.unique(self.key[nth % (self.width - KEY_WORDS + 1) == 0], return_counts=True)
 
     def repeated(self, totals: np.ndarray, ids: np.ndarray) -> None:
-        """Find the distinct passages, adjacent runs with one key, whose key has a total of two or more."""
+        """Find the distinct passages, adjacent runs with one key, whose key has a total of two or more.
+
+        Runs under a crowded key are passages of their own, and the hash of the whole run is their key.
+        """
         keys, place = np.unique(self.key, return_inverse=True)
-        self.shared = np.flatnonzero(totals[place] > 1) if len(keys) else np.zeros(0, np.int64)
-        begin = self.shared[self.fresh[self.shared]]
-        self.passage = np.cumsum(self.fresh[self.shared]) - 1
+        total = totals[place] if len(keys) else np.zeros(0, np.uint32)
+        self.shared = np.flatnonzero(total > 1)
+        whole = window_hashes(self.words, self.at, self.width)[0][self.shared]
+        crowded = total[self.shared] > self.crowd
+        key, fresh = np.where(crowded, whole, self.key[self.shared]), self.fresh[self.shared] | crowded
+        first = np.flatnonzero(fresh)
+        begin = self.shared[first]
+        self.passage = np.cumsum(fresh) - 1
         runs = np.bincount(self.passage, minlength=len(begin))
-        self.nth = np.arange(len(self.shared)) - (np.cumsum(runs) - runs)[self.passage]
-        whole, whole_at = window_hashes(self.words, self.at, self.width)
+        self.nth = np.arange(len(self.shared)) - first[self.passage]
         # The tag covers every run of the passage and its place.
-        placed = mix(whole[self.shared] + mix(self.nth.astype(np.uint64) + np.uint64(1)))
-        tag = mix(np.add.reduceat(placed, np.cumsum(runs) - runs)) if len(begin) else placed
-        order = np.stack([self.key[begin], tag])
+        tag = mix(np.add.reduceat(mix(whole + mix(self.nth.astype(np.uint64) + np.uint64(1))), first)) if len(first) else whole
+        order = np.stack([key[first], tag])
         _, sample, self.same = np.unique(order, axis=1, return_index=True, return_inverse=True)
         self.same = self.same.ravel()
         self.tag, self.begin, self.runs = tag[sample], self.start[begin[sample]], runs[sample]
-        self.shard_key = self.key[begin[sample]]
+        self.shard_key = key[first[sample]]
         self.owner = np.full(len(sample), NOBODY)
         np.minimum.at(self.owner, self.same, ids[self.doc[begin]])
 
 
-def _ask(width: int, shards: int):
+def _ask(width: int, shards: int, crowd: int):
     """From a block and its totals to the distinct repeated passages, a row for each shard."""
 
     def ask(block: pa.Table, answer: pa.Table) -> pa.Table:
-        docs, found = documents_in(block["payload"][0].as_py()), Passages(width)
+        docs, found = documents_in(block["payload"][0].as_py()), Passages(width, crowd)
         found.read(docs)
         found.repeated(totals_of(answer)[0], docs["doc_id"].fill_null(NOBODY).to_numpy())
         dealt = ((found.shard_key >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
@@ -186,11 +201,11 @@ def _match(width: int):
     return match
 
 
-def _remove(width: int):
+def _remove(width: int, crowd: int):
     """From a block with totals and owners to its documents without repeated passages."""
 
     def remove(block: pa.Table, answer: pa.Table) -> pa.Table:
-        docs, found = documents_in(block["payload"][0].as_py()), Passages(width)
+        docs, found = documents_in(block["payload"][0].as_py()), Passages(width, crowd)
         ids = docs["doc_id"].fill_null(NOBODY).to_numpy()
         found.read(docs)
         found.repeated(totals_of(answer.filter(pc.is_null(answer["owners"])))[0], ids)
@@ -213,21 +228,22 @@ def _remove(width: int):
     return remove
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 13) -> DataFrame:
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 13, crowd: int = CROWD) -> DataFrame:
     """Documents without the words of runs that a document with a smaller id also has.
 
     A run is ``width`` words in a row, exactly as written, between ASCII white space. Runs are looked up in
     the input, not in what is left of it; repeats within one document stay. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``text``, the kept words joined by single spaces. Null texts have none. A null
-    id counts as larger than all others; rows with the same id take nothing from each other.
+    id counts as larger than all others; rows with the same id take nothing from each other. ``crowd`` bounds the
+    passages that meet in one task for sharing a phrase; it doesn't change the result.
     """
     checkpoint_root(spark)
     blocks = pack_blocks(docs.select("doc_id", "text", F.lit(0).alias("role")))
     totals = tally(blocks, lambda: Passages(width)).where("block is not null").select("block", "part", "totals").checkpoint()
     shards = SHARDS_PER_PART * (1 + (totals.agg(F.max("part")).first()[0] or 0))
     schema = "shard long, block long, words binary, codes binary, tags binary, lengths binary, owners binary"
-    asked = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_ask(width, shards), schema)
+    asked = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_ask(width, shards, crowd), schema)
     owners = asked.groupBy("shard").applyInArrow(_match(width), "block long, part long, owners binary")
     answers = totals.withColumn("owners", F.lit(None).cast("binary")).unionByName(owners, allowMissingColumns=True)
     schema = "doc_id long, n_words long, n_removed long, text string"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(width), schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(width, crowd), schema)
