@@ -155,6 +155,18 @@ def test_chunks_encode_like_whole_texts():
     assert list(encoder.encode(texts)) == [encoder.whole(t) for t in texts]
 
 
+def test_added_token_in_texts():
+    from tokenizers import Tokenizer
+
+    folder, rnd = os.environ["TOKENIZER_DIR"], random.Random(3)
+    model = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoder = ChunkEncoder(read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    parts = [" ", "  ", "\n", "a", "b'll", "é", "<|endoftext|>", "<|endoftext|>", "<|endoftext", "|>"]
+    texts = ["one<|endoftext|>two", "one <|endoftext|> two", *("".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(1000))]
+    wanted = [b"".join(x.to_bytes(4, "little") for x in model.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert list(encoder.encode(texts)) == wanted
+
+
 def test_plan_fills_sequences_exactly():
     plan = plan_packing({10: 3, 6: 4, 4: 5, 3: 2}, 10)
     used = Counter()

@@ -24,6 +24,8 @@ from weeklycast.llm.words import slices
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first long, last long, base_sequence long, offset long"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The tokenizer's added token. It has the id after the last rank and is that one token wherever it stands in a text.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class ChunkEncoder:
@@ -37,15 +39,17 @@ class ChunkEncoder:
     def __init__(self, ranks: dict[bytes, int], limit: int = 600_000):
         import tiktoken
 
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        added = max(ranks.values()) + 1
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: added})
+        self.sizes = np.zeros(added + 1, np.int64)
+        self.sizes[added] = len(END_OF_TEXT)
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
         self.known: dict[str, bytes | None] = {}
         self.limit = limit
 
     def whole(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the ids of chunks, found by encoding all of them as one text."""
@@ -53,7 +57,7 @@ class ChunkEncoder:
         self.known.update(dict.fromkeys(chunks))
         if not plain:
             return
-        ids = self.encoding.encode_to_numpy(" " + " ".join(plain), disallowed_special=())
+        ids = self.encoding.encode_to_numpy(" " + " ".join(plain), allowed_special="all")
         ends = np.cumsum([len(c.encode()) + 1 for c in plain])
         stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
         raw = ids.astype("<u4").tobytes()
@@ -85,7 +89,8 @@ def token_pieces(docs: DataFrame, ranks_path: str, max_length: int = 1024, end_i
 
     Each document ends with ``end_id``; a null text counts as empty and is that one token. Only longer
     documents are cut, and then only the first piece may be shorter than ``max_length``. The checksum is
-    over the piece's ids as little-endian 32-bit numbers. Text that looks like a special token is text.
+    over the piece's ids as little-endian 32-bit numbers. ``<|endoftext|>`` in a text is
+    one token, as the tokenizer has it.
     """
     end = np.array([end_id], "<u4").tobytes()
     ranks = read_ranks(ranks_path)
