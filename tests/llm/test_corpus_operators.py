@@ -68,6 +68,15 @@ def test_languages_of_held_out_texts(docs, nothing):
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_dictionaries_use_all_parts_of_all_texts(spark):
+    # Made-up texts: two short ones, and long ones that change their only word halfway.
+    rows = [("aa", "first " * 1000 + "last"), ("aa", "second " * 1000 + "end")]
+    rows += [("bb", f"{a} " * 10_000 + f"{b} " * 10_000) for a, b in (("one", "two"), ("six", "ten"))]
+    found = language_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert set(found["aa"].split()) == {b"first", b"last", b"second", b"end"}
+    assert {b"one", b"two", b"six", b"ten"} <= set(found["bb"].split()) and len(found["bb"]) <= 100_002
+
+
 def test_repeated_runs_of_lines(spark, nothing):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nq\nb"), (4, None), (5, "a\nb\nc\nd"), (6, ""), (7, "m\nn\no\nm\nn\no")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_removed", F.lit("replaced"))

@@ -23,30 +23,49 @@ def _letters(text: str) -> bytes:
     return text.lower().encode().translate(None, _NO_LETTERS)
 
 
-def language_dictionaries(
-    labelled: DataFrame, dictionary_bytes: int = 100_000, texts: int = 192, text_chars: int = 4_000
-) -> dict[str, bytes]:
+def _piece_length(lengths: list[int], total: int) -> int:
+    """The longest pieces that texts of these lengths can each give, shorter texts whole, within a total."""
+    lengths = sorted(lengths)
+    for i, length in enumerate(lengths):
+        if length * (len(lengths) - i) > total:
+            return total // (len(lengths) - i)
+        total -= length
+    return lengths[-1]
+
+
+def language_dictionaries(labelled: DataFrame, dictionary_chars: int = 100_000, texts: int = 192) -> dict[str, bytes]:
     """One dictionary per non-null ``lang`` from a bounded sample of the labelled texts.
 
-    The sample holds at most ``texts`` different texts of a language, picked by hash over all rows,
-    and at most ``text_chars`` characters of each. Only this sample reaches the driver. A language
+    The sample holds at most ``texts`` different texts of a language, picked by hash over all rows. All of them
+    are used: whole if they have ``dictionary_chars`` characters together, else the longer ones give a piece each, all
+    of one length, from a place that is picked by hash too. Only these pieces reach the driver. A language
     without any letters in its sample gets no dictionary.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
     tag = F.xxhash64("text")
-    picked = labelled.groupBy("lang", F.pmod(tag, F.lit(texts)).alias("slot")).agg(F.min(tag).alias("tag"))
-    chosen = [r.tag for r in picked.select("tag").distinct().collect()]
+    picked = labelled.groupBy("lang", F.pmod(tag, F.lit(texts)).alias("slot")).agg(F.min(F.struct(tag.alias("tag"), F.length("text").alias("n"))).alias("text"))
+    sample: dict[str, dict[int, int]] = {}
+    for r in picked.select("lang", "text.*").collect():
+        sample.setdefault(r.lang, {})[r.tag] = r.n
+    pieces = []
+    for lang, lengths in sample.items():
+        most = _piece_length(list(lengths.values()), dictionary_chars)
+        start = F.pmod(F.xxhash64(tag), F.greatest(F.length("text") - most, F.lit(0)) + 1).cast("int") + 1
+        pieces.append(F.when((F.col("lang") == lang) & tag.isin(list(lengths)), F.col("text").substr(start, F.lit(most))))
+    if not pieces:
+        return {}
     rows = (
-        labelled.where(tag.isin(chosen))
-        .groupBy("lang", tag.alias("tag"))
-        .agg(F.first(F.substring("text", 1, text_chars)).alias("text"))
+        labelled.select("lang", tag.alias("tag"), F.coalesce(*pieces).alias("piece"))
+        .where("piece is not null")
+        .groupBy("lang", "tag")
+        .agg(F.first("piece").alias("piece"))
         .orderBy("lang", "tag")
         .collect()
     )
     found: dict[str, bytes] = {}
     for r in rows:
-        found[r.lang] = found.get(r.lang, b"") + _letters(r.text) + b" "
-    return {lang: data[:dictionary_bytes] for lang, data in found.items() if len(data) >= 8}
+        found[r.lang] = found.get(r.lang, b"") + _letters(r.piece) + b" "
+    return {lang: data for lang, data in found.items() if len(data) >= 8}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.001) -> DataFrame:
