@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weeklycast.llm.benchmark_leaks import find_leaks
 from weeklycast.llm.fingerprints import edited_fingerprints
+from weeklycast.llm.hard_negatives import mine_hard_negatives
 from weeklycast.llm.language_model import score_texts
 from weeklycast.llm.languages import identify_languages, language_dictionaries
 from weeklycast.llm.line_runs import drop_repeated_lines
@@ -14,6 +15,20 @@ from weeklycast.llm.near_duplicates import near_duplicate_groups
 from weeklycast.llm.packing import pack_documents
 from weeklycast.llm.quality import score_quality, train_quality
 from weeklycast.llm.repeated_passages import remove_repeated_passages
+from weeklycast.llm.url_filters import judge_urls
+from weeklycast.llm.vector_codes import codebooks_checksum, compress_vectors, with_label_errors
+from weeklycast.session import checkpoint_root
+
+#: Hosts, with the paths below which a rule holds, that are always taken or left out.
+HOST_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+#: Addresses of pages that hold forms, lists or files rather than texts.
+PATTERN_RULES = [
+    (pattern, "block")
+    for pattern in (
+        "*/login^", "*/signin^", "*/register^", "*/logout^", "*/cart^", "*/checkout^", "*/wp-admin/*", "*/wp-login.php^", "*/search?*", "*/tag/*",
+        "*/calendar/*", "*^sessionid=*", "*^phpsessid=*", "*^replytocom=*", "*.jpg^", "*.png^", "*.gif^", "*.zip^", "*.exe^", "*.mp4^", "*.css^", "*.js^",
+    )
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +92,25 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited form, with their likeness."""
     return edited_fingerprints(spark, _table(spark, tables_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector.
+
+    Every seventh vector gets another label first, which stands in for labelling errors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(spark, _table(spark, tables_dir, "embeddings").withColumn("label", label), "vec_id % 50 = 0")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors with their errors, and a checksum of the codebooks."""
+    codes, books = compress_vectors(spark, _table(spark, tables_dir, "embeddings"))
+    return with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(codebooks_checksum(books)).alias("codebooks_sha256"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to take, by host rules and, where none fits, by patterns of addresses without text."""
+    checkpoint_root(spark)
+    rules = spark.createDataFrame(HOST_RULES + PATTERN_RULES, "rule string, verdict string")
+    return judge_urls(_table(spark, tables_dir, "pages"), rules)
