@@ -28,7 +28,7 @@ KEPT_CELLS = 1 << 18
 
 
 class NearestEntries:
-    """The nearest entry of one codebook for many parts at once, lower numbers first among equals."""
+    """The nearest entry of one codebook, which has some, for many parts at once; lower numbers first among equals."""
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
@@ -126,7 +126,7 @@ def compress_vectors(
     books = learn_codebooks(rows, parts, entries, rounds)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest = [NearestEntries(book) for book in books]
+        nearest = [NearestEntries(book) for book in books if book.size]
         for batch in batches:
             if len(batch):
                 found = [find(values) for find, values in zip(nearest, _parts_of(batch.column(2), parts))]
