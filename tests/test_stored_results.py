@@ -1,13 +1,17 @@
 """Stored results stay trustworthy: keys come back exactly, earlier results stay readable, new lines count."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from weeklycast.functions import exact_sum
-from weeklycast.plans import ingest
+from weeklycast.plans import ingest, panels, store_sales
 from weeklycast.plans.forecasts import panel_content, write_headed_csv
 from weeklycast.session import work_path
 from weeklycast.sources.csv_lines import field_count, split_fields
+from weeklycast.sources.keyed import KeyedTable
 from weeklycast.sources.store import replace_table
+from weeklycast.streaming import invoices as streams
 
 
 def test_csv_keeps_spaces_in_keys(spark, tmp_path):
@@ -34,6 +38,39 @@ def test_money_sums_take_nan_and_fractions(spark):
     assert rows.agg(exact_sum("v")).first()[0] == 0.254
 
 
+def test_every_job_sums_fractions_of_a_cent(spark, tmp_path):
+    # Made-up lines of one store and day, one of them without a usable amount.
+    rows = [(f"L{i}", "01/02/2024", 1, 7, 1, v, dt.datetime(2024, 1, 3 + i)) for i, v in enumerate([0.125, 0.125, 0.004, float("nan"), None])]
+    schema = "invoice_line_no string, date string, store_number long, item_number long, bottles_sold int, sale_dollars double, received_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "parts"))
+    [part] = (tmp_path / "parts").glob("*.parquet")
+    part.rename(tmp_path / "invoice_lines.parquet")
+    jobs = [store_sales.daily_sales, store_sales.weekly_sales, panels.weekly_panel, ingest.refresh_weekly_panel, ingest.weekly_panel_current_versions]
+    jobs += [streams.stream_weekly_store_sales, streams.stream_daily_sales, streams.stream_weekly_panel, streams.stream_weekly_sales_watermark]
+    assert {job.__name__: job(spark, str(tmp_path)).first()["total_sales"] for job in jobs} == {job.__name__: 0.254 for job in jobs}
+
+
+def test_lines_received_earlier_are_loaded_when_their_file_comes(spark, small, tmp_path):
+    lines, drop = spark.read.parquet(f"{small}/invoice_lines.parquet"), f"{tmp_path}/invoice_lines.parquet"
+    late = lines.where("store_number is not null").orderBy("received_at").limit(1)
+    lines.join(late.select("invoice_line_no"), "invoice_line_no", "left_anti").write.parquet(drop)
+    before = ingest.load_invoice_lines(spark, str(tmp_path)).count()
+    late.withColumn("date", F.lit("01/02/2024")).write.mode("append").parquet(drop)
+    spark.catalog.refreshByPath(drop)
+    assert ingest.load_invoice_lines(spark, str(tmp_path)).count() == before + 1
+
+
+def test_a_small_upsert_leaves_other_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", "at", buckets=16)
+    table.upsert(spark.range(200).withColumn("at", F.lit(1)))
+    first = table.latest().places
+    table.upsert(spark.createDataFrame([(3, 2), (3, 0), (500, 1)], "id long, at int"), sources=spark.range(1))
+    second = table.latest().places
+    assert 1 <= sum(a != b for a, b in zip(first, second)) <= 2
+    found = {r.id: r["at"] for r in table.read().collect()}
+    assert len(found) == 201 == table.read().count() and found[3] == 2 and found[4] == 1 == table.sources().count()
+
+
 def test_fields_of_odd_lines(spark):
     lines = {'a,"b, ""c""",d': 3, 'a,5" pipe,3" pipe,d': 4, 'a,"cut, short, here': 2, "": 1, ",".join("x" * 70): 70}
     rows = spark.createDataFrame([(x,) for x in lines], "line string")

@@ -8,13 +8,15 @@ from weeklycast.functions.dates import (
     week_start,
 )
 from weeklycast.functions.noise import gap_noise, uniform_noise
-from weeklycast.functions.sums import exact_sum
+from weeklycast.functions.sums import exact_sum, from_units, money_units
 
 __all__ = [
     "calendar_parts",
     "day_of_week",
     "exact_sum",
+    "from_units",
     "gap_noise",
+    "money_units",
     "parse_iso_date",
     "parse_us_date",
     "uniform_noise",

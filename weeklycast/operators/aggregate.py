@@ -28,14 +28,14 @@ def daily_sales(lines: DataFrame, key: str = "store_number", date_col: str = "da
 
 def weekly_sales(dated: DataFrame, key: str | Column = "store_number", date_col: str = "sale_date",
                  value: str = "sale_dollars", value_name: str = "total_sales",
-                 week_name: str = "week_start", scale: int | None = 100) -> DataFrame:
+                 week_name: str = "week_start", money: bool = True) -> DataFrame:
     """Sum per key and Sunday-start week of rows with a valid date; 0 when all values are null.
 
-    ``scale`` sums exactly in units of ``1/scale``; None sums integers as they are.
+    ``money`` values are summed exactly, with fractions of a cent; others are integers, summed as they are.
     """
     total = (
-        exact_sum(value, zero_if_empty=True, scale=scale)
-        if scale
+        exact_sum(value, zero_if_empty=True)
+        if money
         else F.coalesce(F.sum(value), F.lit(0)).cast("double")
     )
     key_col = F.col(key) if isinstance(key, str) else key

@@ -88,7 +88,7 @@ WEEKLY_CATEGORY_PANEL_SQL = _panel_sql(
 def item_units_panel(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Weekly bottles sold per product, gap-free over the products still selling."""
     weekly = weekly_sales(_dated_lines(spark, tables_dir, "item_number", "bottles_sold"), key="item_number",
-                          value="bottles_sold", value_name="total_units", scale=None)
+                          value="bottles_sold", value_name="total_units", money=False)
     return complete_panel(weekly, "item_number", "total_units", seed=seed)
 
 
@@ -105,7 +105,7 @@ def store_item_units_panel(spark: SparkSession, tables_dir: str, seed: int = SEE
         "unique_id", F.concat(F.lit("S"), F.col("store_number").cast("string"), F.lit("-I"),
                               F.col("item_number").cast("string"))
     )
-    weekly = weekly_sales(keyed, key="unique_id", value="bottles_sold", value_name="base_units", scale=None)
+    weekly = weekly_sales(keyed, key="unique_id", value="bottles_sold", value_name="base_units", money=False)
     return complete_panel(weekly, "unique_id", "base_units", seed=seed)
 
 

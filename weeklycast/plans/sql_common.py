@@ -29,5 +29,5 @@ def noise_sql(seed: int, *parts: str) -> str:
 
 
 def money_sum_sql(x: str) -> str:
-    """Exact sum in whole cents, as the jobs compute it."""
-    return f"(sum(CAST(round({x} * 100) AS BIGINT)) / 100.0)"
+    """Exact sum in whole ten-thousandths, as the jobs compute it."""
+    return f"(sum(CAST(round({x} * 10000) AS BIGINT)) / 10000.0)"
