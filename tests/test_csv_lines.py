@@ -36,6 +36,19 @@ def test_quarantine_reasons_and_accounting(spark):
     assert ok + len(bad) + 1 == len(LINES)
 
 
+def test_files_with_their_own_headers(spark):
+    names = HEADER.split(",")
+    backwards, fields = ",".join(reversed(names)), GOOD.split(",")
+    files = {"a.csv": [HEADER, GOOD, backwards], "b.csv": [backwards, ",".join(reversed(fields)), HEADER], "c.csv": [",".join(names[:3]), "INV-9,07/02/2018,7", GOOD]}
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)] + [("headless.csv", 2, GOOD)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    read = {r.file_name: r for r in csv_lines.read_sales_lines(lines).collect()}
+    assert read["a.csv"][2:] == read["b.csv"][2:] and read["c.csv"].store_number == 7 and read["c.csv"].city is None and len(read) == 3
+    # Another file's header is no header here, just a line whose numbers can't be read.
+    bad = {(r.file_name, r.line_no): r.reason for r in csv_lines.quarantined_lines(lines).collect()}
+    assert bad == {("a.csv", 3): "bad_number", ("b.csv", 3): "bad_number", ("c.csv", 3): "field_count", ("headless.csv", 2): "field_count"}
+
+
 def test_header_names(spark):
     names = {r["position"]: r["column_name"] for r in csv_lines.header_names(_lines(spark)).collect()}
     assert names[1] == "invoice_item_number" and names[15] == "bottle_volume_ml" and names[19] == "sale_dollars"

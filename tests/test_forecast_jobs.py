@@ -114,10 +114,10 @@ def test_model_comparison_against_brute_force(spark):
         assert r["best_model"] in ("auto_arima", "seasonal_naive", "drift")
 
 
-def test_register_table_publishes_for_sql(spark):
-    from weeklycast.sources import register_table
+def test_published_table_answers_sql(spark, tmp_path):
+    from weeklycast.sources import publish_table
 
-    register_table(_toy_panel(spark), "toy_panel")
+    publish_table(_toy_panel(spark), "toy_panel", str(tmp_path))
     assert spark.sql("SELECT count(DISTINCT k) FROM toy_panel").collect()[0][0] == 2
 
 

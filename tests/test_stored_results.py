@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from weeklycast.functions import exact_sum
 from weeklycast.plans import ingest, panels, store_sales
-from weeklycast.plans.forecasts import panel_content, write_headed_csv
+from weeklycast.plans.forecasts import panel_content
 from weeklycast.session import work_path
 from weeklycast.sources.csv_lines import field_count, split_fields
 from weeklycast.sources.keyed import KeyedTable
+from weeklycast.sources.panel_csv import write_headed_csv
 from weeklycast.sources.store import replace_table
+from weeklycast.sources.tables import publish_table
 from weeklycast.streaming import invoices as streams
 
 
@@ -20,6 +22,18 @@ def test_csv_keeps_spaces_in_keys(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_earlier_csv_results_stay_readable(spark, tmp_path):
+    first = write_headed_csv(spark.range(3), str(tmp_path))
+    assert (write_headed_csv(spark.range(5), str(tmp_path)).count(), first.count()) == (5, 3)
+
+
+def test_publishing_replaces_a_name(spark, tmp_path):
+    spark.range(4).write.saveAsTable("published_before", path=str(tmp_path / "old"))
+    for rows in (spark.range(3), spark.range(5).withColumn("more", F.lit("x")), spark.range(2)):
+        publish_table(rows, "published_before", str(tmp_path / "new"))
+        assert sorted(map(tuple, spark.sql("SELECT * FROM published_before").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_earlier_results_stay_readable(spark):
     path = work_path(spark, "stored_results_test")
     first = replace_table(spark.range(3), path)

@@ -21,6 +21,7 @@ from weeklycast.operators.forecast import ModelSettings, fit_models, forecast_se
 from weeklycast.operators.series import future_dates, future_regressors
 from weeklycast.plans import panels, unit_demand
 from weeklycast.session import job_path, read_if_exists, work_path
+from weeklycast.sources.panel_csv import write_headed_csv
 from weeklycast.sources.store import replace_table
 
 HORIZON = 18
@@ -32,16 +33,6 @@ def _fingerprint(*parts: object) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
-def write_headed_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a headed CSV folder (ISO dates, empty nulls, no row names), replacing earlier output,
-    and return it read back with the same schema."""
-    schema = df.schema
-    # Spark trims text fields unless told not to, and keys have to come back as they are.
-    options = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(**options).csv(path)
-    return df.sparkSession.read.schema(schema).options(**options).csv(path)
-
-
 def panel_content(panel: DataFrame) -> str:
     """A fingerprint of a panel's rows that doesn't depend on their order."""
     row = F.xxhash64(*panel.columns)
@@ -61,7 +52,6 @@ def resumable_forecast(spark: SparkSession, name: str, run_id: str, history: Dat
     at the end of each, and what is committed before a stop is kept.
     """
     base = work_path(spark, name, run_id)
-    csv_path = f"{base}/csv"
     group_of = F.pmod(F.xxhash64(settings.key), F.lit(groups))
     paths = [f"{base}/fitted/group={g}" for g in range(groups)]
 
@@ -80,7 +70,7 @@ def resumable_forecast(spark: SparkSession, name: str, run_id: str, history: Dat
     key_type = history.schema[settings.key].dataType.simpleString()
     schema = f"{settings.key} {key_type}, {settings.date} date, forecast double"
     result = spark.read.schema(schema).parquet(*paths)
-    return write_headed_csv(result, csv_path)
+    return write_headed_csv(result, base)
 
 
 def _future(panel: DataFrame, key: str, horizon: int, start_offset: int, seed: int) -> DataFrame:

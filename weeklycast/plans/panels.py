@@ -10,7 +10,7 @@ from weeklycast.operators.panel import complete_panel, materialize
 from weeklycast.plans.sql_common import US_DATE_SQL, money_sum_sql, noise_sql, week_start_sql
 from weeklycast.session import job_path
 from weeklycast.sources.store import replace_table
-from weeklycast.sources.tables import read_table
+from weeklycast.sources.tables import publish_table, read_table
 
 SEED = 42
 
@@ -32,6 +32,11 @@ def weekly_panel(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
     return replace_table(store_panel(spark, tables_dir, seed), job_path(spark, "weekly_panel", tables_dir, seed))
 
 
+def publish_weekly_panel(spark: SparkSession, tables_dir: str, name: str = "weekly_panel") -> DataFrame:
+    """Publish the weekly store panel under ``name`` for later steps and analysts; returns what the name now holds."""
+    return publish_table(store_panel(spark, tables_dir), name, job_path(spark, "published", name))
+
+
 def _panel_sql(key_expr: str, value_expr: str, where: str = "TRUE", seed: int = SEED,
                key: str = "store_number", value: str = "total_sales", integer_sum: bool = False) -> str:
     """DuckDB statement of the panel rules over invoice_lines for one key and value."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from weeklycast.operators.forecast import REGRESSORS, ModelSettings, forecast_se
 from weeklycast.operators.series import future_dates, future_regressors
 from weeklycast.plans import forecasts, panels
 from weeklycast.session import job_path
+from weeklycast.sources.panel_csv import write_headed_csv
 from weeklycast.sources.store import replace_table
 from weeklycast.sources.tables import read_table
 
@@ -46,8 +45,8 @@ def forecast_intervals(spark: SparkSession, tables_dir: str, horizon: int = HORI
     step = F.row_number().over(Window.partitionBy("store_number").orderBy("date"))
     side = lambda sign, share: F.col("forecast") + sign * INTERVALS[share] * F.col("forecast_error")
     bounds = [side(sign, share).alias(f"{name}_{share}") for share in INTERVALS for sign, name in ((-1, "lower"), (1, "upper"))]
-    path = f"{job_path(spark, 'forecast_intervals', tables_dir, horizon)}/{uuid.uuid4().hex}"
-    return forecasts.write_headed_csv(found.select("store_number", step.alias("step"), "date", "forecast", *bounds), path)
+    path = job_path(spark, 'forecast_intervals', tables_dir, horizon)
+    return write_headed_csv(found.select("store_number", step.alias("step"), "date", "forecast", *bounds), path)
 
 
 def whole_cases(demand: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -155,6 +154,6 @@ def forecast_reconciliation(spark: SparkSession, tables_dir: str, horizon: int =
         found.where("node = 'T'").select("step", "base"),
     ).join(found.where("node = 'T'").select("step", "date"), "step")
     number = F.expr("substring(category, 2)").try_cast("bigint")
-    path = f"{job_path(spark, 'reconciled_forecasts', tables_dir, horizon)}/{uuid.uuid4().hex}"
-    return forecasts.write_headed_csv(
+    path = job_path(spark, 'reconciled_forecasts', tables_dir, horizon)
+    return write_headed_csv(
         result.select("level", number.alias("category_number"), "unique_id", "step", "date", "base_forecast", "forecast"), path)

@@ -6,7 +6,7 @@ from weeklycast.sources.tables import (
     STORE_DIRECTORY_SCHEMA,
     UNIT_DEMAND_SCHEMA,
     read_table,
-    register_table,
+    publish_table,
 )
 
 __all__ = [
@@ -15,5 +15,5 @@ __all__ = [
     "STORE_DIRECTORY_SCHEMA",
     "UNIT_DEMAND_SCHEMA",
     "read_table",
-    "register_table",
+    "publish_table",
 ]

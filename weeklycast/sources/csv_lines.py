@@ -6,10 +6,8 @@ quotes and reads a doubled quote as one quote), checked, typed and mapped to col
 normalized header names. Lines that cannot be read are set aside with the first reason
 that applies: ``empty``, ``header``, ``field_count`` or ``bad_number``.
 
-Each line is parsed once by Spark's CSV parser (``from_csv``) with the column names of its
-file's header; no Python runs per line. Header texts are one per file and normally all the
-same, so only the distinct texts are read on the driver; files with a different layout are
-parsed with their own names.
+Each line is parsed once by Spark's CSV parser (``from_csv``), and its fields are picked by their
+place in its own file's header; no Python runs per line.
 """
 
 from __future__ import annotations
@@ -34,6 +32,8 @@ DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]|"")*+(?:"(?=,|$)|$)'
 # A comma with an even number of quotes after it, so outside quoted fields of a well-formed line.
 OUTER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: With more files than this, lines and headers are joined by a shuffle instead of sending the headers to all tasks.
+SENT_HEADERS = 100_000
 # Standard CSV quoting: a doubled quote inside a quoted field stands for one quote.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -75,77 +75,59 @@ def header_names(lines: DataFrame) -> DataFrame:
                         .alias("column_name")).distinct()
 
 
-def _python_fields(text: str) -> list[str]:
-    import csv
+def _layout(header: Column) -> Column:
+    """What a file's header says: its ``text``, the number of ``fields``, and the ``places`` of the sales columns, 0 for missing ones."""
+    names = F.when(header == "", F.array().cast("array<string>")).otherwise(F.transform(split_fields(header), normalize_name))
+    places = lambda found: F.array(*(F.array_position(found, name).cast("int") for name, _ in SALES_COLUMNS))
+    return F.struct(header.alias("text"), F.size(names).alias("fields"), places(names).alias("places"),
+                    ((F.size(F.array_distinct(names)) < F.size(names)) | F.array_contains(names, "")).alias("bad"))
 
-    return next(csv.reader([text])) if text else []
 
+def _with_layout(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Data lines with the ``layout`` of their own file's header, and the most fields that any header has.
 
-def _python_name(raw: str) -> str:
-    import re
-
-    return re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", raw.lower()))
+    If all files have the same header, it is put in as a constant; else each file's layout is joined to its lines.
+    """
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(_layout(F.min("line")).alias("layout"))
+    layout = F.col("layout")
+    seen = headers.agg(F.min(layout["text"]).alias("low"), F.max(layout["text"]).alias("high"), F.max(layout["fields"]).alias("fields"),
+                       F.max(layout["bad"]).alias("bad"), F.count(F.lit(1)).alias("files")).first()
+    if seen.bad:
+        raise ValueError("a CSV header has colliding or empty column names")
+    data = lines.where(F.col("line_no") != 1)
+    if seen.low is not None and seen.low == seen.high:
+        return data.withColumn("layout", _layout(F.lit(seen.low))), seen.fields
+    return data.join(F.broadcast(headers) if seen.files <= SENT_HEADERS else headers, "file_name", "left"), seen.fields or 0
 
 
-def header_layouts(lines: DataFrame) -> dict[str, tuple[str, ...]]:
-    """Each distinct header text of the files with its normalized column names.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their typed fields and the reason they are set aside (null when readable).
 
-    Header texts are one per file and in practice all alike, so only the few distinct texts
-    reach the driver.
+    A file without a first line has no columns, so none of its lines can be read.
     """
-    texts = [r["line"] for r in lines.where(F.col("line_no") == 1).select("line").distinct().collect()]
-    return {t: tuple(_python_name(f) for f in _python_fields(t)) for t in texts}
-
-
-def _classified_for_layout(data: DataFrame, names: tuple[str, ...], header_texts: list[str]) -> DataFrame:
-    wanted = [n for n, _ in SALES_COLUMNS]
-    # Parse each line once into a struct named by the file's header; absent columns stay null.
-    schema = ", ".join(f"`f{i}` string" for i in range(len(names)))
-    # The generator keeps the optimizer from copying the parse into every field reference.
-    parsed = data.select("file_name", "line_no", "line", field_count(F.col("line")).alias("__count"),
-                         F.inline(F.array(F.from_csv(F.col("line"), schema, _CSV_OPTIONS))))
-    index = {n: i for i, n in enumerate(names)}
-    values = {n: (F.col(f"f{index[n]}") if n in index else F.lit(None).cast("string")) for n in wanted}
-    values = {n: F.when(v != "", v) for n, v in values.items()}
+    data, most = _with_layout(lines)
+    columns = [f"f{i}" for i in range(max(1, most))]
+    # Each line is parsed once: the generator keeps the optimizer from copying the parse into every field reference.
+    parsed = data.select("file_name", "line_no", "line", "layout", field_count(F.col("line")).alias("count"),
+                         F.inline(F.array(F.from_csv("line", ", ".join(f"{c} string" for c in columns), _CSV_OPTIONS))))
+    parsed = parsed.withColumn("parts", F.array(*columns))
+    values = {}
+    for i, (name, _) in enumerate(SALES_COLUMNS):
+        value = F.get("parts", F.col("layout.places")[i] - 1)
+        values[name] = F.when(value != "", value)
     numbers_ok = F.lit(True)
-    for name, typ in SALES_COLUMNS:
-        if typ != "string":
-            v = values[name]
-            pattern = INTEGER_PATTERN if typ in ("int", "bigint") else DECIMAL_PATTERN
-            numbers_ok = numbers_ok & (v.isNull() | (v.rlike(pattern) & v.try_cast(typ).isNotNull()))
+    for name, kind in SALES_COLUMNS:
+        if kind != "string":
+            pattern = INTEGER_PATTERN if kind in ("int", "bigint") else DECIMAL_PATTERN
+            numbers_ok = numbers_ok & (values[name].isNull() | (values[name].rlike(pattern) & values[name].try_cast(kind).isNotNull()))
     reason = (
         F.when(F.col("line") == "", "empty")
-        .when(F.col("line").isin(header_texts), "header")
-        .when(F.col("__count") != len(names), "field_count")
+        .when(F.col("line") == F.col("layout.text"), "header")
+        .when(F.col("count") != F.coalesce("layout.fields", F.lit(0)), "field_count")
         .when(~numbers_ok, "bad_number")
     )
     return parsed.select("file_name", "line_no", "line", reason.alias("reason"),
-                         *[values[n].try_cast(t).alias(n) for n, t in SALES_COLUMNS])
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their typed fields and the reason they are set aside (null when readable)."""
-    layouts = header_layouts(lines)
-    data = lines.where(F.col("line_no") != 1)
-    by_names: dict[tuple[str, ...], list[str]] = {}
-    for text, names in layouts.items():
-        if len(set(names)) != len(names) or "" in names:
-            raise ValueError(f"CSV header has colliding or empty column names: {text!r}")
-        by_names.setdefault(names, []).append(text)
-    all_texts = list(layouts)
-    if len(by_names) <= 1:
-        names = next(iter(by_names), tuple(n for n, _ in SALES_COLUMNS))
-        return _classified_for_layout(data, names, all_texts)
-    parts = []
-    header_rows = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("__f"), F.col("line").alias("__h"))
-    for names, texts in by_names.items():
-        files = header_rows.where(F.col("__h").isin(texts)).select("__f")
-        subset = data.join(files, F.col("file_name") == F.col("__f"), "left_semi")
-        parts.append(_classified_for_layout(subset, names, all_texts))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                         *[values[name].try_cast(kind).alias(name) for name, kind in SALES_COLUMNS])
 
 
 def read_sales_lines(lines: DataFrame) -> DataFrame:

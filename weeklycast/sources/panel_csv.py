@@ -1,24 +1,24 @@
-"""Panel CSV folders: the hand-off format between the preparation and forecast jobs."""
+"""Headed CSV folders: the hand-off format between the preparation and forecast jobs and to other tools."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PANEL_SCHEMA = ("store_number bigint, date date, total_sales double, day int, month int, year int, "
-                "random_number double")
+from weeklycast.sources.store import replace_table
 
+# ISO dates. Spark trims text fields unless told not to, and keys have to come back as they are.
+OPTIONS = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def write_panel_csv(panel: DataFrame, path: str) -> None:
-    """Write a headed CSV folder: ISO dates, empty text for nulls, no row-name column, replacing
-    earlier output. Text is written exactly, leading and trailing spaces included."""
-    (panel.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
+def write_headed_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a headed CSV folder at ``path``/csv: empty text for nulls, no row-name column, replacing earlier output.
 
-def read_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed CSV folder with a known schema."""
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    Returns the rows as read back from it. They are stored beside it, so they stay readable when the next run
+    replaces the CSV files.
+    """
+    df.write.mode("overwrite").options(**OPTIONS).csv(f"{path}/csv")
+    return replace_table(df.sparkSession.read.schema(df.schema).options(**OPTIONS).csv(f"{path}/csv"), f"{path}/rows")
 
 
 def read_panel_csv(spark: SparkSession, path: str, text_columns: tuple[str, ...] = ("date",),

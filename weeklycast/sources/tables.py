@@ -7,6 +7,8 @@ filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 INVOICE_LINES_SCHEMA = (
@@ -56,7 +58,16 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
-def register_table(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` under ``name`` for SQL, replacing an earlier table of that name; nothing is copied."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` in a new folder under ``path`` and give it a catalog name, replacing what has that name.
+
+    Later queries, also those of other sessions on the same catalog, find the rows by ``name`` alone. The name switches
+    over in one step, and queries already running keep the rows they began with. A table of that name which
+    was not published like this is kept under another name.
+    """
+    spark, stored = df.sparkSession, f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(stored)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType not in ("VIEW", "TEMPORARY"):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{uuid.uuid4().hex}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{stored}`")
+    return spark.table(name)
