@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from weeklycast import __version__
 from weeklycast.operators.forecast import ModelSettings, fit_models, forecast_series
 from weeklycast.operators.series import future_dates, future_regressors
+from weeklycast.operators.smoothing import smoothed_forecasts
 from weeklycast.plans import panels, unit_demand
 from weeklycast.session import job_path, read_if_exists, work_path
 from weeklycast.sources.panel_csv import write_headed_csv
@@ -225,6 +226,11 @@ FROM s JOIN p ON p.store_number IS NOT DISTINCT FROM s.store_number AND p.date =
 """
 
 
+def forecast_smoothed(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Level and yearly pattern per store, both adapting week by week; stores with less than a year get no rows."""
+    return smoothed_forecasts(panels.store_panel(spark, tables_dir), "store_number", "total_sales", horizon)
+
+
 # ---------------------------------------------------------------------------------------
 # Hold-out evaluation
 # ---------------------------------------------------------------------------------------

@@ -18,16 +18,20 @@ NEAR_WEEKS = 6
 DEVIATIONS = 1.4826
 
 
-def price_changes(lines: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
-    """Weeks in which an item's average price moved by more than ``threshold`` since its last priced week.
+def weekly_prices(lines: DataFrame) -> DataFrame:
+    """Each item's average shelf price by week: ``item_number``, ``date`` and ``price``.
 
     Lines without an item, a valid date or a finite price above 0 don't count.
     """
     priced = with_sale_date(lines).where("item_number is not null and state_bottle_retail > 0").where(
         F.col("state_bottle_retail") < F.lit(float("inf")))
-    weekly = priced.groupBy("item_number", week_start("sale_date").alias("date")).agg(F.avg("state_bottle_retail").alias("price"))
+    return priced.groupBy("item_number", week_start("sale_date").alias("date")).agg(F.avg("state_bottle_retail").alias("price"))
+
+
+def price_changes(lines: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
+    """Weeks in which an item's average price moved by more than ``threshold`` since its last priced week."""
     order = Window.partitionBy("item_number").orderBy("date")
-    compared = weekly.select("*", F.lag("date").over(order).alias("previous_date"), F.lag("price").over(order).alias("previous_price"))
+    compared = weekly_prices(lines).select("*", F.lag("date").over(order).alias("previous_date"), F.lag("price").over(order).alias("previous_price"))
     change = F.col("price") / F.col("previous_price") - 1
     return compared.withColumn("change", change).where(F.abs(F.round("change", 6)) > threshold)
 
@@ -48,6 +52,35 @@ SELECT *, price / previous_price - 1 AS change FROM c WHERE abs(round(price / pr
 """
 
 
+def with_price_in_force(panel: DataFrame, prices: DataFrame) -> DataFrame:
+    """Panel rows with the ``price`` of the item's latest priced week up to their date, and that week as ``priced_on``.
+
+    Panel rows and prices are put in one order per item, where each row takes the last price before it, so no row
+    meets more than one price. Both are null before the item's first price and for a null item.
+    """
+    rows = panel.withColumn("here", F.lit(True)).unionByName(
+        prices.select("item_number", "date", F.struct("price", F.col("date").alias("priced_on")).alias("known")), allowMissingColumns=True)
+    so_far = Window.partitionBy("item_number").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("known", F.last("known", ignorenulls=True).over(so_far)).where("here")
+    return found.select(*panel.columns, "known.price", "known.priced_on")
+
+
+def item_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product unit panel with the price in force each week, a regressor for the unit forecasts."""
+    lines = read_table(spark, tables_dir, "invoice_lines", "item_number", "date", "state_bottle_retail")
+    return with_price_in_force(panels.item_units_panel(spark, tables_dir).select("item_number", "date", "total_units"), weekly_prices(lines))
+
+
+ITEM_PRICE_PANEL_SQL = f"""
+WITH p AS (SELECT item_number, {week_start_sql('sale_date')} AS priced_on, avg(state_bottle_retail) AS price
+           FROM (SELECT item_number, state_bottle_retail, {US_DATE_SQL} AS sale_date FROM invoice_lines)
+           WHERE item_number IS NOT NULL AND sale_date IS NOT NULL AND isfinite(state_bottle_retail) AND state_bottle_retail > 0
+           GROUP BY ALL)
+SELECT u.item_number, u.date, u.total_units, p.price, p.priced_on
+FROM ({panels.WEEKLY_ITEM_UNITS_SQL}) u ASOF LEFT JOIN p ON u.item_number = p.item_number AND u.date >= p.priced_on
+"""
+
+
 def _median(values: Column) -> Column:
     """The middle value of an array, or the mean of the two middle ones."""
     middle = lambda a: (F.get(a, F.floor((F.size(a) - 1) / 2).cast("int")) + F.get(a, F.floor(F.size(a) / 2).cast("int"))) / 2
