@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weeklycast.llm.benchmark_leaks import find_leaks
 from weeklycast.llm.components import connected_components
-from weeklycast.llm.fingerprints import edited_fingerprints
+from weeklycast.llm.fingerprints import edited_fingerprints, id_ranges
 from weeklycast.llm.language_model import mixture_weights, score_texts
 from weeklycast.llm.languages import identify_languages, language_dictionaries
 from weeklycast.llm.line_runs import drop_repeated_lines
@@ -289,3 +289,15 @@ def test_derived_warc_records(spark):
     found = derive_records(spark.createDataFrame(rows, "page long, type string, record binary")).collect()
     assert [(r.page, r.type, r.refers_to, r.source_digest) for r in found] == [(1, k, "<urn:x:1>", "sha1:AB") for k in ("metadata", "conversion")]
     assert "http-x-made-up: 1" in found[0].content and found[1].content == "One & two\nThree\nfour" == readable_text(page)
+
+
+@pytest.mark.parametrize("ids", ["hashed", "far off"])
+def test_fingerprints_of_documents_with_any_ids(spark, ids):
+    number = F.xxhash64("id") if ids == "hashed" else F.when(F.col("id") == 5, F.lit(2**62)).otherwise(F.col("id"))
+    docs = spark.range(20_000).select(number.alias("doc_id"), F.concat_ws(" ", F.lit("text"), F.col("id") % 999, F.col("id") % 77).alias("text"))
+    place, _ = id_ranges(docs)
+    assert docs.groupBy(place).count().agg(F.max("count")).first()[0] <= 8192
+    texts = [r.text for r in docs.orderBy("doc_id").collect()]
+    found = [r.edited_sha256 for r in edited_fingerprints(spark, docs).orderBy("doc_id").collect()]
+    edited = [a[: len(a) - len(a) // 4] + b[: len(a) // 4] for a, b in zip(texts, [*texts[1:], texts[0]])]
+    assert found == [hashlib.sha256(x.encode()).hexdigest() for x in edited]

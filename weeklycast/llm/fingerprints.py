@@ -19,6 +19,7 @@ PARTS_PER_SIZE = 8
 #: One in so many lexicon terms belongs to a part.
 PART_SIZES = (8, 32, 128, 512, 2048)
 DOCS_PER_RANGE = 4096
+ID_GROUPS = 128
 
 
 def terms(text: Column) -> Column:
@@ -39,6 +40,25 @@ def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.0
     return counts.where(F.col("count").between(max(2, total * least_share), max(4, total * most_share))).select("term")
 
 
+def id_ranges(docs: DataFrame) -> tuple[Column, Column]:
+    """The range of a document's id, in ascending order, and the group of ranges that it is in.
+
+    Group bounds are quantiles of the ids. Inside a group, ranges are equally wide and as many as it takes to have
+    ``DOCS_PER_RANGE`` documents each. So ids far away from all others stretch the ranges of one group at most.
+    """
+    shares = [i / ID_GROUPS for i in range(ID_GROUPS)]
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * ID_GROUPS)).first()[0] or []))
+    group = F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda bound: bound <= F.col("doc_id")))
+    group = F.when(F.col("doc_id").isNotNull(), group)
+    found = docs.where("doc_id is not null").groupBy(group.alias("group")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    low, width = [0.0] * (len(bounds) + 1), [1.0] * (len(bounds) + 1)
+    for x in found.collect():
+        low[x.group], width[x.group] = float(x.low), max(1.0, (x.high - x.low + 1) * DOCS_PER_RANGE / x.n)
+    # Doubles round large ids, but never change their order.
+    nth = F.floor((F.col("doc_id").cast("double") - F.get(F.lit(low), group)) / F.get(F.lit(width), group))
+    return group.cast("long") * (1 << 40) + nth, group
+
+
 def with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with the text of the next larger id; the last is followed by the first.
 
@@ -47,14 +67,14 @@ def with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Documents are sorted in ranges of ids. The first document of each range also goes to the range
     before it; a stored list of those documents, one in some thousands, says which ones.
     """
-    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n"), F.count("*").alias("rows")).first()
-    low, high = bounds.low or 0, bounds.high or 0
-    width = max(1, (high - low + 1) * DOCS_PER_RANGE // max(1, bounds.n))
-    own = F.floor((F.col("doc_id") - F.lit(low)) / width)
-    nameless = -1 - F.pmod(F.xxhash64("text"), F.lit(1 + (bounds.rows - bounds.n) // DOCS_PER_RANGE))
-    heads = docs.where("doc_id is not null").groupBy(own.alias("range")).agg(F.min("doc_id").alias("doc_id"))
-    last = heads.agg(F.max("range")).first()[0]
-    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.lit(last).cast("long"))
+    own, group = id_ranges(docs)
+    unnamed = docs.where("doc_id is null").count()
+    nameless = -1 - F.pmod(F.xxhash64("text"), F.lit(1 + unnamed // DOCS_PER_RANGE))
+    heads = docs.where("doc_id is not null").groupBy(group.alias("group"), own.alias("range")).agg(F.min("doc_id").alias("doc_id"))
+    lasts = [x.last for x in heads.groupBy("group").agg(F.max("range").alias("last")).orderBy("group").collect()]
+    # The first range of a group follows the last one of the group before it.
+    before_group = F.coalesce(F.array_max(F.filter(F.lit(lasts).cast("array<long>"), lambda last: last < F.col("range"))), F.lit(max(lasts, default=None)).cast("long"))
+    before = F.coalesce(F.lag("range").over(Window.partitionBy("group").orderBy("range")), before_group)
     path = work_path(spark, "range_heads", spark.sql("select uuid()").first()[0])
     heads.select("doc_id", before.alias("also")).write.parquet(path)
     place = lambda at, copy: F.struct(at.alias("range"), F.lit(copy).alias("copy"))

@@ -1,7 +1,7 @@
 """Text quality from supervised subword embeddings.
 
-A document is the mean of learned vectors for its words, for the 3 to 5 byte runs inside them and for
-immediate repeats of a word, hashed into a fixed number of slots, followed by a softmax over the labels. The vectors are trained by
+A document is the mean of learned vectors for its words, for pairs of adjacent words and for the 3 to 5 byte runs
+inside words, hashed into a fixed number of slots, followed by a softmax over the labels. The vectors are trained by
 stochastic gradient descent. As the output is linear in the mean, scoring needs one number per slot.
 """
 
@@ -21,17 +21,15 @@ GRAMS = (3, 4, 5)
 
 
 def subwords(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The slots of all words, of repeats and of the byte runs of each size, each with the texts' offsets.
+    """The slots of all words, of pairs of words and of the byte runs of each size, each with the texts' offsets.
 
-    Every word that equals the one before it adds slot 0, whichever word it is.
     A byte run lies in one text and may begin or end with a space, but holds none inside.
     """
     down = np.uint64(64 - SLOT_BITS)
     words, at = hasher(texts)
     yield (words >> down).astype(np.int64), at
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
-    again = again[~np.isin(again, at)]
-    yield np.zeros(len(again), np.int64), np.searchsorted(again, at)
+    second = np.setdiff1d(np.arange(len(words)), at[:-1], assume_unique=False)
+    yield (mix(mix(words[second - 1]) + words[second]) >> down).astype(np.int64), np.searchsorted(second, at)
     raw, offsets = text_buffer(texts)
     next_bytes, space = byte_windows(raw), np.append(is_space(raw), np.ones(max(GRAMS), bool))
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(raw))
