@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, compared with direct computations in plain Python."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -79,10 +80,13 @@ def test_dictionaries_use_all_parts_of_all_texts(spark):
 
 def test_repeated_runs_of_lines(spark, nothing):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nq\nb"), (4, None), (5, "a\nb\nc\nd"), (6, ""), (7, "m\nn\no\nm\nn\no")]
+    # Closing brackets repeat too, but have too few words to go.
+    rows += [(8, "if x\n  }\n}"), (9, "for y\n  }\n}\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_removed", F.lit("replaced"))
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs, line_words=3).collect()}
     assert found == {
         1: ("a\nb\nc\nd", 4, 0), 2: ("x\ny", 5, 3), 3: ("a\nq\nb", 3, 0), 4: (None, 0, 0), 5: ("", 4, 4), 6: ("", 1, 0), 7: ("m\nn\no", 6, 3),
+        8: ("if x\n  }\n}", 3, 0), 9: ("for y\n  }\n}\n", 4, 0),
     }
     assert drop_repeated_lines(nothing).count() == 0
 
@@ -100,6 +104,11 @@ def test_lines_match_direct_removal(spark):
             for key in [(line,)] * (len(line.split()) >= 5 or line == lines[10]) + [tuple(text[k : k + 2])] * (k + 1 < len(text)):
                 gone.update(range(k, k + len(key)) if key in seen else ())
                 seen.add(key)
+        words = [5 if line == lines[10] else len(line.split()) for line in text]
+        for start in [k for k in gone if k - 1 not in gone]:
+            run = list(itertools.takewhile(gone.__contains__, itertools.count(start)))
+            if sum(words[k] for k in run) < 5:
+                gone = gone - set(run)
         assert found[i] == ("\n".join(x for k, x in enumerate(text) if k not in gone), len(gone))
 
 

@@ -16,11 +16,9 @@ WEIGHTS = [i / 10 for i in range(10)]
 TIE = 1e-9
 
 
-def _fold(y: Column, level_weight: Column, season_weight: Column, period: int) -> Column:
+def _fold(later: Column, level: Column, season: Column, level_weight: Column, season_weight: Column, period: int) -> Column:
     """The last ``level``, the last period's ``season`` and ``squares``, the sum of squared one-step errors."""
-    first = F.slice(y, 1, period)
-    level = F.aggregate(first, F.lit(0.0), lambda total, v: total + v) / period
-    start = F.struct(level.alias("level"), F.transform(first, lambda v: v - level).alias("season"), F.lit(0.0).alias("squares"))
+    start = F.struct(level.alias("level"), season.alias("season"), F.lit(0.0).alias("squares"))
 
     def step(state: Column, value: Column) -> Column:
         error = value - state["level"] - F.get(state["season"], F.lit(0))
@@ -31,7 +29,7 @@ def _fold(y: Column, level_weight: Column, season_weight: Column, period: int) -
             (state["squares"] + error * error).alias("squares"),
         )
 
-    return F.aggregate(F.slice(y, F.lit(period + 1), F.greatest(F.size(y) - period, F.lit(0))), start, step)
+    return F.aggregate(later, start, step)
 
 
 def smoothed_forecasts(panel: DataFrame, key: str, value: str, horizon: int, period: int = PERIOD) -> DataFrame:
@@ -45,9 +43,13 @@ def smoothed_forecasts(panel: DataFrame, key: str, value: str, horizon: int, per
         raise ValueError("the horizon must be between 1 and the period")
     ordered = F.sort_array(F.collect_list(F.struct("date", F.col(value).cast("double").alias("v"))))
     series = panel.groupBy(key).agg(F.max("date").alias("last"), F.transform(ordered, lambda x: x["v"]).alias("y")).where(F.size("y") >= period)
+    first, later = F.slice("y", 1, period), F.slice("y", F.lit(period + 1), F.size("y"))
+    series = series.select(key, "last", first.alias("first"), later.alias("later"), (F.aggregate(first, F.lit(0.0), lambda total, v: total + v) / period).alias("level"))
     weights = F.array(*(F.lit(w) for w in WEIGHTS))
-    tried = series.select(key, "last", "y", F.explode(weights).alias("a")).select("*", F.explode(weights).alias("g"))
-    tried = tried.repartition(key, "a", "g").select(key, "last", "a", "g", _fold(F.col("y"), F.col("a"), F.col("g"), period).alias("end"))
+    tried = series.select("*", F.explode(weights).alias("a")).select("*", F.explode(weights).alias("g")).repartition(key, "a", "g")
+    season = F.transform("first", lambda v: v - F.col("level"))
+    end = _fold(F.col("later"), F.col("level"), season, F.col("a"), F.col("g"), period)
+    tried = tried.select(key, "last", "a", "g", end.alias("end"))
     fitted = F.struct("end.squares", "a", "g", "end.level", F.slice("end.season", 1, horizon).alias("season"))
     found = tried.groupBy(key, "last").agg(F.collect_list(fitted).alias("fits"))
     least = F.array_min(F.transform("fits", lambda x: x["squares"]))
