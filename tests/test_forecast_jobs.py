@@ -54,7 +54,7 @@ def test_unit_forecast_and_models(spark):
     n_series = unit_demand.unit_panel(spark, folder).select("unique_id").distinct().count()
     assert len(fc) == 5 * n_series and all(math.isfinite(r["forecast"]) for r in fc)
     models = forecasts.fit_auto_arima(spark, folder).collect()
-    assert len(models) == n_series and all(r["status"] in ("ok", "constant", "fallback") for r in models)
+    assert len(models) == n_series and all(r["sigma2"] >= 0 and len(r["regression"]) == 5 for r in models)
 
 
 def test_backtest_errors_are_consistent(spark):
@@ -68,6 +68,16 @@ def test_order_scores_rank_one_per_store(spark):
     assert len(scores) == stores
 
 
+def test_bias_covers_every_store_and_origin(spark):
+    folder = tables("sf0.001")
+    panel = panels.store_panel(spark, folder)
+    stores, weeks = panel.select("store_number").distinct().count(), panel.select("date").distinct().count()
+    found = model_search.forecast_bias_by_horizon(spark, folder).collect()
+    assert sorted(r.step for r in found) == list(range(1, 19))
+    assert {r.forecast_count for r in found} == {stores * len([b for b in range(18, weeks, 18) if weeks - b >= 104])}
+    assert all(math.isclose(r.bias, (r.forecast_total - r.actual_total) / r.forecast_count, rel_tol=1e-9, abs_tol=1e-6) for r in found)
+
+
 def test_approximate_counts_are_within_five_percent(spark):
     folder = tables("sf0.01")
     approx = {r[0]: r[1] for r in store_sales.approx_active_stores_per_week(spark, folder).collect()}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weeklycast.operators.arima import Fit, Order, forecast_errors
+
 from weeklycast.plans import planning, sales_checks
 from weeklycast.sources.csv_lines import SALES_COLUMNS
 from weeklycast.streaming.csv_files import ingest_csv_folder, set_aside_lines
@@ -61,14 +61,6 @@ def test_reconciled_forecasts_are_the_least_squares_ones(spark):
     assert found == pytest.approx(dict(zip(base, expected)))
 
 
-def test_forecast_errors_of_known_models():
-    none = np.zeros(0)
-    fit = lambda order, ar=none, ma=none: Fit(order, 52, ar, ma, none, none, none, 4.0, 0.0, 0.0, 0, none, None, [], none)
-    assert forecast_errors(fit(Order(d=1)), 4) == pytest.approx(2 * np.sqrt([1, 2, 3, 4]))
-    assert forecast_errors(fit(Order(p=1), ar=np.array([0.5])), 3) == pytest.approx(2 * np.sqrt([1, 1.25, 1.3125]))
-    assert forecast_errors(fit(Order(q=1), ma=np.array([0.5])), 3) == pytest.approx(2 * np.sqrt([1, 1.25, 1.25]))
-
-
 def test_intervals_widen(spark, small):
     rows = planning.forecast_intervals(spark, small, horizon=6).orderBy("store_number", "step").collect()
     assert rows and all(r.lower_95 <= r.lower_80 <= r.forecast <= r.upper_80 <= r.upper_95 for r in rows)

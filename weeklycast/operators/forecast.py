@@ -1,202 +1,73 @@
-"""Fitting and forecasting many series on Spark.
+"""Fitting and forecasting many series on Spark with :mod:`weeklycast.operators.seasonal_model`.
 
-The history of every series and its future regressor rows are co-grouped by key, so each
-Python call receives one series (at most one row per calendar week) and its ``horizon``
-future rows, fits the automatic model and returns the forecasts. Future regressors are
-built by Spark column expressions (:mod:`weeklycast.operators.series`), so the same noise
+Rows are dealt out by series and sorted by date once, so results don't depend on their order before. Future
+regressors are built by Spark column expressions (:mod:`weeklycast.operators.series`), so the same noise
 rule serves every job.
-
-Series are hash-partitioned by key into a fixed number of partitions first; adaptive
-execution would otherwise merge the small per-series partitions into a few tasks and leave
-most cores idle during the expensive fits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklycast.operators import arima
-from weeklycast.operators.grouped import ship_package
+from weeklycast.operators import seasonal_model as model
+from weeklycast.operators.grouped import partition_by_series, ship_package
 
 REGRESSORS = ("day", "month", "year", "random_number")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Everything a per-series fit needs, passed to every call as one frozen value."""
+    """Which columns hold the key, the week and the value of a series, and what explains it."""
 
     key: str
     date: str
     value: str
     regressors: tuple[str, ...] = REGRESSORS
     period: int = 52
-    limits: arima.SearchLimits = arima.SearchLimits()
-    on_error: str = "raise"
-
-
-class SeriesError(ValueError):
-    pass
-
-
-def check_series(dates: pd.Series, values: pd.Series, key) -> None:
-    """Reject a series that is not one value per week: null, repeated or unevenly spaced dates."""
-    if len(dates) == 0:
-        raise SeriesError(f"series {key!r} has no rows")
-    if dates.isna().any():
-        raise SeriesError(f"series {key!r} has a null date")
-    d = pd.to_datetime(dates).to_numpy()
-    if len(d) > 1:
-        gaps = np.diff(d).astype("timedelta64[D]").astype(int)
-        if np.any(gaps != 7):
-            raise SeriesError(f"series {key!r} is not one row per week (gaps {sorted(set(gaps.tolist()))[:5]})")
-    if values.isna().any():
-        raise SeriesError(f"series {key!r} has a null value")
-
-
-def fit_and_forecast_arrays(y: np.ndarray, x: np.ndarray, xf: np.ndarray, settings: ModelSettings,
-                            scores: list | None = None) -> tuple[np.ndarray, arima.Fit | None]:
-    """Forecast one series; a constant series forecasts its constant without a model."""
-    h = len(xf)
-    const = arima.constant_forecast(y, h)
-    if const is not None:
-        return const, None
-    xs, xfs, _ = arima.prepare_regressors(x, xf)
-    try:
-        fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
-    except ValueError:
-        # Too short for any model with its regressors: the historical mean.
-        return np.full(h, float(np.mean(y))), None
-    fc = arima.forecast(fit, xfs, h)
-    if not np.all(np.isfinite(fc)):
-        fit = arima.fit_order(y, xs, arima.Order(0, 0, 0, 0, 0, 0, True), settings.period)
-        fc = arima.forecast(fit, xfs, h) if fit is not None else np.full(h, float(np.mean(y)))
-    return fc, fit
-
-
-def _forecast_group(settings: ModelSettings, errors: bool = False):
-    regs = list(settings.regressors)
-
-    def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
-        if len(fut) == 0 or len(hist) == 0:
-            return pd.DataFrame({settings.key: [], settings.date: [], "forecast": [], **({"forecast_error": []} if errors else {})})
-        hist = hist.sort_values(settings.date, kind="mergesort")
-        fut = fut.sort_values(settings.date, kind="mergesort")
-        key = hist[settings.key].iloc[0]
-        try:
-            check_series(hist[settings.date], hist[settings.value], key)
-            fc, fit = fit_and_forecast_arrays(
-                hist[settings.value].to_numpy(float), hist[regs].to_numpy(float), fut[regs].to_numpy(float),
-                settings,
-            )
-        except SeriesError:
-            if settings.on_error == "raise":
-                raise
-            fc, fit = np.full(len(fut), np.nan), None
-        out = pd.DataFrame({settings.key: [key] * len(fut), settings.date: fut[settings.date].to_numpy(),
-                            "forecast": fc})
-        if errors:
-            # Without a model the forecast is the mean, and the values vary around it.
-            out["forecast_error"] = arima.forecast_errors(fit, len(fut)) if fit else float(hist[settings.value].std(ddof=0))
-        return out
-
-    return run
+
+
+def differences(history: DataFrame, settings: ModelSettings, partitions: int | None = None) -> DataFrame:
+    """One row per series with the differences that its model takes and the statistics behind them."""
+    ship_package()
+    # Fresh column identities, as history and future usually derive from one panel.
+    rows = history.select(F.col(settings.key).alias(settings.key), F.col(settings.date).alias("date"), *(F.col(c).alias(c) for c in (settings.value, *settings.regressors)))
+    rows = partition_by_series(rows, settings.key, partitions).sortWithinPartitions(settings.key, "date")
+    return model.differenced(model.residuals(rows, settings.key, settings.value, settings.regressors), settings.key, settings.period)
+
+
+def fit_models(history: DataFrame, settings: ModelSettings, future: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """One row per series with its differences, its ``beta`` and its ``model``.
+
+    With ``future`` rows, their dates and regressors are in ``ahead``, and the model has an error forecast for each.
+    """
+    return fit_differences(differences(history, settings, partitions), settings, future)
+
+
+def fit_differences(found: DataFrame, settings: ModelSettings, future: DataFrame | None = None) -> DataFrame:
+    """:func:`fit_models` for series whose :func:`differences` are known."""
+    steps = F.lit(0)
+    if future is not None:
+        rows = F.sort_array(F.collect_list(F.struct(F.col(settings.date).alias("date"), *settings.regressors)))
+        ahead = future.groupBy(F.col(settings.key).alias("of")).agg(rows.alias("ahead"))
+        found, steps = found.join(ahead, F.col(settings.key).eqNullSafe(F.col("of"))).drop("of"), F.size("ahead")
+    return model.fitted(found, steps, len(settings.regressors), settings.period)
 
 
 def forecast_series(history: DataFrame, future: DataFrame, settings: ModelSettings,
                     partitions: int | None = None, errors: bool = False) -> DataFrame:
     """Per key: fit on ``history`` rows, forecast the ``future`` rows; returns key, date, forecast.
 
-    With ``errors``, ``forecast_error`` has each step's standard error.
+    With ``errors``, ``forecast_error`` has each step's standard error. A constant series forecasts its constant.
     """
-    ship_package()
-    if partitions is None:
-        partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_type = history.schema[settings.key].dataType.simpleString()
-    schema = f"{settings.key} {key_type}, {settings.date} date, forecast double{', forecast_error double' if errors else ''}"
-    cols = [settings.key, settings.date, settings.value, *settings.regressors]
-    # Fresh column identities on both sides: history and future usually derive from one panel.
-    hist = history.select(*[F.col(c).alias(c) for c in cols]).repartition(partitions, settings.key)
-    fut_cols = [settings.key, settings.date, *settings.regressors]
-    fut = future.select(*[F.col(c).alias(c) for c in fut_cols]).repartition(partitions, settings.key)
-    return hist.groupBy(settings.key).cogroup(fut.groupBy(settings.key)).applyInPandas(
-        _forecast_group(settings, errors), schema
-    )
-
-
-MODEL_SCHEMA = (
-    "p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, period int, constant boolean, "
-    "ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, "
-    "regression array<double>, regressors array<string>, sigma2 double, loglik double, aicc double, "
-    "n_obs int, models_tried int, status string"
-)
-
-
-def _model_group(settings: ModelSettings):
-    regs = list(settings.regressors)
-
-    def run(hist: pd.DataFrame) -> pd.DataFrame:
-        hist = hist.sort_values(settings.date, kind="mergesort")
-        key = hist[settings.key].iloc[0]
-        y = hist[settings.value].to_numpy(float)
-        row = {settings.key: key, "n_obs": len(y), "period": settings.period}
-        try:
-            check_series(hist[settings.date], hist[settings.value], key)
-        except SeriesError as err:
-            if settings.on_error == "raise":
-                raise
-            return pd.DataFrame([{**row, "status": f"invalid: {err}", "models_tried": 0}])
-        if arima.constant_forecast(y, 1) is not None:
-            return pd.DataFrame([{**row, "p": 0, "d": 0, "q": 0, "seasonal_p": 0, "seasonal_d": 0,
-                                  "seasonal_q": 0, "constant": True, "ar": [], "ma": [], "seasonal_ar": [],
-                                  "seasonal_ma": [], "regression": [float(y[0])], "regressors": ["constant"],
-                                  "sigma2": 0.0, "models_tried": 0, "status": "constant"}])
-        x = hist[regs].to_numpy(float)
-        xs, _, kept = arima.prepare_regressors(x, x[:0])
-        scores: list = []
-        try:
-            fit = arima.auto_arima(y, xs, settings.period, settings.limits, scores=scores)
-        except ValueError:
-            return pd.DataFrame([{**row, "p": 0, "d": 0, "q": 0, "seasonal_p": 0, "seasonal_d": 0,
-                                  "seasonal_q": 0, "constant": True, "ar": [], "ma": [], "seasonal_ar": [],
-                                  "seasonal_ma": [], "regression": [float(np.mean(y))], "regressors": ["mean"],
-                                  "sigma2": float(np.var(y)), "models_tried": len(scores), "status": "too_short"}])
-        o = fit.order
-        names = [regs[j] for j in kept]
-        kind = arima.constant_kind(o.d, o.D) if o.constant else None
-        if kind is not None:
-            names.append(kind)
-        names = [names[j] for j in fit.keep]
-        return pd.DataFrame([{**row, "p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D,
-                              "seasonal_q": o.Q, "constant": o.constant, "ar": fit.ar.tolist(),
-                              "ma": fit.ma.tolist(), "seasonal_ar": fit.sar.tolist(), "seasonal_ma": fit.sma.tolist(),
-                              "regression": fit.beta.tolist(), "regressors": names, "sigma2": fit.sigma2,
-                              "loglik": fit.loglik, "aicc": fit.aicc, "models_tried": len(scores),
-                              "status": fit.status}])
-
-    return run
-
-
-def fit_models(history: DataFrame, settings: ModelSettings, partitions: int | None = None) -> DataFrame:
-    """One row per key with the selected orders, coefficients and fit statistics."""
-    ship_package()
-    if partitions is None:
-        partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_type = history.schema[settings.key].dataType.simpleString()
-    cols = [settings.key, settings.date, settings.value, *settings.regressors]
-    hist = history.select(*cols).repartition(partitions, settings.key)
-    return hist.groupBy(settings.key).applyInPandas(_model_group(settings), f"{settings.key} {key_type}, {MODEL_SCHEMA}")
-
+    return forecasts_of(fit_models(history, settings, future, partitions), settings, errors)
 
-def assembled(panel: DataFrame, key: str, date: str, columns: list[str]) -> DataFrame:
-    """One row per key with its dates and the given columns as arrays in date order.
 
-    A series has one row per calendar week, so the arrays are bounded by the time span.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct(date, *columns)))
-    g = panel.groupBy(key).agg(ordered.alias("__rows"))
-    return g.select(key, F.col(f"__rows.{date}").alias(date), *[F.col(f"__rows.{c}").alias(c) for c in columns])
+def forecasts_of(found: DataFrame, settings: ModelSettings, errors: bool = False) -> DataFrame:
+    """:func:`forecast_series` from the fitted models."""
+    steps = F.arrays_zip("ahead", F.col("model.errors").alias("error"), F.col("model.spread").alias("spread"))
+    rows = found.select(settings.key, "beta", F.inline(steps)).select(settings.key, "beta", "ahead.*", "error", "spread")
+    return rows.select(settings.key, F.col("date").alias(settings.date), (model.explained(settings.regressors) + F.col("error")).alias("forecast"),
+                       *([F.col("spread").alias("forecast_error")] if errors else []))

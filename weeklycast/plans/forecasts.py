@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklycast import __version__
-from weeklycast.operators.forecast import ModelSettings, fit_models, forecast_series
+from weeklycast.operators.forecast import ModelSettings, differences, fit_differences, fit_models, forecast_series, forecasts_of
+from weeklycast.operators.grouped import partition_by_series
 from weeklycast.operators.series import future_dates, future_regressors
 from weeklycast.operators.smoothing import smoothed_forecasts
 from weeklycast.plans import panels, unit_demand
@@ -56,15 +57,19 @@ def resumable_forecast(spark: SparkSession, name: str, run_id: str, history: Dat
     group_of = F.pmod(F.xxhash64(settings.key), F.lit(groups))
     paths = [f"{base}/fitted/group={g}" for g in range(groups)]
 
+    # The differences are worked out once, for all groups.
+    prepared = f"{base}/differences"
+    if not _committed(spark, prepared):
+        differences(history, settings).write.mode("overwrite").parquet(prepared)
+    found = spark.read.parquet(prepared)
     # Two groups at a time together use the session's shuffle partitions.
     per_group = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2))
 
     def run_group(g: int) -> None:
         if _committed(spark, paths[g]):
             return
-        fc = forecast_series(history.where(group_of == g), future.where(group_of == g), settings,
-                             partitions=per_group)
-        fc.write.mode("overwrite").parquet(paths[g])
+        own = partition_by_series(found.where(group_of == g), settings.key, per_group)
+        forecasts_of(fit_differences(own, settings, future.where(group_of == g)), settings).write.mode("overwrite").parquet(paths[g])
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(run_group, range(groups)))
@@ -160,12 +165,15 @@ def forecast_item_units(spark: SparkSession, tables_dir: str, horizon: int = HOR
 def fit_auto_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected orders, coefficients and fit statistics per unit-demand series.
 
-    Coefficients of the regressors refer to the regressors centred and scaled over the
-    series' history; ``regressors`` names them in order, followed by the mean or drift term.
+    ``regression`` has the coefficients of ``regressors`` in order, followed by the constant. ``sigma2`` is the variance of the
+    one-week errors, and ``aicc`` is null where no candidate could be fitted and the errors are taken as noise.
     """
-    panel = _stored_unit_panel(spark, tables_dir)
     settings = ModelSettings(key="unique_id", date="date", value="base_units")
-    return replace_table(fit_models(panel, settings), job_path(spark, "fit_auto_arima", tables_dir))
+    fits = fit_models(_stored_unit_panel(spark, tables_dir), settings).select(
+        "unique_id", "model.p", "d", "model.q", "model.seasonal_p", "seasonal_d", "model.seasonal_q", F.lit(settings.period).alias("period"),
+        "model.constant", "model.ar", "model.ma", "model.seasonal_ar", "model.seasonal_ma", "model.level", F.col("beta").alias("regression"),
+        F.lit(list(settings.regressors)).alias("regressors"), "model.sigma2", "model.aicc", F.col("n").alias("n_obs"), "seasonal_strength")
+    return replace_table(fits, job_path(spark, "fit_auto_arima", tables_dir))
 
 
 # ---------------------------------------------------------------------------------------

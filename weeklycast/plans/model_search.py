@@ -1,189 +1,96 @@
 """Model-search jobs: the tests that choose the differencing, AICc scores of candidate orders
-and a rolling-origin evaluation of the automatic model.
+and evaluations of the automatic model over many forecast origins.
 
-Each series is first assembled into one row of arrays in date order (at most one element
-per calendar week). Candidate orders and forecast origins are then generated per series row
-with ``explode``, so each (series, candidate) or (series, origin) pair is an independent row
-that ``mapInPandas`` fits; rows are spread over all partitions, not tied to one task per
-series, which keeps every core busy even with few long series.
+A series and an origin together are the key of a series of their own, so all of them are fitted in one pass, spread
+over all tasks.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weeklycast.operators import arima
-from weeklycast.operators.forecast import REGRESSORS, ModelSettings, assembled, fit_and_forecast_arrays
-from weeklycast.operators.grouped import ship_package
+from weeklycast.operators import seasonal_model
+from weeklycast.operators.forecast import REGRESSORS, ModelSettings, differences, forecast_series
 from weeklycast.plans import panels, unit_demand
 
 PERIOD = 52
-
-
-def _arrays(row, regs=REGRESSORS) -> tuple[np.ndarray, np.ndarray]:
-    y = np.asarray(row["y"], dtype=float)
-    x = np.column_stack([np.asarray(row[r], dtype=float) for r in regs]) if regs else np.zeros((len(y), 0))
-    return y, x
-
-
-def _differencing_rows(key: str, limits: arima.SearchLimits, period: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                y, x = _arrays(row)
-                resid = arima.ols_residuals(y, arima.prepare_regressors(x, x[:0])[0])
-                strength = arima.seasonal_strength(resid, period)
-                d, D = arima.choose_differencing(y, arima.prepare_regressors(x, x[:0])[0], period, limits)
-                base = arima.difference(resid, 0, D, period)
-                after = arima.difference(base, d, 0, period)
-                out.append({key: row[key], "n_weeks": len(y), "seasonal_strength": strength, "seasonal_diff": D,
-                            "kpss_stat": arima.kpss_statistic(base) if len(base) > 3 else None,
-                            "diff_order": d,
-                            "kpss_stat_differenced": arima.kpss_statistic(after) if len(after) > 3 else None})
-            yield pd.DataFrame(out, columns=[key, "n_weeks", "seasonal_strength", "seasonal_diff", "kpss_stat",
-                                             "diff_order", "kpss_stat_differenced"])
-    return run
-
-
-def _differencing(panel: DataFrame, key: str, value: str, limits: arima.SearchLimits = arima.SearchLimits(),
-                  period: int = PERIOD) -> DataFrame:
-    ship_package()
-    rows = assembled(panel, key, "date", [value, *REGRESSORS]).withColumnRenamed(value, "y")
-    key_type = panel.schema[key].dataType.simpleString()
-    schema = (f"{key} {key_type}, n_weeks int, seasonal_strength double, seasonal_diff int, kpss_stat double, "
-              "diff_order int, kpss_stat_differenced double")
-    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts).mapInPandas(_differencing_rows(key, limits, period), schema)
+HORIZON = 18
+STORES = ModelSettings("store_number", "date", "total_sales")
 
 
 def seasonal_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per unit-demand series: strength of the 52-week pattern in the regression residuals and
-    whether it calls for a seasonal difference (strength above 0.64, series longer than two years)."""
-    panel = unit_demand.unit_panel(spark, tables_dir)
-    d = _differencing(panel, "unique_id", "base_units")
-    return d.select("unique_id", "n_weeks", "seasonal_strength", "seasonal_diff")
+    """Per unit-demand series: strength of the 52-week pattern in the regression residuals, from 0 to 1, and
+    whether it calls for a seasonal difference."""
+    found = differences(unit_demand.unit_panel(spark, tables_dir), ModelSettings("unique_id", "date", "base_units"))
+    return found.select("unique_id", F.col("n").alias("n_weeks"), "seasonal_strength", F.col("seasonal_d").alias("seasonal_diff"))
 
 
 def differencing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store: the seasonal and ordinary differencing the automatic model takes, with the KPSS
     statistics of the regression residuals before and after the ordinary differences."""
-    return _differencing(panels.store_panel(spark, tables_dir), "store_number", "total_sales")
-
-
-# Candidate orders scored per store: p, q in 0..2 and seasonal P, Q in 0..1, with and without a constant.
-CANDIDATE_P = (0, 1, 2)
-CANDIDATE_Q = (0, 1, 2)
-CANDIDATE_SEASONAL_P = (0, 1)
-CANDIDATE_SEASONAL_Q = (0, 1)
-
-
-def _candidates() -> list:
-    return [F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"), F.lit(sp).alias("sp"), F.lit(sq).alias("sq"),
-                     F.lit(c).alias("c"))
-            for p in CANDIDATE_P for q in CANDIDATE_Q for sp in CANDIDATE_SEASONAL_P for sq in CANDIDATE_SEASONAL_Q
-            for c in (False, True)]
-
-
-def _score_rows(key: str, period: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                y, x = _arrays(row)
-                xs = arima.prepare_regressors(x, x[:0])[0]
-                o = arima.Order(int(row["p"]), int(row["d"]), int(row["q"]), int(row["sp"]), int(row["sd"]),
-                                int(row["sq"]), bool(row["c"]))
-                fit = None if np.all(y == y[0]) else arima.fit_order(y, xs, o, period)
-                if fit is not None:
-                    fit = arima.refit_exact(fit)
-                out.append({key: row[key], "p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D,
-                            "seasonal_q": o.Q, "constant": o.constant,
-                            "n_used": fit.n_used if fit else None, "sigma2": fit.sigma2 if fit else None,
-                            "loglik": fit.loglik if fit else None,
-                            "aicc": fit.aicc if fit and math.isfinite(fit.aicc) else None})
-            yield pd.DataFrame(out, columns=[key, "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "constant",
-                                             "n_used", "sigma2", "loglik", "aicc"])
-    return run
-
-
-def arima_order_scores(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
-    """AICc of every candidate order per store at its exact maximum-likelihood fit, ranked within
-    the store (rank 1 is selected).
-
-    Each candidate is estimated by conditional sum of squares and then refitted by exact
-    Gaussian likelihood, so scores compare on the full differenced sample. The differencing comes from the same tests the automatic model uses; a constant is scored
-    only where it is allowed (d + D at most 1). Orders that cannot be fitted or are not
-    stationary and invertible have a null AICc.
+    found = differences(panels.store_panel(spark, tables_dir), STORES)
+    after = F.when(F.col("d") == 0, F.col("kpss_w0")).when(F.col("d") == 1, F.col("kpss_w1")).otherwise(F.col("kpss_w2"))
+    return found.select("store_number", F.col("n").alias("n_weeks"), "seasonal_strength", F.col("seasonal_d").alias("seasonal_diff"),
+                        F.col("kpss_w0").alias("kpss_stat"), F.col("d").alias("diff_order"), after.alias("kpss_stat_differenced"))
+
+
+def arima_order_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AICc of every candidate order per store, ranked within the store.
+
+    Candidates are fitted by maximum likelihood given the errors of a long autoregression, which is a least-squares
+    problem. The automatic model takes the first one that is stable.
+    """
+    found = differences(panels.store_panel(spark, tables_dir), STORES)
+    scores = seasonal_model.candidate_scores(found, "store_number", len(REGRESSORS), PERIOD)
+    best = Window.partitionBy("store_number").orderBy("aicc", "p", "q", "seasonal_p", "seasonal_q", "constant")
+    return scores.select("store_number", "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "constant", "sigma2", "aicc", F.row_number().over(best).alias("rank"))
+
+
+def origin_forecasts(panel: DataFrame, back: Column, horizon: int, min_train: int) -> DataFrame:
+    """Forecasts of every store from several origins with the actual values: ``store_number``, ``origin``, ``n_train``, ``step``,
+    ``total_sales`` and ``forecast``.
+
+    ``back`` is an array of how many weeks before the panel's last one the origins are; it may use ``weeks``, the panel's
+    length. Only origins with ``min_train`` weeks up to and including them count. The panel's own regressors are
+    used for the weeks ahead.
     """
-    ship_package()
-    panel = panels.store_panel(spark, tables_dir)
-    diffs = _differencing(panel, "store_number", "total_sales").select(
-        F.col("store_number").alias("__k"), F.col("diff_order").alias("d"), F.col("seasonal_diff").alias("sd"))
-    rows = assembled(panel, "store_number", "date", ["total_sales", *REGRESSORS]).withColumnRenamed("total_sales", "y")
-    rows = rows.join(diffs, F.col("store_number").eqNullSafe(F.col("__k"))).drop("__k")
-    cand = rows.select("*", F.explode(F.array(*_candidates())).alias("__o")).select(
-        "*", "__o.p", "__o.q", "__o.sp", "__o.sq", "__o.c").drop("__o")
-    cand = cand.where(~F.col("c") | (F.col("d") + F.col("sd") <= 1))
-    key_type = panel.schema["store_number"].dataType.simpleString()
-    schema = (f"store_number {key_type}, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, "
-              "constant boolean, n_used int, sigma2 double, loglik double, aicc double")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scored = cand.repartition(parts).mapInPandas(_score_rows("store_number", period), schema)
-    w = Window.partitionBy("store_number").orderBy(F.col("aicc").asc_nulls_last(), "p", "q", "seasonal_p",
-                                                   "seasonal_q", "constant")
-    return scored.withColumn("rank", F.row_number().over(w))
-
-
-def _backtest_rows(key: str, horizon: int, settings: ModelSettings):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                y, x = _arrays(row)
-                n_train = int(row["n_train"])
-                ytr, yte = y[:n_train], y[n_train:n_train + horizon]
-                fc, fit = fit_and_forecast_arrays(ytr, x[:n_train], x[n_train:n_train + horizon], settings)
-                err = fc - yte
-                denom = float(np.sum(np.abs(yte)))
-                out.append({key: row[key], "origin": row["origin"], "n_train": n_train, "n_test": len(yte),
-                            "model": fit.order.label(settings.period) if fit is not None else "constant",
-                            "actual_total": float(yte.sum()), "forecast_total": float(fc.sum()),
-                            "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err * err))),
-                            "wape": float(np.sum(np.abs(err)) / denom) if denom > 0 else None})
-            yield pd.DataFrame(out, columns=[key, "origin", "n_train", "n_test", "model", "actual_total",
-                                             "forecast_total", "mae", "rmse", "wape"])
-    return run
-
-
-def rolling_origin_backtest(spark: SparkSession, tables_dir: str, horizon: int = 18, origins: int | None = None,
-                            spacing: int = 13, min_train: int = 2 * PERIOD) -> DataFrame:
+    calendar = panel.agg(F.min("date").alias("first"), F.max("date").alias("last")).withColumn("weeks", F.datediff("last", "first") / 7 + 1)
+    origins = [r.origin for r in calendar.select(F.explode(back).alias("back"), "last", "weeks").where(F.col("weeks") - F.col("back") >= min_train)
+               .select(F.date_sub("last", (F.col("back") * 7).cast("int")).alias("origin")).collect()]
+    # Each row goes to the origins that it is history or future of; there is at most one origin per calendar week.
+    rows = panel.withColumn("origin", F.explode(F.lit(origins).cast("array<date>"))).where(F.col("date") <= F.date_add("origin", 7 * horizon))
+    rows = rows.withColumn("key", F.struct("store_number", "origin")).withColumn("step", (F.datediff("date", "origin") / 7).cast("int"))
+    future = rows.where("step > 0")
+    found = forecast_series(rows.where("step <= 0"), future, ModelSettings("key", "date", "total_sales"))
+    actual = future.select(F.col("key").alias("of"), F.col("date").alias("day"), "step", "total_sales")
+    joined = found.join(actual, (F.col("date") == F.col("day")) & F.col("key.store_number").eqNullSafe(F.col("of.store_number")) & (F.col("key.origin") == F.col("of.origin")))
+    first = panel.agg(F.min("date")).scalar()
+    return joined.select("key.store_number", "key.origin", (F.datediff("key.origin", first) / 7 + 1).cast("int").alias("n_train"), "step", "total_sales", "forecast")
+
+
+def rolling_origin_backtest(spark: SparkSession, tables_dir: str, horizon: int = HORIZON, spacing: int = 13, min_train: int = 2 * PERIOD) -> DataFrame:
     """Forecast accuracy per store at several forecast origins, refitting the automatic model at each.
 
-    Origin k (k = 0 .. origins - 1) ends the training ``horizon + k * spacing`` weeks before the
-    last panel week; the next ``horizon`` weeks are forecast with the panel's own regressors and
-    compared with the actual totals. Only origins that leave at least ``min_train`` training weeks
-    count; without ``origins``, all of them do.
+    The last origin is ``horizon`` weeks before the last panel week, and the others lie ``spacing`` weeks apart, as far back
+    as ``min_train`` training weeks remain.
+    """
+    back = F.filter(F.sequence(F.lit(horizon), F.greatest(F.col("weeks").cast("int"), F.lit(horizon)), F.lit(spacing)), lambda b: b < F.col("weeks"))
+    found = origin_forecasts(panels.weekly_panel(spark, tables_dir), back, horizon, min_train)
+    error, size = F.col("forecast") - F.col("total_sales"), F.sum(F.abs("total_sales"))
+    return found.groupBy("store_number", "origin", "n_train").agg(
+        F.count(F.lit(1)).cast("int").alias("n_test"), F.sum("total_sales").alias("actual_total"), F.sum("forecast").alias("forecast_total"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.when(size > 0, F.sum(F.abs(error)) / size).alias("wape"))
+
+
+def forecast_bias_by_horizon(spark: SparkSession, tables_dir: str, horizon: int = HORIZON, min_train: int = 2 * PERIOD) -> DataFrame:
+    """Whether store forecasts run too high or too low at each step ahead, over origins ``horizon`` weeks apart.
+
+    ``bias`` is the mean of forecast minus actual sales, and ``too_high_share`` the part of forecasts above them.
     """
-    ship_package()
-    panel = panels.store_panel(spark, tables_dir)
-    rows = assembled(panel, "store_number", "date", ["total_sales", *REGRESSORS]).withColumnRenamed("total_sales", "y")
-    n = F.size("y")
-    farthest = n - min_train if origins is None else F.lit(horizon + (origins - 1) * spacing)
-    offsets = F.sequence(F.lit(horizon), farthest, F.lit(spacing))
-    per_origin = rows.where(n >= min_train + horizon).select("*", F.explode(offsets).alias("__back")).withColumn("n_train", n - F.col("__back"))
-    per_origin = per_origin.where(F.col("n_train") >= min_train).withColumn(
-        "origin", F.element_at("date", F.col("n_train")))
-    key_type = panel.schema["store_number"].dataType.simpleString()
-    schema = (f"store_number {key_type}, origin date, n_train int, n_test int, model string, actual_total double, "
-              "forecast_total double, mae double, rmse double, wape double")
-    settings = ModelSettings(key="store_number", date="date", value="total_sales")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return per_origin.drop("__back").repartition(parts).mapInPandas(
-        _backtest_rows("store_number", horizon, settings), schema)
+    back = F.filter(F.sequence(F.lit(horizon), F.greatest(F.col("weeks").cast("int"), F.lit(horizon)), F.lit(horizon)), lambda b: b < F.col("weeks"))
+    found = origin_forecasts(panels.weekly_panel(spark, tables_dir), back, horizon, min_train)
+    n = F.count(F.lit(1))
+    return found.groupBy("step").agg(
+        n.alias("forecast_count"), F.sum("total_sales").alias("actual_total"), F.sum("forecast").alias("forecast_total"),
+        (F.sum(F.col("forecast") - F.col("total_sales")) / n).alias("bias"), (F.count_if(F.col("forecast") > F.col("total_sales")) / n).alias("too_high_share"))
