@@ -68,6 +68,19 @@ def test_order_scores_rank_one_per_store(spark):
     assert len(scores) == stores
 
 
+def test_best_model_forecasts_as_its_own_job(spark):
+    folder = tables("sf0.001")
+    rows = forecasts.forecast_best_model(spark, folder).collect()
+    compared = {r.store_number: r for r in forecasts.backtest_model_comparison(spark, folder).collect()}
+    assert len(rows) == 18 * len(compared)
+    own = {"drift": forecasts.forecast_drift, "seasonal_naive": forecasts.forecast_seasonal_naive, "smoothed": forecasts.forecast_smoothed}
+    own = {(name, r.store_number, r.date): r.forecast for name, job in own.items() for r in job(spark, folder).collect()}
+    for r in rows:
+        assert math.isfinite(r.forecast) and (r.model == "automatic" or math.isclose(r.forecast, own[r.model, r.store_number, r.date], rel_tol=1e-9, abs_tol=1e-6))
+        errors = compared[r.store_number]
+        assert r.mae <= min(x for x in (errors.mae_auto, errors.mae_drift, errors.mae_seasonal_naive) if x is not None) + 1e-6
+
+
 def test_bias_covers_every_store_and_origin(spark):
     folder = tables("sf0.001")
     panel = panels.store_panel(spark, folder)

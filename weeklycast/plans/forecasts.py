@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,8 +182,12 @@ def fit_auto_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def forecast_drift(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
-    """Random walk with drift per store: ``y_n + h (y_n - y_1) / (n - 1)``; ``y_1`` when n = 1."""
-    p = panels.store_panel(spark, tables_dir)
+    """Random walk with drift per store."""
+    return drift(panels.store_panel(spark, tables_dir), horizon)
+
+
+def drift(p: DataFrame, horizon: int) -> DataFrame:
+    """Per store of a panel ``y_n + h (y_n - y_1) / (n - 1)``; ``y_1`` when n = 1."""
     ends = p.groupBy("store_number").agg(
         F.count(F.lit(1)).alias("__n"), F.min_by("total_sales", "date").alias("__y1"),
         F.max_by("total_sales", "date").alias("__yn"), F.max("date").alias("__last"),
@@ -206,14 +211,17 @@ FROM e, range(1, 19) t(h)
 """
 
 
-def forecast_seasonal_naive(spark: SparkSession, tables_dir: str, horizon: int = HORIZON,
-                            period: int = 52) -> DataFrame:
-    """Seasonal naive per store: step h repeats the value one period earlier, ``y_(n+h-52)``.
+def forecast_seasonal_naive(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Seasonal naive per store: each week repeats the one a year before."""
+    return seasonal_naive(panels.store_panel(spark, tables_dir), horizon)
+
+
+def seasonal_naive(p: DataFrame, horizon: int, period: int = 52) -> DataFrame:
+    """Per store of a panel, step h repeats the value one period earlier, ``y_(n+h-52)``.
 
     The value is found by an equi-join of each forecast date, shifted back one period, to
     the panel; stores with fewer than ``period`` weeks get no rows.
     """
-    p = panels.store_panel(spark, tables_dir)
     ends = p.groupBy("store_number").agg(F.count(F.lit(1)).alias("__n"), F.max("date").alias("__last"))
     steps = ends.where(F.col("__n") >= period).select(
         "store_number", "__last", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("step")
@@ -318,3 +326,37 @@ def backtest_model_comparison(spark: SparkSession, tables_dir: str, test_weeks:
             .otherwise("drift"))
     return scored.select("store_number", "n_train", "mae_auto", "mae_seasonal_naive", "mae_drift",
                          best.alias("best_model"))
+
+
+#: Models that compete, in the order in which ties go.
+MODELS = ("seasonal_naive", "drift", "smoothed", "automatic")
+
+
+def _all_models(history: DataFrame, future: DataFrame, horizon: int) -> DataFrame:
+    """``store``, ``date``, ``forecast`` and the number of the ``model`` for every model that can forecast a store."""
+    found = [seasonal_naive(history, horizon), drift(history, horizon), smoothed_forecasts(history, "store_number", "total_sales", horizon),
+             forecast_series(history, future, ModelSettings("store_number", "date", "total_sales"))]
+    parts = [f.select(F.col("store_number").alias("store"), "date", F.col("forecast").cast("double"), F.lit(i).alias("model")) for i, f in enumerate(found)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def forecast_best_model(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Every store's forecasts by the model that had the smallest mean absolute error on its last ``horizon`` weeks.
+
+    All models forecast those weeks from the weeks before; the winner then forecasts from the whole series.
+    """
+    panel = panels.weekly_panel(spark, tables_dir)
+    last = panel.agg(F.max("date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "store_number bigint, step int, date date, model string, mae double, forecast double")
+    tested = F.col("date") > F.date_sub(F.lit(last), 7 * horizon)
+    actual = panel.where(tested).select("store_number", F.col("date").alias("day"), "total_sales")
+    trial = _all_models(panel.where(~tested), panel.where(tested), horizon)
+    errors = trial.join(actual, F.col("store").eqNullSafe(F.col("store_number")) & (F.col("date") == F.col("day")))
+    errors = errors.groupBy("store_number", "model").agg(F.avg(F.abs(F.col("forecast") - F.col("total_sales"))).alias("mae"))
+    best = errors.groupBy("store_number").agg(F.min(F.struct("mae", "model")).alias("best")).checkpoint()
+    found = _all_models(panel, _future(panel, "store_number", horizon, 1, SEED), horizon)
+    chosen = best.join(found, F.col("store").eqNullSafe(F.col("store_number")) & (F.col("model") == F.col("best.model")))
+    step = (F.datediff("date", F.lit(last)) / 7).cast("int")
+    result = chosen.select("store_number", step.alias("step"), "date", F.get(F.lit(list(MODELS)), F.col("model")).alias("model"), "best.mae", "forecast")
+    return write_headed_csv(result, job_path(spark, "forecast_best_model", tables_dir, horizon))
