@@ -78,7 +78,7 @@ def documents_in(payload: bytes) -> pa.Table:
 def tally(
     blocks: DataFrame, make_keys: Callable[[], Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]], roles: int = 1
 ) -> DataFrame:
-    """Totals of keys: ``block``, ``role``, ``part`` and ``totals``, for each role a squeezed uint32 per key.
+    """Totals of keys: ``block``, ``role``, ``part`` and ``totals``, for each role a squeezed uint64 per key.
 
     ``make_keys`` is called in each task and gives a function from a block's documents to its sorted
     distinct uint64 keys and their counts. Put in order of ``part``, a block's totals follow its keys. Blocks of roles from ``roles`` on ask but don't count.
@@ -106,7 +106,7 @@ def tally(
         keys = [np.cumsum(unsqueeze(x.as_py(), np.uint64), dtype=np.uint64) for x in asked["gaps"]]
         known = np.unique(np.concatenate(keys))
         places = [np.searchsorted(known, k) for k in keys]
-        totals = np.zeros((roles, len(known)), np.uint32)
+        totals = np.zeros((roles, len(known)), np.uint64)
         for place, role, counts in zip(places, asked["role"].to_pylist(), asked["counts"]):
             if role < roles:
                 totals[role, place] += unsqueeze(counts.as_py(), np.uint32)
@@ -125,5 +125,5 @@ def tally(
 
 def totals_of(answers: pa.Table) -> np.ndarray:
     """A block's totals in the order of its keys, with a row for each role."""
-    parts = [[unsqueeze(x, np.uint32) for x in roles] for roles in answers.sort_by("part")["totals"].to_pylist()]
-    return np.concatenate([np.stack(x) for x in parts], axis=1) if parts else np.zeros((1, 0), np.uint32)
+    parts = [[unsqueeze(x, np.uint64) for x in roles] for roles in answers.sort_by("part")["totals"].to_pylist()]
+    return np.concatenate([np.stack(x) for x in parts], axis=1) if parts else np.zeros((1, 0), np.uint64)
