@@ -9,7 +9,7 @@ Layout:
 * ``functions``  column expressions: date parsing, week starts, seeded noise, exact sums.
 * ``sources``    readers and writers: parquet tables, raw CSV drop files, panel CSV.
 * ``operators``  DataFrame-to-DataFrame building blocks: aggregates, panels, series,
-                 the per-series ARIMA model and its Spark wiring.
+                 the seasonal ARIMA model and smoothed forecasts.
 * ``plans``      named jobs that read the source tables from a folder and return results.
 * ``streaming``  Structured Streaming versions of the ingest and aggregation jobs.
 """
