@@ -91,12 +91,13 @@ def _with_layout(lines: DataFrame) -> tuple[DataFrame, int]:
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(_layout(F.min("line")).alias("layout"))
     layout = F.col("layout")
     seen = headers.agg(F.min(layout["text"]).alias("low"), F.max(layout["text"]).alias("high"), F.max(layout["fields"]).alias("fields"),
-                       F.max(layout["bad"]).alias("bad"), F.count(F.lit(1)).alias("files")).first()
+                       F.max(layout["bad"]).alias("bad"), F.count(F.lit(1)).alias("files"), F.first(layout["places"]).alias("places")).first()
     if seen.bad:
         raise ValueError("a CSV header has colliding or empty column names")
     data = lines.where(F.col("line_no") != 1)
     if seen.low is not None and seen.low == seen.high:
-        return data.withColumn("layout", _layout(F.lit(seen.low))), seen.fields
+        same = F.struct(F.lit(seen.low).alias("text"), F.lit(seen.fields).alias("fields"), F.lit(seen.places).alias("places"))
+        return data.withColumn("layout", same), seen.fields
     return data.join(F.broadcast(headers) if seen.files <= SENT_HEADERS else headers, "file_name", "left"), seen.fields or 0
 
 
