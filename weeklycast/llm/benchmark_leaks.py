@@ -2,7 +2,8 @@
 
 An occurrence of a passage of m bytes with at most k edits shares at least m + 1 - q * (k + 1)
 q-grams with it, and these lie on diagonals within k of each other. Shared q-grams are counted in
-overlapping bands of diagonals; only bands that reach that count are aligned, within the band.
+overlapping bands of diagonals; only bands that reach that count are aligned, within the band. With q = 10, every
+passage that may differ by a twentieth of its bytes has at least one q-gram to share.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from weeklycast.llm.words import byte_windows, slices, text_buffer
 
 LEAKS = "doc_id long, item_id long, start long, length long, edits int"
-Q = 12
+Q = 10
+LEAST_BYTES = 12
 _TABLE_BITS = 22
 
 
@@ -33,31 +35,34 @@ def _grams(raw: np.ndarray) -> np.ndarray:
     return eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[Q - 8 : Q - 8 + n]
 
 
-def banded_distance(item: bytes, region: bytes, budget: int) -> tuple[int, int, int] | None:
-    """Fewest edits that turn the item into some part of the region, with that part's start and end.
+def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int, budget: int) -> tuple[int, int, int] | None:
+    """Fewest edits that turn the item into some part of the text, with that part's start and end.
 
-    The alignment may begin at any of the region's first places and ends anywhere; None if it needs
-    more than ``budget`` edits.
+    Only alignments on the ``width`` diagonals from ``low`` on count, where the item's byte i meets the text's byte
+    i + diagonal. None if they need more than ``budget`` edits.
     """
-    if (at := region.find(item)) >= 0:
-        return 0, at, at + len(item)
-    text = np.frombuffer(region, np.uint8)
-    steps = np.arange(len(text) + 1)
-    cost, origin = np.zeros(len(text) + 1, np.int64), steps.copy()
-    for row, char in enumerate(item, 1):
-        match = cost[:-1] + (text != char)
-        skip = cost + 1
-        new, source = skip.copy(), origin.copy()
-        better = match < skip[1:]
-        new[1:][better], source[1:][better] = match[better], origin[:-1][better]
-        # Letters of the region that the item lacks: carry the cheapest value to the right.
-        flat = (new - steps) * (len(text) + 1) + steps
-        best = np.minimum.accumulate(flat) % (len(text) + 1)
+    first, last = max(0, low), min(len(text), low + width - 1 + len(item))
+    if (at := text[first:last].tobytes().find(item.tobytes())) >= 0:
+        return 0, first + at, first + at + len(item)
+    if budget == 0:
+        return None
+    # Places outside the text equal no byte: meeting one costs as much as leaving out the item's byte.
+    region = np.full(len(item) + width - 1, -1, np.int16)
+    region[first - low : last - low] = text[first:last]
+    steps = np.arange(width)
+    cost, origin = np.zeros(width, np.int64), steps.copy()
+    for row, char in enumerate(item):
+        new, source = cost + (region[row : row + width] != char), origin.copy()
+        # The item's byte is left out: from the next diagonal of the row before.
+        fewer = cost[1:] + 1 < new[:-1]
+        new[:-1][fewer], source[:-1][fewer] = cost[1:][fewer] + 1, origin[1:][fewer]
+        # Bytes of the text that the item lacks: carry the cheapest value to the right.
+        best = np.minimum.accumulate((new - steps) * width + steps) % width
         cost, origin = new[best] + steps - best, source[best]
         if cost.min() > budget:
             return None
     end = int(cost.argmin())
-    return int(cost[end]), int(origin[end]), end
+    return int(cost[end]), max(0, low + int(origin[end])), min(len(text), low + len(item) + end)
 
 
 class PassageIndex:
@@ -65,9 +70,10 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         self.items = [(item_id, _plain(text)) for item_id, text in items]
-        self.budgets = np.array([int(len(p) * edit_share) for _, p in self.items], np.int64)
+        # More edits than this could leave no shared q-gram.
+        self.budgets = np.array([min(int(len(p) * edit_share), len(p) // Q - 1) for _, p in self.items], np.int64)
         lengths = np.array([len(p) for _, p in self.items], np.int64)
-        self.least = np.maximum(lengths + 1 - Q * (self.budgets + 1), 1)
+        self.least = lengths + 1 - Q * (self.budgets + 1)
         grams = [_grams(np.frombuffer(p, np.uint8)) for _, p in self.items]
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -109,17 +115,23 @@ class PassageIndex:
         yield from self._aligned(raw, offsets, found)
 
     def _aligned(self, raw: np.ndarray, offsets: np.ndarray, found: set) -> Iterator[tuple[int, int, int, int, int]]:
-        told = {}
+        places: dict[tuple[int, int], set[tuple[int, int, int]]] = {}
         for text, item, diagonal in sorted(found):
-            _, passage = self.items[item]
-            budget = int(self.budgets[item])
-            begin = max(int(offsets[text]), diagonal - 2 * budget)
-            end = min(int(offsets[text + 1]), diagonal + len(passage) + 4 * budget)
-            if aligned := banded_distance(passage, raw[begin:end].tobytes(), budget):
+            passage, budget = np.frombuffer(self.items[item][1], np.uint8), int(self.budgets[item])
+            own = raw[offsets[text] : offsets[text + 1]]
+            # The band's shared q-grams lie on up to 2 * (budget + 1) diagonals, and edits lead up to a budget away.
+            if aligned := banded_distance(passage, own, diagonal - int(offsets[text]) - budget, 4 * budget + 2, budget):
                 edits, start, stop = aligned
-                told[text, item, begin + start - int(offsets[text])] = (stop - start, edits)
-        for (text, item, start), (length, edits) in told.items():
-            yield text, item, start, length, edits
+                places.setdefault((text, item), set()).add((start, stop, edits))
+        for (text, item), spans in places.items():
+            kept: list[tuple[int, int, int]] = []
+            for span in sorted(spans):
+                if not kept or span[0] >= kept[-1][1]:
+                    kept.append(span)
+                elif span[2] < kept[-1][2]:
+                    kept[-1] = span
+            for start, stop, edits in kept:
+                yield text, item, start, stop - start, edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, shard_bytes: int = 8 << 20) -> DataFrame:
@@ -127,18 +139,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
 
     Texts are compared in lower case (A-Z) with white-space runs as one space; ``start`` and
     ``length`` count bytes of that form. An occurrence may differ from the passage by ``edit_share``
-    of its bytes. Passages shorter than 12 bytes, empty or null are left out, and so are null texts. Ids may be null or repeat.
+    of its bytes, rounded down, and by at most one edit less than it has tens of bytes. Of overlapping occurrences of one
+    passage, one with the fewest edits is told. Passages shorter than 12 bytes, empty or null are left out, and so are null
+    texts. Ids may be null or repeat.
     Only a shard of the benchmark of about ``shard_bytes`` is sent to the tasks at a time; documents are
     read once for each shard.
     """
-    benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= Q).distinct()
+    benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= LEAST_BYTES).distinct()
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // shard_bytes
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= Q)
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= LEAST_BYTES)
     parts = []
     for k in range(shards):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == k).orderBy("item_id", "text").collect()
-        items = [(r.item_id, r.text) for r in rows if len(_plain(r.text)) >= Q]
+        items = [(r.item_id, r.text) for r in rows if len(_plain(r.text)) >= LEAST_BYTES]
         parts.append(docs.mapInArrow(_finder(items, edit_share), LEAKS))
     found = parts[0]
     for part in parts[1:]:
