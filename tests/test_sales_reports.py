@@ -3,10 +3,12 @@
 import itertools
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from conftest import duckdb_rows
 from pyspark.sql import functions as F
 
+from weeklycast.operators.similar import similar_series
 from weeklycast.operators.smoothing import WEIGHTS, smoothed_forecasts
 from weeklycast.plans import forecasts, ingest, panels, sales_reports
 from weeklycast.plans.sql_common import US_DATE_SQL, week_start_sql
@@ -82,3 +84,40 @@ def test_product_sets_equal_counting_all(spark, medium):
             independent *= counts[item,] / len(baskets)
         assert r.lift == pytest.approx(r.basket_count / len(baskets) / independent)
     assert sales_reports.bought_together(lines.limit(0)).count() == 0
+
+
+def closest_by_all_pairs(series, n=5):
+    """Sorted correlations with the n closest others, for every series that changes."""
+    moving = {k: y for k, y in series.items() if min(y) < max(y)}
+    alike = np.corrcoef(np.array(list(moving.values())))
+    np.fill_diagonal(alike, -np.inf)
+    return {k: sorted(row, reverse=True)[: min(n, len(moving) - 1)] for k, row in zip(moving, alike)}, dict(zip(itertools.product(moving, moving), alike.ravel()))
+
+
+@pytest.mark.parametrize("block_series", [4096, 7])
+def test_similar_series_equal_all_pairs(spark, block_series):
+    # Made-up series: random walks, one of them scaled, one constant, one under a null key.
+    rnd = np.random.default_rng(4)
+    series = {k: rnd.normal(size=60).cumsum().tolist() for k in [*range(40), None]}
+    series |= {100: [3.5 * v for v in series[0]], 101: [7.0] * 60, 102: [0.0] * 59 + [1e9]}
+    panel = spark.createDataFrame([(k, t, v) for k, y in series.items() for t, v in enumerate(y)], "k long, date int, v double")
+    best, alike = closest_by_all_pairs(series)
+    found = defaultdict(list)
+    for r in similar_series(panel.repartition(3), "k", "v", block_series=block_series).orderBy("rank").collect():
+        assert r.similarity == pytest.approx(alike[r.k, r.similar], abs=1e-9)
+        found[r.k].append((r["rank"], r.similarity))
+    assert found == {k: [(i, pytest.approx(x, abs=1e-9)) for i, x in enumerate(row, 1)] for k, row in best.items()}
+    assert similar_series(panel.limit(0), "k", "v").count() == 0
+    assert similar_series(panel.where("k = 1"), "k", "v").count() == 0
+    assert similar_series(panel.where("k < 3"), "k", "v").count() == 6
+
+
+def test_similar_stores_equal_all_pairs(spark, medium):
+    series = defaultdict(list)
+    for r in panels.store_panel(spark, medium).orderBy("date").collect():
+        series[r.store_number].append(r.total_sales)
+    found = defaultdict(list)
+    for r in sales_reports.similar_stores(spark, medium).orderBy("rank").collect():
+        found[r.store_number].append(r.similarity)
+        assert r.similar_store != r.store_number
+    assert found == {k: pytest.approx(row, abs=1e-9) for k, row in closest_by_all_pairs(series)[0].items()}
