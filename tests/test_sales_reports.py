@@ -8,6 +8,7 @@ import pytest
 from conftest import duckdb_rows
 from pyspark.sql import functions as F
 
+from weeklycast.operators.item_sets import frequent_sets
 from weeklycast.operators.similar import similar_series
 from weeklycast.operators.smoothing import WEIGHTS, smoothed_forecasts
 from weeklycast.plans import forecasts, ingest, panels, sales_reports
@@ -86,6 +87,19 @@ def test_product_sets_equal_counting_all(spark, medium):
     assert sales_reports.bought_together(lines.limit(0)).count() == 0
 
 
+def test_product_sets_of_very_long_baskets(spark):
+    # Made-up baskets: each with about half of 1,200 items, and one pair of items that is always together.
+    rnd = np.random.default_rng(1)
+    held = rnd.random((100, 1200)) < 0.5
+    held[:, 7] = held[:, 5]
+    held[:60, [5, 7]] = True
+    baskets = [(np.flatnonzero(row).tolist(),) for row in held] + [([],)]
+    found = {tuple(r["items"]): r.freq for r in frequent_sets(spark.createDataFrame(baskets, "items array<bigint>").repartition(2), 44).collect()}
+    together = held.T.astype(int) @ held
+    assert {s: n for s, n in found.items() if len(s) < 3} == {tuple(sorted({i, j})): together[i, j] for i, j in np.argwhere(together >= 44).tolist()}
+    assert found[5, 7] == together[5, 5] >= 60
+
+
 def closest_by_all_pairs(series, n=5):
     """Sorted correlations with the n closest others, for every series that changes."""
     moving = {k: y for k, y in series.items() if min(y) < max(y)}
