@@ -21,7 +21,7 @@ from weeklycast.llm.languages import identify_languages, language_dictionaries
 from weeklycast.llm.line_runs import drop_repeated_lines
 from weeklycast.llm.near_duplicates import near_duplicate_groups
 from weeklycast.llm.packing import ChunkEncoder, pack_documents, plan_packing, read_ranks
-from weeklycast.llm.quality import score_quality, train_quality
+from weeklycast.llm.quality import labelled_sample, score_quality, train_quality
 from weeklycast.llm.repeated_passages import Passages, SuffixAutomaton, remove_repeated_passages
 from weeklycast.llm.warc import derive_records, readable_text
 
@@ -290,6 +290,21 @@ def test_quality_of_held_out_texts(spark, docs, nothing):
     assert score_quality(nothing, model).count() == 0
 
 
+def test_labels_in_a_table_of_their_own_shuffle_no_text(spark, docs):
+    labels = docs.where("doc_id < 420").select("doc_id", (F.col("lang") == "aa").cast("int").alias("label"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = labelled_sample(docs.select("doc_id", "text"), labels, 50)
+        rows = {(r.doc_id, r.text, r.label) for r in picked.collect()}
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    same = labelled_sample(docs.join(labels, "doc_id"), None, 50)
+    assert rows == {(r.doc_id, r.text, r.label) for r in same.collect()} and 50 < len(rows) < 150
+
+
 def test_derived_warc_records(spark):
     page = "<html><script>no()</script><p>One &amp; two</p><p>Three<br>four</p></html>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Made-Up: 1\r\n\r\n{page}"
