@@ -1,6 +1,7 @@
 """Reports and smoothed forecasts against plain loops over the same tables."""
 
 import itertools
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weeklycast.operators.item_sets import frequent_sets
 from weeklycast.operators.similar import similar_series
-from weeklycast.operators.smoothing import WEIGHTS, smoothed_forecasts
+from weeklycast.operators.smoothing import TOGETHER, WEIGHTS, smoothed, smoothed_forecasts
 from weeklycast.plans import forecasts, ingest, panels, sales_reports
 from weeklycast.plans.sql_common import US_DATE_SQL, week_start_sql
 
@@ -53,6 +54,15 @@ def test_smoothed_constant_short_and_yearly_series(spark):
     assert found == {k: pytest.approx(v) for k, v in expected.items()}
 
 
+def test_smoothing_many_series_costs_little_per_week():
+    # Made-up series, as many as a thousand stores have in six years.
+    y = np.random.default_rng(2).random((1000, 313)) * 100
+    began = time.process_time()
+    found = np.vstack([smoothed(y[i : i + TOGETHER], 18, 52) for i in range(0, len(y), TOGETHER)])
+    assert time.process_time() - began < 60  # 31 million single steps take minutes
+    assert found[[0, 999]].tolist() == [pytest.approx(plain_smoothed(y[i].tolist()), rel=1e-9) for i in (0, 999)]
+
+
 def test_item_counts_over_spans(spark, medium):
     sql = f"""WITH d AS (SELECT DISTINCT store_number, item_number, {week_start_sql('sale_date')} AS week_start
                          FROM (SELECT *, {US_DATE_SQL} AS sale_date FROM invoice_lines) WHERE sale_date IS NOT NULL),

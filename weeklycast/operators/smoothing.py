@@ -1,35 +1,45 @@
-"""Forecasts from a level and a yearly pattern that adapt week by week, without any Python per series.
+"""Forecasts from a level and a yearly pattern that adapt week by week.
 
-A series is one array, folded by ``aggregate`` into its last level and pattern. The two weights are chosen per series:
-each pair of weights is a row of its own, so the search spreads over tasks like the series do.
+Spark brings each series together as one array. Tasks then go through the weeks once for many series and all pairs of
+weights at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weeklycast.operators.grouped import ship_package
+
 PERIOD = 52
 #: Weights that are tried for the level and for the pattern.
 WEIGHTS = [i / 10 for i in range(10)]
 #: Sums of squares this close, relative to the smallest, count as equal.
 TIE = 1e-9
+#: Series that go through the weeks together.
+TOGETHER = 64
 
 
-def _fold(later: Column, level: Column, season: Column, level_weight: Column, season_weight: Column, period: int) -> Column:
-    """The last ``level``, the last period's ``season`` and ``squares``, the sum of squared one-step errors."""
-    start = F.struct(level.alias("level"), season.alias("season"), F.lit(0.0).alias("squares"))
-
-    def step(state: Column, value: Column) -> Column:
-        error = value - state["level"] - F.get(state["season"], F.lit(0))
-        return F.struct(
-            (state["level"] + level_weight * error).alias("level"),
-            # The oldest week of the pattern leaves at the front, and its adapted value joins at the end.
-            F.concat(F.slice(state["season"], 2, period - 1), F.array(F.get(state["season"], F.lit(0)) + season_weight * error)).alias("season"),
-            (state["squares"] + error * error).alias("squares"),
-        )
-
-    return F.aggregate(later, start, step)
+def smoothed(y: np.ndarray, horizon: int, period: int) -> np.ndarray:
+    """Forecasts of series of one length, which are the rows of ``y``."""
+    level_weight, season_weight = (w.ravel() for w in np.meshgrid(WEIGHTS, WEIGHTS, indexing="ij"))
+    start = np.cumsum(y[:, :period], axis=1)[:, -1:] / period
+    level = np.repeat(start, len(level_weight), axis=1)
+    # The pattern's weeks, each with a value per series and pair of weights.
+    season = np.repeat((y[:, :period] - start).T[:, :, None], len(level_weight), axis=2)
+    squares = np.zeros_like(level)
+    for t in range(period, y.shape[1]):
+        week = season[t % period]
+        error = y[:, t, None] - level - week
+        level += level_weight * error
+        week += season_weight * error
+        squares += error * error
+    best = np.argmax(squares <= squares.min(axis=1, keepdims=True) * (1 + TIE), axis=1)
+    ahead = (y.shape[1] + np.arange(horizon)) % period
+    one = np.arange(len(y))
+    return level[one, best][:, None] + season[ahead[None, :], one[:, None], best[:, None]]
 
 
 def smoothed_forecasts(panel: DataFrame, key: str, value: str, horizon: int, period: int = PERIOD) -> DataFrame:
@@ -43,16 +53,17 @@ def smoothed_forecasts(panel: DataFrame, key: str, value: str, horizon: int, per
         raise ValueError("the horizon must be between 1 and the period")
     ordered = F.sort_array(F.collect_list(F.struct("date", F.col(value).cast("double").alias("v"))))
     series = panel.groupBy(key).agg(F.max("date").alias("last"), F.transform(ordered, lambda x: x["v"]).alias("y")).where(F.size("y") >= period)
-    first, later = F.slice("y", 1, period), F.slice("y", F.lit(period + 1), F.size("y"))
-    series = series.select(key, "last", first.alias("first"), later.alias("later"), (F.aggregate(first, F.lit(0.0), lambda total, v: total + v) / period).alias("level"))
-    weights = F.array(*(F.lit(w) for w in WEIGHTS))
-    tried = series.select("*", F.explode(weights).alias("a")).select("*", F.explode(weights).alias("g")).repartition(key, "a", "g")
-    season = F.transform("first", lambda v: v - F.col("level"))
-    end = _fold(F.col("later"), F.col("level"), season, F.col("a"), F.col("g"), period)
-    tried = tried.select(key, "last", "a", "g", end.alias("end"))
-    fitted = F.struct("end.squares", "a", "g", "end.level", F.slice("end.season", 1, horizon).alias("season"))
-    found = tried.groupBy(key, "last").agg(F.collect_list(fitted).alias("fits"))
-    least = F.array_min(F.transform("fits", lambda x: x["squares"]))
-    best = F.array_min(F.transform(F.filter("fits", lambda x: x["squares"] <= least * (1 + TIE)), lambda x: F.struct(x["a"], x["g"], x["level"], x["season"])))
-    steps = found.select(key, "last", best.alias("best")).select(key, "last", "best.level", F.posexplode("best.season").alias("at", "season"))
-    return steps.select(key, (F.col("at") + 1).alias("step"), F.date_add("last", (F.col("at") + 1) * 7).alias("date"), (F.col("level") + F.col("season")).alias("forecast"))
+    ship_package()
+
+    @F.pandas_udf("array<double>")
+    def ahead(y: pd.Series) -> pd.Series:
+        found, lengths = np.empty(len(y), object), y.map(len).to_numpy()
+        for n in np.unique(lengths):
+            same = np.flatnonzero(lengths == n)
+            for some in np.split(same, range(TOGETHER, len(same), TOGETHER)):
+                for i, values in zip(some, smoothed(np.stack(y.iloc[some].to_list()), horizon, period)):
+                    found[i] = values
+        return pd.Series(found)
+
+    steps = series.select(key, "last", F.posexplode(ahead("y")).alias("at", "forecast"))
+    return steps.select(key, (F.col("at") + 1).alias("step"), F.date_add("last", (F.col("at") + 1) * 7).alias("date"), "forecast")
