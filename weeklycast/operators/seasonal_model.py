@@ -46,9 +46,11 @@ def matrix_of(sums: np.ndarray) -> np.ndarray:
 
 
 def solve(squares: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Least-squares coefficients; a trace of ridge makes values that repeat others share theirs."""
-    scale = np.sqrt(np.where(np.diag(squares) > 0, np.diag(squares), 1.0))
-    return np.linalg.solve(squares / np.outer(scale, scale) + 1e-9 * np.eye(len(scale)), target / scale) / scale
+    """Least-squares coefficients of one problem or a stack of them; a trace of ridge makes values that repeat others share theirs."""
+    own = np.diagonal(squares, axis1=-2, axis2=-1)
+    scale = np.sqrt(np.where(own > 0, own, 1.0))
+    even = squares / (scale[..., :, None] * scale[..., None, :]) + 1e-9 * np.eye(scale.shape[-1])
+    return np.linalg.solve(even, (target / scale)[..., None])[..., 0] / scale
 
 
 def regression(sums: str) -> Column:
@@ -98,7 +100,7 @@ def scored(m: np.ndarray, n: int, differences: int, used: int, period: int) -> l
 
     ``used`` counts the coefficients estimated before, by the regression.
     """
-    found = []
+    found, by_size = [], {}
     for order, constant in product(ORDERS, (False, True)[: 2 if differences < 2 else 1]):
         p, q, sp, sq = order
         k = sum(order) + constant + used + 1
@@ -106,9 +108,15 @@ def scored(m: np.ndarray, n: int, differences: int, used: int, period: int) -> l
             continue
         starts = (1, 1 + LAGS, 1 + 2 * LAGS, 1 + 2 * LAGS + SEASONS)
         columns = [s + i for s, size in zip(starts, order) for i in range(size)] + [len(m) - 1] * constant
-        values = solve(m[np.ix_(columns, columns)], m[columns, 0]) if columns else np.zeros(0)
-        variance = max((m[0, 0] - values @ m[columns, 0]) / n, 1e-12 * m[0, 0] / n, 1e-300)
-        found.append((float(n * np.log(variance) + 2 * k + 2 * k * (k + 1) / (n - k - 1)), order, constant, values, float(variance)))
+        by_size.setdefault(len(columns), []).append((order, constant, k, columns))
+    # Candidates with equally many coefficients are solved in one call.
+    for size, alike in by_size.items():
+        columns = np.array([c for *_, c in alike], int).reshape(len(alike), size)
+        targets = m[columns, 0]
+        solved = solve(m[columns[:, :, None], columns[:, None, :]], targets) if size else targets
+        for (order, constant, k, _), values, target in zip(alike, solved, targets):
+            variance = max((m[0, 0] - values @ target) / n, 1e-12 * m[0, 0] / n, 1e-300)
+            found.append((float(n * np.log(variance) + 2 * k + 2 * k * (k + 1) / (n - k - 1)), order, constant, values, float(variance)))
     return sorted(found, key=lambda x: x[:3])
 
 
